@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, cart_items, is_cart, is_view, old_price, price
 from clickfeatures.operators.attach import carry_forward
+from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, user_visits
 
 CART_PRICE_COLUMNS = ["max_price_cart_item", "min_price_cart_item", "avg_discount", "discount_avg"]
@@ -119,3 +120,68 @@ def previous_visit_cart(ordered: DataFrame, visits: DataFrame) -> DataFrame:
     for c in PREV_CART_COLUMNS[1:]:
         out = out.withColumn(c, F.col(c).cast("double"))
     return out.select(*SESSION_KEYS, *PREV_CART_COLUMNS)
+
+
+# Reference SQL (DuckDB): cart entries priced with an ASOF join on the latest
+# earlier view of the same product by the same user.
+_CART_ENTRIES_SQL = """,
+ent AS (
+  SELECT userid, sessionid, pos, event_seq, session_seq, unnest(product_id) AS pid FROM o WHERE is_cart AND n_items > 0
+),
+vw AS (
+  SELECT userid, sessionid, event_seq, product_id[1] AS pid, price AS p,
+    CASE WHEN old_product_price IS NULL OR old_product_price = 0 THEN price ELSE old_product_price END AS oo
+  FROM o WHERE is_view AND product_id IS NOT NULL AND len(product_id) > 0 AND product_id[1] IS NOT NULL
+),
+priced AS (
+  SELECT e.userid, e.sessionid, e.pos, coalesce(v.p, 0) AS p, coalesce(v.oo, 0) AS oo
+  FROM ent e ASOF LEFT JOIN vw v ON e.userid = v.userid AND e.pid = v.pid AND e.event_seq > v.event_seq
+),
+carts AS (
+  SELECT userid, sessionid, pos, max(p) AS mx, min(p) AS mn,
+    CASE WHEN sum(oo) = 0 THEN 0 ELSE 1 - sum(p) / sum(oo) END AS ad,
+    avg(CASE WHEN oo = 0 THEN 0 ELSE 1 - p / oo END) AS da
+  FROM priced GROUP BY userid, sessionid, pos
+),
+oc AS (
+  SELECT o.event_id,
+    last_value(c.mx IGNORE NULLS) OVER w AS mx, last_value(c.mn IGNORE NULLS) OVER w AS mn,
+    last_value(c.ad IGNORE NULLS) OVER w AS ad, last_value(c.da IGNORE NULLS) OVER w AS da
+  FROM o LEFT JOIN carts c USING (userid, sessionid, pos)
+  WINDOW w AS (PARTITION BY o.userid, o.sessionid ORDER BY o.pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+CART_ITEM_PRICES_SQL = ORDERED_EVENTS_SQL + _CART_ENTRIES_SQL + """
+SELECT event_id, coalesce(mx, 0) AS max_price_cart_item, coalesce(mn, 0) AS min_price_cart_item FROM oc
+"""
+
+CART_DISCOUNTS_SQL = ORDERED_EVENTS_SQL + _CART_ENTRIES_SQL + """
+SELECT event_id, coalesce(ad, 0) AS avg_discount, coalesce(da, 0) AS discount_avg FROM oc
+"""
+
+PREV_SESSION_CART_SQL = ORDERED_EVENTS_SQL + (
+    _CART_ENTRIES_SQL.replace("e.userid = v.userid AND e.pid", "e.userid = v.userid AND e.sessionid = v.sessionid AND e.pid")
+) + """,
+closing AS (
+  SELECT o.userid, o.sessionid, any_value(o.session_seq) AS session_seq,
+    arg_max(o.n_items, o.pos) FILTER (WHERE o.is_cart) AS n,
+    arg_max(o.amt, o.pos) FILTER (WHERE o.is_cart) AS a,
+    arg_max(o.amt / o.n_items, o.pos) FILTER (WHERE o.is_cart AND o.n_items > 0) AS av,
+    arg_max(c.mx, o.pos) FILTER (WHERE c.mx IS NOT NULL) AS mx,
+    arg_max(c.mn, o.pos) FILTER (WHERE c.mx IS NOT NULL) AS mn,
+    arg_max(c.ad, o.pos) FILTER (WHERE c.mx IS NOT NULL) AS ad,
+    arg_max(c.da, o.pos) FILTER (WHERE c.mx IS NOT NULL) AS da
+  FROM o LEFT JOIN carts c USING (userid, sessionid, pos)
+  GROUP BY o.userid, o.sessionid
+),
+prev AS (
+  SELECT userid, sessionid, lag(n) OVER w AS n, lag(a) OVER w AS a, lag(av) OVER w AS av, lag(mx) OVER w AS mx,
+    lag(mn) OVER w AS mn, lag(ad) OVER w AS ad, lag(da) OVER w AS da
+  FROM closing WINDOW w AS (PARTITION BY userid ORDER BY session_seq)
+)
+SELECT event_id, CAST(coalesce(n, 0) AS BIGINT) AS last_num_cart_item, coalesce(a, 0) AS last_current_price_cart_item,
+  coalesce(av, 0) AS last_avg_price_cart_item, coalesce(mx, 0) AS last_max_price_cart_item,
+  coalesce(mn, 0) AS last_min_price_cart_item, coalesce(ad, 0) AS last_avg_discount, coalesce(da, 0) AS last_discount_avg
+FROM o JOIN prev USING (userid, sessionid)
+"""

@@ -36,6 +36,7 @@ from clickfeatures.operators.windows import (
     user_visits_reversed,
     visit,
 )
+from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.schema import COUNTED_PAGE_TYPES
 
 
@@ -287,3 +288,132 @@ __all__ = [
     "add_trailing_purchases",
     "running_in_visit",
 ]
+
+
+# Reference SQL (DuckDB) for the history features, over the ordered events ``o``.
+_VISITS_SQL = """,
+v AS (
+  SELECT userid, sessionid, any_value(session_seq) AS session_seq, min(t) AS start_t, max(t) AS end_t,
+    count(*) AS pages,
+    arg_min(CASE page_type WHEN 'cart' THEN 1 WHEN 'productDetail' THEN 2 WHEN 'other' THEN 3 WHEN 'main' THEN 4
+      WHEN 'category' THEN 5 WHEN 'success' THEN 6 WHEN 'register' THEN 7 ELSE 0 END, pos) AS first_code,
+    arg_max(CASE page_type WHEN 'cart' THEN 1 WHEN 'productDetail' THEN 2 WHEN 'other' THEN 3 WHEN 'main' THEN 4
+      WHEN 'category' THEN 5 WHEN 'success' THEN 6 WHEN 'register' THEN 7 ELSE 0 END, pos) AS last_code,
+    count(*) FILTER (WHERE page_type = 'cart') AS n_cart,
+    count(*) FILTER (WHERE page_type = 'productDetail') AS n_productDetail,
+    count(*) FILTER (WHERE page_type = 'other') AS n_other,
+    count(*) FILTER (WHERE page_type = 'main') AS n_main,
+    count(*) FILTER (WHERE page_type = 'category') AS n_category,
+    count(*) FILTER (WHERE page_type = 'success') AS n_success,
+    count(*) FILTER (WHERE is_view) AS views,
+    max(price) FILTER (WHERE is_view) AS vmax, min(price) FILTER (WHERE is_view) AS vmin,
+    avg(price) FILTER (WHERE is_view) AS vavg, sum(price) FILTER (WHERE is_view) AS vsum,
+    arg_max(CASE WHEN price <> 0 THEN
+      ((CASE WHEN old_product_price IS NULL OR old_product_price = 0 THEN price ELSE old_product_price END) - price)
+      / (CASE WHEN old_product_price IS NULL OR old_product_price = 0 THEN price ELSE old_product_price END)
+      ELSE 0 END, pos) FILTER (WHERE is_view) AS vdisc,
+    count(*) FILTER (WHERE is_buy) AS purchases
+  FROM o GROUP BY userid, sessionid
+),
+pv AS (
+  SELECT v.*, lag(first_code) OVER w AS p_first, lag(last_code) OVER w AS p_last, lag(pages) OVER w AS p_pages,
+    lag(start_t) OVER w AS p_start, lag(end_t) OVER w AS p_end,
+    lag(n_cart) OVER w AS p_cart, lag(n_productDetail) OVER w AS p_pd, lag(n_other) OVER w AS p_other,
+    lag(n_main) OVER w AS p_main, lag(n_category) OVER w AS p_cat, lag(n_success) OVER w AS p_succ,
+    lag(views) OVER w AS p_views, lag(vmax) OVER w AS p_vmax, lag(vmin) OVER w AS p_vmin, lag(vavg) OVER w AS p_vavg,
+    lag(vsum) OVER w AS p_vsum, lag(vdisc) OVER w AS p_vdisc,
+    avg(pages) OVER (PARTITION BY userid ORDER BY session_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_pages,
+    avg(purchases) OVER (PARTITION BY userid ORDER BY session_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_buys
+  FROM v WINDOW w AS (PARTITION BY userid ORDER BY session_seq)
+),
+ov AS (SELECT o.*, pv.* EXCLUDE (userid, sessionid, session_seq, start_t) FROM o JOIN pv USING (userid, sessionid))
+"""
+
+PREV_SESSION_SUMMARY_SQL = ORDERED_EVENTS_SQL + _VISITS_SQL + """
+SELECT event_id,
+  CAST(coalesce(p_first, -1) AS BIGINT) AS last_first_page, CAST(coalesce(p_last, -1) AS BIGINT) AS last_last_page,
+  CAST(coalesce(p_pages, 0) AS BIGINT) AS last_num_viewed_pages,
+  CAST(coalesce(isodow(make_timestamp(p_start)) - 1, -1) AS BIGINT) AS last_weekday,
+  CAST(coalesce(hour(make_timestamp(p_start)), -1) AS BIGINT) AS last_hour_of_day,
+  coalesce((p_end - p_start) / 1e6, -1) AS last_session_length,
+  CASE WHEN p_end IS NULL OR start_t = p_end THEN -1 ELSE (start_t - p_end) / 1e6 END AS last_time_since
+FROM ov
+"""
+
+PREV_SESSION_PAGE_COUNTS_SQL = ORDERED_EVENTS_SQL + _VISITS_SQL + """
+SELECT event_id, CAST(coalesce(p_cart, 0) AS BIGINT) AS last_nb_of_cart,
+  CAST(coalesce(p_pd, 0) AS BIGINT) AS last_nb_of_productDetail, CAST(coalesce(p_other, 0) AS BIGINT) AS last_nb_of_other,
+  CAST(coalesce(p_main, 0) AS BIGINT) AS last_nb_of_main, CAST(coalesce(p_cat, 0) AS BIGINT) AS last_nb_of_category,
+  CAST(coalesce(p_succ, 0) AS BIGINT) AS last_nb_of_success
+FROM ov
+"""
+
+PREV_SESSION_VIEWED_ITEMS_SQL = ORDERED_EVENTS_SQL + _VISITS_SQL + """
+SELECT event_id, CAST(coalesce(p_views, 0) AS BIGINT) AS last_num_viewed_item,
+  coalesce(p_vmax, 0) AS last_max_price_viewed_item, coalesce(p_vmin, 0) AS last_min_price_viewed_item,
+  coalesce(p_vavg, 0) AS last_avg_price_viewed_item, coalesce(p_vsum, 0) AS last_total_price_viewed_item,
+  coalesce(p_vdisc, 0) AS last_discount_rate_viewed_item
+FROM ov
+"""
+
+USER_SESSION_HISTORY_SQL = ORDERED_EVENTS_SQL + _VISITS_SQL + """
+SELECT event_id, CAST(session_seq - 1 AS BIGINT) AS num_user_sessions,
+  coalesce(m_pages, -1) AS mean_session_length, coalesce(m_buys, -1) AS mean_success_rate
+FROM ov
+"""
+
+_U_PRIOR = "(PARTITION BY userid ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_U = "(PARTITION BY userid ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+TIME_SINCE_LAST_PURCHASE_SQL = ORDERED_EVENTS_SQL + f"""
+, x AS (SELECT *, last_value(CASE WHEN is_buy THEN t END IGNORE NULLS) OVER {_U_PRIOR} AS lb FROM o)
+SELECT event_id, CASE WHEN session_seq = 1 OR lb IS NULL THEN -1.0 ELSE (t - lb) / 1e6 END
+  AS time_since_last_purchase FROM x
+"""
+
+ACTIVITY_SINCE_PURCHASE_SQL = ORDERED_EVENTS_SQL + f"""
+, x AS (SELECT *, last_value(CASE WHEN is_buy THEN session_seq END IGNORE NULLS) OVER {_U_PRIOR} AS ps,
+          last_value(CASE WHEN is_buy THEN event_seq END IGNORE NULLS) OVER {_U_PRIOR} AS pe FROM o)
+SELECT event_id, CAST(session_seq - coalesce(ps, 0) AS BIGINT) AS num_sessions_after_buy,
+  CAST(event_seq - coalesce(pe, 0) AS BIGINT) AS num_pageview_after_buy FROM x
+"""
+
+CONVERSION_RATES_SQL = ORDERED_EVENTS_SQL + f"""
+, d AS (SELECT *, amt - coalesce(lag(amt) OVER (PARTITION BY userid, sessionid ORDER BY pos), 0) AS d FROM o),
+x AS (SELECT *, sum(CASE WHEN is_view THEN 1 ELSE 0 END) OVER {_U} AS nv,
+        sum(CASE WHEN is_buy THEN 1 ELSE 0 END) OVER {_U} AS nb,
+        sum(CASE WHEN is_cart AND d > 0 THEN 1 ELSE 0 END) OVER {_U} AS na FROM d)
+SELECT event_id, CASE WHEN nv > 0 THEN nb / nv ELSE -1 END AS buy_to_detail_rate,
+  CASE WHEN nv > 0 THEN na / nv ELSE -1 END AS cartadd_to_detail_rate FROM x
+"""
+
+LABEL_PURCHASE_HORIZONS_SQL = ORDERED_EVENTS_SQL + """
+, fb AS (SELECT userid, session_seq, arg_min(t, event_seq) AS first_buy FROM o WHERE is_buy GROUP BY userid, session_seq),
+nx AS (
+  SELECT o.event_id, o.t, (SELECT arg_min(fb.first_buy, fb.session_seq) FROM fb
+                          WHERE fb.userid = o.userid AND fb.session_seq > o.session_seq) AS tt
+  FROM o
+)
+SELECT event_id,
+  CAST(CASE WHEN tt - t < 7 * 86400000000 THEN 1 ELSE 0 END AS BIGINT) AS label_success_7_day,
+  CAST(CASE WHEN tt - t < 14 * 86400000000 THEN 1 ELSE 0 END AS BIGINT) AS label_success_14_day,
+  CAST(CASE WHEN tt - t < 30 * 86400000000 THEN 1 ELSE 0 END AS BIGINT) AS label_success_30_day
+FROM nx
+"""
+
+TRAILING_PURCHASES_SQL = ORDERED_EVENTS_SQL + """
+, vs AS (SELECT userid, sessionid, any_value(session_seq) AS session_seq, min(t) AS s FROM o GROUP BY userid, sessionid),
+pb AS (SELECT userid, session_seq, t, amt FROM o WHERE is_buy),
+agg AS (
+  SELECT vs.userid, vs.sessionid,
+    count(pb.t) FILTER (WHERE vs.s - pb.t < 7 * 86400000000) AS c7,
+    count(pb.t) FILTER (WHERE vs.s - pb.t < 30 * 86400000000) AS c30,
+    coalesce(sum(pb.amt) FILTER (WHERE vs.s - pb.t < 7 * 86400000000), 0) AS m7,
+    coalesce(sum(pb.amt) FILTER (WHERE vs.s - pb.t < 30 * 86400000000), 0) AS m30
+  FROM vs LEFT JOIN pb ON pb.userid = vs.userid AND pb.session_seq < vs.session_seq
+  GROUP BY vs.userid, vs.sessionid
+)
+SELECT event_id, CAST(c7 AS BIGINT) AS purchases_in_last_7_days, CAST(c30 AS BIGINT) AS purchases_in_last_30_days,
+  m7 AS money_spent_in_last_7_days, m30 AS money_spent_in_last_30_days
+FROM o JOIN agg USING (userid, sessionid)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import is_cart, is_view
 from clickfeatures.operators.attach import collect_forward
+from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, prior, user_visits
 
 
@@ -54,3 +55,16 @@ def add_product_sets(df: DataFrame, visits: DataFrame) -> DataFrame:
             F.to_json(F.array_sort(F.concat(F.col(f"_enter_{kind}"), F.col(f"_here_{kind}")))),
         ).drop(f"_enter_{kind}", f"_here_{kind}")
     return df
+
+
+# Reference SQL (DuckDB): running distinct sets over the user's whole history.
+PRODUCT_SETS_SQL = ORDERED_EVENTS_SQL + """
+, x AS (
+  SELECT event_id,
+    flatten(list(product_id) FILTER (WHERE is_view AND product_id IS NOT NULL) OVER w) AS vl,
+    flatten(list(product_id) FILTER (WHERE is_cart AND product_id IS NOT NULL) OVER w) AS cl
+  FROM o WINDOW w AS (PARTITION BY userid ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT event_id, CAST(to_json(list_sort(list_distinct(coalesce(vl, [])))) AS VARCHAR) AS viewed_products,
+  CAST(to_json(list_sort(list_distinct(coalesce(cl, [])))) AS VARCHAR) AS cart_products FROM x
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
 from clickfeatures.functions.stats import sorted_median, weighted_mean, weighted_std
 from clickfeatures.operators.attach import carry_forward
+from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, prior, running, user_visits
 
 STAT_COLUMNS = [
@@ -177,3 +178,92 @@ def recency_weighted_std(intervals: DataFrame) -> DataFrame:
             ).alias("weighted_std")
         )
     )
+
+
+# Reference SQL (DuckDB). Purchase statistics "so far" are computed by pairing
+# each purchase with all earlier ones of the user (fine for a reference), then
+# attached to events with an ASOF join on the latest purchase so far.
+_PURCHASES_SQL = """,
+pb AS (
+  SELECT userid, sessionid, event_id, t, session_seq, event_seq, amt AS value, (t - start_t) / 1e6 AS dur,
+    row_number() OVER w AS k,
+    (t - lag(t) OVER w) / 1e6 AS gap,
+    session_seq - coalesce(lag(session_seq) OVER w, 0) AS ss,
+    event_seq - coalesce(lag(event_seq) OVER w, 0) AS ps,
+    lag(amt) OVER w AS prev_value
+  FROM o WHERE is_buy WINDOW w AS (PARTITION BY userid ORDER BY event_seq)
+),
+pairs AS (
+  SELECT a.userid, a.k, b.k AS j, b.gap, b.value, b.dur, b.ss, b.ps
+  FROM pb a JOIN pb b ON a.userid = b.userid AND b.k <= a.k
+),
+gm AS (
+  SELECT userid, k, CASE WHEN k = 1 THEN 0 ELSE sum((j - 1) * (j - 1) * gap) FILTER (WHERE j >= 2)
+                      / sum((j - 1) * (j - 1)) FILTER (WHERE j >= 2) END AS m,
+    CASE WHEN k = 1 THEN 0 ELSE median(gap) FILTER (WHERE j >= 2) END AS med,
+    CASE WHEN k = 1 THEN 0 ELSE max(gap) FILTER (WHERE j >= 2) END AS mx,
+    avg(value) AS mv, median(value) AS medv, max(value) AS maxv,
+    avg(dur) AS md, median(dur) AS medd, max(dur) AS maxd,
+    median(ss) AS meds, median(ps) AS medp
+  FROM pairs GROUP BY userid, k
+),
+gs AS (
+  SELECT p.userid, p.k, CASE WHEN p.k = 1 THEN 0 ELSE
+    sqrt(sum((p.j - 1) * (p.j - 1) * (p.gap - g.m) * (p.gap - g.m)) FILTER (WHERE p.j >= 2)
+         / sum((p.j - 1) * (p.j - 1)) FILTER (WHERE p.j >= 2)) END AS sd
+  FROM pairs p JOIN gm g USING (userid, k) GROUP BY p.userid, p.k
+),
+st AS (
+  SELECT pb.userid, pb.event_seq, pb.t AS pt, gm.*, gs.sd, pb.value, coalesce(pb.prev_value, -1) AS prev_value, pb.dur,
+    pb.ss, pb.ps
+  FROM pb JOIN gm USING (userid, k) JOIN gs USING (userid, k)
+),
+ea AS (
+  SELECT o.event_id, o.t, st.* EXCLUDE (userid, event_seq)
+  FROM o ASOF LEFT JOIN st ON o.userid = st.userid AND o.event_seq >= st.event_seq
+)
+"""
+
+PURCHASE_INTERVAL_STATS_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT event_id, coalesce(m, -1) AS mean_time_between_purchases, coalesce(med, -1) AS median_time_between_purchases,
+  coalesce(sd, -1) AS std_time_between_purchases, coalesce(mx, -1) AS max_time_between_purchases,
+  coalesce((t - pt) / 1e6, -1) AS current_time_diff_between_purchases
+FROM ea
+"""
+
+PURCHASE_VALUE_STATS_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT event_id, coalesce(mv, -1) AS mean_value_purchases, coalesce(medv, -1) AS median_value_purchases,
+  coalesce(maxv, -1) AS max_value_purchases, coalesce(value, -1) AS last_purchase_value,
+  coalesce(prev_value, -1) AS last2_purchase_value
+FROM ea
+"""
+
+TIME_TO_PURCHASE_STATS_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT event_id, coalesce(md, -1) AS mean_duration_bf_buy, coalesce(medd, -1) AS median_duration_bf_buy,
+  coalesce(maxd, -1) AS mex_duration_bf_buy, coalesce(dur, -1) AS last_duration_bf_buy
+FROM ea
+"""
+
+EFFORT_BEFORE_PURCHASE_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT event_id, coalesce(meds, -1) AS median_num_sessions_bf_buy, coalesce(medp, -1) AS median_num_pageview_bf_buy,
+  CAST(coalesce(ss, -1) AS BIGINT) AS last_num_sessions_bf_buy, CAST(coalesce(ps, -1) AS BIGINT) AS last_num_pageview_bf_buy
+FROM ea
+"""
+
+PURCHASE_INTERVALS_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT userid, CAST(k AS BIGINT) AS purchase_seq, coalesce(gap, 0) AS gap_seconds FROM pb
+WHERE k >= 2 OR (SELECT count(*) FROM pb b WHERE b.userid = pb.userid) = 1
+"""
+
+RECENCY_WEIGHTED_MEAN_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+SELECT userid, coalesce(sum((k - 1) * (k - 1) * gap) FILTER (WHERE k >= 2) / sum((k - 1) * (k - 1)) FILTER (WHERE k >= 2), 0)
+  AS weighted_mean FROM pb GROUP BY userid
+"""
+
+RECENCY_WEIGHTED_STD_SQL = ORDERED_EVENTS_SQL + _PURCHASES_SQL + """
+, um AS (SELECT userid, coalesce(sum((k - 1) * (k - 1) * gap) FILTER (WHERE k >= 2)
+                / sum((k - 1) * (k - 1)) FILTER (WHERE k >= 2), 0) AS m FROM pb GROUP BY userid)
+SELECT userid, coalesce(sqrt(sum((k - 1) * (k - 1) * (gap - m) * (gap - m)) FILTER (WHERE k >= 2)
+       / sum((k - 1) * (k - 1)) FILTER (WHERE k >= 2)), 0) AS weighted_std
+FROM pb JOIN um USING (userid) GROUP BY userid
+"""
