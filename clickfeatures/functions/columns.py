@@ -86,3 +86,8 @@ def utc_hour(micros: Column) -> Column:
 def utc_weekday(micros: Column) -> Column:
     """Monday 0 .. Sunday 6; 1970-01-01 was a Thursday (3)."""
     return F.pmod(F.floor(micros / F.lit(MICROS_PER_DAY)) + F.lit(3), F.lit(7)).cast("long")
+
+
+def output_name(col: Column) -> str:
+    """The name a top-level aliased column expression will have."""
+    return col._jc.toString().rsplit(" AS ", 1)[-1].strip("`")

@@ -8,15 +8,15 @@ folder (``spark.checkpoint.dir``), in a new sub-folder per run.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
 from clickfeatures.plans import features
 from clickfeatures.sources import clickstream
+from clickfeatures.sources.storage import new_output_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,26 +33,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's outputs under the session's checkpoint folder.
-
-    The checkpoint folder is the cluster's shared location; it is only set
-    here when the session has none (local runs).
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="clickfeatures-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
-def _event_features(spark, data_dir, steps, columns, needs_history=True):
+    """A new folder for one run's outputs under the session's checkpoint folder."""
+    return new_output_dir(spark, name)
+
+
+def _event_features(spark, data_dir, columns, **sides):
+    """Event-keyed output of some feature families over the main log."""
     prep = features.prepare(events(spark, data_dir))
-    df = prep.events if needs_history else prep.ordered
-    for step in steps:
-        df = step(df)
+    flags = dict(carts=False, purchase=False, product_sets=False, trailing=False)
+    flags.update(sides)
+    df = features.with_side_values(prep, **flags)
     return df.select("event_id", *columns)
 
 
@@ -93,13 +83,11 @@ def event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = events(spark, data_dir).withColumn("t", F.unix_micros("date"))
-    return session.add_calendar(ev).select("event_id", "weekday", "hour_of_day")
+    return ev.select("event_id", *session.calendar_columns())
 
 
 def cart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session.add_cart_snapshot(events(spark, data_dir)).select(
-        "event_id", "cart_amount", "number_of_products_in_cart"
-    )
+    return events(spark, data_dir).select("event_id", *session.cart_snapshot_columns())
 
 
 def encode_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,142 +97,108 @@ def encode_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_sequence(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_page_sequence],
-                           ["current_page_type", "previous_page_type", "first_page_type", "number_of_pages"], False)
+    return _event_features(spark, data_dir, session.page_sequence_columns())
 
 
 def session_timing(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_session_timing],
-                           ["session_length", "time_elapsed_last_page"], False)
+    return _event_features(spark, data_dir, session.session_timing_columns())
 
 
 def time_since_cart_page(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_time_since_cart_page],
-                           ["time_elapsed_last_cart_add"], False)
+    return _event_features(spark, data_dir, session.time_since_cart_page_columns())
 
 
 def page_type_counts(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_page_type_counts],
-                           [f"nb_of_{n}" for n in ["cart", "productDetail", "other", "main", "category", "success"]],
-                           False)
+    return _event_features(spark, data_dir, session.page_type_counts_columns())
 
 
 def search_count(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_search_count], ["number_of_search_words"], False)
+    return _event_features(spark, data_dir, session.search_count_columns())
 
 
 def cart_change_counts(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_cart_change_counts], ["nb_cart_add", "nb_cart_dec"], False)
+    return _event_features(spark, data_dir, session.cart_change_counts_columns())
 
 
 def unique_pages(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_unique_pages], ["number_of_unique_pages"], False)
+    return _event_features(spark, data_dir, session.unique_pages_columns())
 
 
 def viewed_price_stats(spark, data_dir):
-    return _event_features(
-        spark, data_dir, [session.add_viewed_price_stats],
-        ["num_viewed_item", "max_price_viewed_item", "min_price_viewed_item", "avg_price_viewed_item",
-         "total_price_viewed_item"], False)
+    return _event_features(spark, data_dir, session.viewed_price_stats_columns())
 
 
 def viewed_discount_rate(spark, data_dir):
-    ev = events(spark, data_dir)
-    return session.add_viewed_discount_rate(ev).select(
-        "event_id", "current_price_viewed_item", "discount_rate_viewed_item")
+    return events(spark, data_dir).select("event_id", *session.viewed_discount_rate_columns())
 
 
 def cart_state(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_cart_state],
-                           ["num_cart_item", "current_price_cart_item", "avg_price_cart_item"], False)
+    return _event_features(spark, data_dir, session.cart_state_columns())
 
 
 def label_session_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, [session.add_label_session_purchase],
-                           ["label_success_current_session"], False)
+    return _event_features(spark, data_dir, session.label_session_purchase_columns())
 
 
 # --- history features --------------------------------------------------------
 
 def prev_session_summary(spark, data_dir):
-    return _event_features(
-        spark, data_dir, [history.add_prev_session_summary],
-        ["last_first_page", "last_last_page", "last_num_viewed_pages", "last_weekday", "last_hour_of_day",
-         "last_session_length", "last_time_since"])
+    return _event_features(spark, data_dir, history.prev_session_summary_columns())
 
 
 def prev_session_page_counts(spark, data_dir):
-    return _event_features(
-        spark, data_dir, [history.add_prev_session_page_counts],
-        [f"last_nb_of_{n}" for n in ["cart", "productDetail", "other", "main", "category", "success"]])
+    return _event_features(spark, data_dir, history.prev_session_page_counts_columns())
 
 
 def prev_session_viewed_items(spark, data_dir):
-    return _event_features(
-        spark, data_dir, [history.add_prev_session_viewed_items],
-        ["last_num_viewed_item", "last_max_price_viewed_item", "last_min_price_viewed_item",
-         "last_avg_price_viewed_item", "last_total_price_viewed_item", "last_discount_rate_viewed_item"])
+    return _event_features(spark, data_dir, history.prev_session_viewed_items_columns())
 
 
 def user_session_history(spark, data_dir):
-    return _event_features(spark, data_dir, [history.add_user_session_history],
-                           ["num_user_sessions", "mean_session_length", "mean_success_rate"])
+    return _event_features(spark, data_dir, history.user_session_history_columns())
 
 
 def time_since_last_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, [history.add_time_since_last_purchase], ["time_since_last_purchase"])
+    return _event_features(spark, data_dir, history.time_since_last_purchase_columns())
 
 
 def activity_since_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, [history.add_activity_since_purchase],
-                           ["num_sessions_after_buy", "num_pageview_after_buy"])
+    return _event_features(spark, data_dir, history.activity_since_purchase_columns())
 
 
 def conversion_rates(spark, data_dir):
-    return _event_features(spark, data_dir, [history.add_conversion_rates],
-                           ["buy_to_detail_rate", "cartadd_to_detail_rate"])
+    return _event_features(spark, data_dir, history.conversion_rates_columns())
 
 
 def label_purchase_horizons(spark, data_dir):
-    return _event_features(spark, data_dir, [history.add_label_purchase_horizons],
-                           ["label_success_7_day", "label_success_14_day", "label_success_30_day"])
+    return _event_features(spark, data_dir, history.label_purchase_horizons_columns())
 
 
 def trailing_purchases(spark, data_dir):
-    prep = features.prepare(events(spark, data_dir))
-    df = history.add_trailing_purchases(prep.ordered, prep.visits)
-    return df.select("event_id", "purchases_in_last_7_days", "purchases_in_last_30_days",
-                     "money_spent_in_last_7_days", "money_spent_in_last_30_days")
+    return _event_features(spark, data_dir, history.TRAILING_COLUMNS, trailing=True)
 
 
 def product_sets(spark, data_dir):
-    prep = features.prepare(events(spark, data_dir))
-    return products.add_product_sets(prep.ordered, prep.visits).select(
-        "event_id", "viewed_products", "cart_products")
+    return _event_features(spark, data_dir, products.product_sets_columns(), product_sets=True)
 
 
 def cart_item_prices(spark, data_dir):
-    prep = features.prepare(events(spark, data_dir))
-    return cart.add_cart_item_prices(prep.ordered).select(
-        "event_id", "max_price_cart_item", "min_price_cart_item")
+    return _event_features(spark, data_dir, cart.cart_item_prices_columns()[:2], carts=True)
 
 
 def cart_discounts(spark, data_dir):
-    prep = features.prepare(events(spark, data_dir))
-    return cart.add_cart_item_prices(prep.ordered).select("event_id", "avg_discount", "discount_avg")
+    return _event_features(spark, data_dir, cart.cart_item_prices_columns()[2:], carts=True)
 
 
 def prev_session_cart(spark, data_dir):
-    prep = features.prepare(events(spark, data_dir))
-    prev = cart.previous_visit_cart(prep.ordered, prep.visits)
-    return prep.ordered.join(prev, ["userid", "sessionid"]).select("event_id", *cart.PREV_CART_COLUMNS)
+    return _event_features(spark, data_dir, cart.PREV_CART_COLUMNS, previous_cart=True)
 
 
 # --- purchase grain ------------------------------------------------------------
 
-def _purchase_view(spark, data_dir, cols):
-    prep = features.prepare(events(spark, data_dir))
-    return features.with_purchase_stats(prep, prep.ordered).select("event_id", *cols)
+def _purchase_view(spark, data_dir, names):
+    cols = [c for c in purchases.purchase_stats_columns() if output_name(c) in names]
+    return _event_features(spark, data_dir, cols, purchase=True)
 
 
 def purchase_interval_stats(spark, data_dir):
@@ -289,4 +243,6 @@ def recency_weighted_std(spark, data_dir):
 # --- the wide table -------------------------------------------------------------
 
 def clickstream_feature_table(spark, data_dir):
-    return features.feature_table(events(spark, data_dir))
+    """The 93-column feature table (plus event_id) over the main log."""
+    raw = clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
+    return features.feature_table(raw, dedupe=True)

@@ -2,10 +2,11 @@
 
 A side table keyed by (userid, sessionid, pos) holds values that become
 valid at event ``pos`` of a visit (a purchase's statistics, a cart's item
-prices). They are unioned into the event stream as marker rows and carried
-forward with a running ``last`` over the visit. Both inputs are hash
-partitioned by (userid, sessionid), which the union keeps, so the event
-table is not shuffled again.
+prices, a product seen for the first time). All side tables are unioned
+into the event stream as marker rows and carried forward in one running
+window over the visit. The marker rows are hash partitioned exactly like
+the events (same keys, same partition count), which the union keeps, so
+the event table is neither shuffled nor joined again.
 """
 
 from __future__ import annotations
@@ -16,43 +17,45 @@ from pyspark.sql import functions as F
 from clickfeatures.operators.windows import SESSION_KEYS
 
 
-def carry_forward(events: DataFrame, marks: DataFrame, name: str, value_cols: list[str]) -> DataFrame:
-    """Add struct column ``name``: the latest mark at or before each event of its visit.
-
-    ``marks`` has SESSION_KEYS, ``pos`` and ``value_cols``; at most one mark
-    per position is expected. Events before the visit's first mark get null.
+def carry_marks(
+    events: DataFrame,
+    latest: dict[str, DataFrame] | None = None,
+    collected: dict[str, DataFrame] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add one column per side table to ``events``.
+
+    ``latest[name]`` has SESSION_KEYS, ``pos`` and one value column ``v``;
+    column ``name`` is the value of the latest mark at or before each event
+    of the visit (null before the first). ``collected[name]`` is shaped the
+    same; column ``name`` is the array of all mark values so far.
+    ``partitions`` is the events' partition count (by default
+    ``spark.sql.shuffle.partitions``, as used by ``ordering.partition_by_visit``).
     """
-    packed = marks.select(*SESSION_KEYS, "pos", F.struct(*value_cols).alias("_mark"))
-    mark_type = packed.schema["_mark"].dataType
-    ev = events.withColumn("_mark", F.lit(None).cast(mark_type)).withColumn("_kind", F.lit(1))
-    mk = packed.repartition(*SESSION_KEYS).withColumn("_kind", F.lit(0))
-    w = (
-        Window.partitionBy(*SESSION_KEYS)
-        .orderBy("pos", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    merged = ev.unionByName(mk, allowMissingColumns=True)
-    return (
-        merged.withColumn(name, F.last("_mark", ignorenulls=True).over(w))
-        .filter(F.col("_kind") == 1)
-        .drop("_mark", "_kind")
-    )
-
-
-def collect_forward(events: DataFrame, marks: DataFrame, name: str, value_col: str) -> DataFrame:
-    """Add array column ``name``: all mark values at or before each event of its visit."""
-    packed = marks.select(*SESSION_KEYS, "pos", F.col(value_col).alias("_mark"))
-    mark_type = packed.schema["_mark"].dataType
-    ev = events.withColumn("_mark", F.lit(None).cast(mark_type)).withColumn("_kind", F.lit(1))
-    mk = packed.repartition(*SESSION_KEYS).withColumn("_kind", F.lit(0))
+    latest = latest or {}
+    collected = collected or {}
+    sides = {**latest, **collected}
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ev = events.withColumn("_kind", F.lit(1))
+    for name, marks in sides.items():
+        ev = ev.withColumn(f"_m{name}", F.lit(None).cast(marks.schema["v"].dataType))
+    merged = ev
+    for name, marks in sides.items():
+        part = (
+            marks.select(*SESSION_KEYS, "pos", F.col("v").alias(f"_m{name}"))
+            .repartition(n, *SESSION_KEYS)
+            .withColumn("_kind", F.lit(0))
+        )
+        merged = merged.unionByName(part, allowMissingColumns=True)
     w = (
         Window.partitionBy(*SESSION_KEYS)
         .orderBy("pos", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = ev.unionByName(mk, allowMissingColumns=True)
+    carried = [F.last(f"_m{name}", ignorenulls=True).over(w).alias(name) for name in latest]
+    carried += [F.collect_list(f"_m{name}").over(w).alias(name) for name in collected]
     return (
-        merged.withColumn(name, F.collect_list("_mark").over(w))
+        merged.select("*", *carried)
         .filter(F.col("_kind") == 1)
-        .drop("_mark", "_kind")
+        .drop("_kind", *[f"_m{name}" for name in sides])
     )

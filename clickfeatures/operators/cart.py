@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, cart_items, is_cart, is_view, old_price, price
-from clickfeatures.operators.attach import carry_forward
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, user_visits
 
@@ -72,13 +71,15 @@ def cart_prices(entries: DataFrame) -> DataFrame:
     )
 
 
-def add_cart_item_prices(df: DataFrame) -> DataFrame:
+def cart_marks(ordered: DataFrame) -> DataFrame:
+    """Marks for ``attach.carry_marks``: each non-empty cart event's prices and discounts."""
+    carts = cart_prices(priced_cart_entries(ordered))
+    return carts.select(*SESSION_KEYS, "pos", F.struct(*CART_PRICE_COLUMNS).alias("v"))
+
+
+def cart_item_prices_columns(carried: str = "_cart") -> list:
     """Max/min entry price and discounts of the latest non-empty cart so far in the visit; 0 before."""
-    carts = cart_prices(priced_cart_entries(df))
-    df = carry_forward(df, carts, "_cart", CART_PRICE_COLUMNS)
-    for c in CART_PRICE_COLUMNS:
-        df = df.withColumn(c, F.coalesce(F.col(f"_cart.{c}"), F.lit(0.0)))
-    return df.drop("_cart")
+    return [F.coalesce(F.col(carried)[c], F.lit(0.0)).alias(c) for c in CART_PRICE_COLUMNS]
 
 
 PREV_CART_COLUMNS = [

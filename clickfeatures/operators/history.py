@@ -11,7 +11,7 @@ plus a running value inside the current visit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import (
@@ -27,7 +27,7 @@ from clickfeatures.functions.columns import (
     utc_weekday,
     view_discount,
 )
-from clickfeatures.operators.session import prior_in_visit, running_in_visit, with_amount_change
+from clickfeatures.operators.session import prior_in_visit, with_amount_change
 from clickfeatures.operators.windows import (
     SESSION_KEYS,
     prior,
@@ -108,7 +108,7 @@ def with_visit_history(ordered: DataFrame, history: DataFrame | None = None) ->
     return ordered.join(history.select(*keep), SESSION_KEYS)
 
 
-def add_prev_session_summary(df: DataFrame) -> DataFrame:
+def prev_session_summary_columns() -> list[Column]:
     """Shape of the previous visit; -1 (page count 0) in the user's first visit."""
     first = F.col("prev_pages").isNull()
     gap = seconds_between(F.col("start_t"), F.col("prev_end_t"))
@@ -116,30 +116,27 @@ def add_prev_session_summary(df: DataFrame) -> DataFrame:
     def or_minus_one(c):
         return F.when(first, F.lit(-1)).otherwise(c)
 
-    return (
-        df.withColumn("last_first_page", or_minus_one(F.col("prev_first_code")).cast("long"))
-        .withColumn("last_last_page", or_minus_one(F.col("prev_last_code")).cast("long"))
-        .withColumn("last_num_viewed_pages", F.coalesce(F.col("prev_pages"), F.lit(0)).cast("long"))
-        .withColumn("last_weekday", or_minus_one(utc_weekday(F.col("prev_start_t"))).cast("long"))
-        .withColumn("last_hour_of_day", or_minus_one(utc_hour(F.col("prev_start_t"))).cast("long"))
-        .withColumn(
-            "last_session_length",
-            or_minus_one(seconds_between(F.col("prev_end_t"), F.col("prev_start_t"))).cast("double"),
-        )
-        .withColumn(
-            "last_time_since",
-            F.when(first | (gap == 0), F.lit(-1.0)).otherwise(gap),
-        )
-    )
+    return [
+        or_minus_one(F.col("prev_first_code")).cast("long").alias("last_first_page"),
+        or_minus_one(F.col("prev_last_code")).cast("long").alias("last_last_page"),
+        F.coalesce(F.col("prev_pages"), F.lit(0)).cast("long").alias("last_num_viewed_pages"),
+        or_minus_one(utc_weekday(F.col("prev_start_t"))).cast("long").alias("last_weekday"),
+        or_minus_one(utc_hour(F.col("prev_start_t"))).cast("long").alias("last_hour_of_day"),
+        or_minus_one(seconds_between(F.col("prev_end_t"), F.col("prev_start_t")))
+        .cast("double")
+        .alias("last_session_length"),
+        F.when(first | (gap == 0), F.lit(-1.0)).otherwise(gap).alias("last_time_since"),
+    ]
 
 
-def add_prev_session_page_counts(df: DataFrame) -> DataFrame:
-    for n in COUNTED_PAGE_TYPES:
-        df = df.withColumn(f"last_nb_of_{n}", F.coalesce(F.col(f"prev_n_{n}"), F.lit(0)).cast("long"))
-    return df
+def prev_session_page_counts_columns() -> list[Column]:
+    return [
+        F.coalesce(F.col(f"prev_n_{n}"), F.lit(0)).cast("long").alias(f"last_nb_of_{n}")
+        for n in COUNTED_PAGE_TYPES
+    ]
 
 
-def add_prev_session_viewed_items(df: DataFrame) -> DataFrame:
+def prev_session_viewed_items_columns() -> list[Column]:
     pairs = [
         ("last_max_price_viewed_item", "prev_view_max"),
         ("last_min_price_viewed_item", "prev_view_min"),
@@ -147,71 +144,67 @@ def add_prev_session_viewed_items(df: DataFrame) -> DataFrame:
         ("last_total_price_viewed_item", "prev_view_sum"),
         ("last_discount_rate_viewed_item", "prev_last_view_discount"),
     ]
-    df = df.withColumn("last_num_viewed_item", F.coalesce(F.col("prev_views"), F.lit(0)).cast("long"))
-    for out, src in pairs:
-        df = df.withColumn(out, F.coalesce(F.col(src), F.lit(0.0)).cast("double"))
-    return df
+    return [F.coalesce(F.col("prev_views"), F.lit(0)).cast("long").alias("last_num_viewed_item")] + [
+        F.coalesce(F.col(src), F.lit(0.0)).cast("double").alias(out) for out, src in pairs
+    ]
 
 
-def add_user_session_history(df: DataFrame) -> DataFrame:
-    return (
-        df.withColumn("num_user_sessions", (F.col("session_seq") - 1).cast("long"))
-        .withColumn("mean_session_length", F.coalesce(F.col("mean_pages_before"), F.lit(-1.0)).cast("double"))
-        .withColumn(
-            "mean_success_rate", F.coalesce(F.col("mean_purchases_before"), F.lit(-1.0)).cast("double")
-        )
-    )
+def user_session_history_columns() -> list[Column]:
+    return [
+        (F.col("session_seq") - 1).cast("long").alias("num_user_sessions"),
+        F.coalesce(F.col("mean_pages_before"), F.lit(-1.0)).cast("double").alias("mean_session_length"),
+        F.coalesce(F.col("mean_purchases_before"), F.lit(-1.0)).cast("double").alias("mean_success_rate"),
+    ]
 
 
-def add_time_since_last_purchase(df: DataFrame) -> DataFrame:
+def time_since_last_purchase_columns() -> list[Column]:
     """Seconds since the latest earlier purchase; -1 with none and in the first visit."""
     latest = F.coalesce(prior_in_visit(F.when(is_purchase(), F.col("t"))), F.col("last_buy_t_before"))
-    return df.withColumn(
-        "time_since_last_purchase",
-        F.when((F.col("session_seq") == 1) | latest.isNull(), F.lit(-1.0)).otherwise(
-            seconds_between(F.col("t"), latest)
-        ),
-    )
+    return [
+        F.when((F.col("session_seq") == 1) | latest.isNull(), F.lit(-1.0))
+        .otherwise(seconds_between(F.col("t"), latest))
+        .alias("time_since_last_purchase")
+    ]
 
 
-def add_activity_since_purchase(df: DataFrame) -> DataFrame:
+def activity_since_purchase_columns() -> list[Column]:
     """Visits begun and pages seen since the latest purchase strictly before the event."""
     in_visit = prior_in_visit(F.when(is_purchase(), F.col("event_seq")))
     p_session = F.when(in_visit.isNotNull(), F.col("session_seq")).otherwise(
         F.coalesce(F.col("last_buy_session_before"), F.lit(0))
     )
     p_event = F.coalesce(in_visit, F.col("last_buy_event_seq_before"), F.lit(0))
-    return df.withColumn(
-        "num_sessions_after_buy", (F.col("session_seq") - p_session).cast("long")
-    ).withColumn("num_pageview_after_buy", (F.col("event_seq") - p_event).cast("long"))
+    return [
+        (F.col("session_seq") - p_session).cast("long").alias("num_sessions_after_buy"),
+        (F.col("event_seq") - p_event).cast("long").alias("num_pageview_after_buy"),
+    ]
 
 
-def add_conversion_rates(df: DataFrame) -> DataFrame:
-    """Lifetime purchases and cart additions per product view; -1 with no views yet."""
-    df = df if "_d" in df.columns else with_amount_change(df)
+def conversion_rates_columns() -> list[Column]:
+    """Lifetime purchases and cart additions per product view; -1 with no views yet (needs ``_d``)."""
     w = running(visit())
-    views = F.col("views_before") + _count_if(is_view()).over(w).cast("long")
-    buys = F.col("purchases_before") + _count_if(is_purchase()).over(w).cast("long")
-    adds = F.col("cart_adds_before") + _count_if(is_cart() & (F.col("_d") > 0)).over(w).cast("long")
-    return df.withColumn(
-        "buy_to_detail_rate", F.when(views > 0, buys / views).otherwise(F.lit(-1.0))
-    ).withColumn("cartadd_to_detail_rate", F.when(views > 0, adds / views).otherwise(F.lit(-1.0)))
+    views = F.col("views_before") + _count_if(is_view()).over(w)
+    buys = F.col("purchases_before") + _count_if(is_purchase()).over(w)
+    adds = F.col("cart_adds_before") + _count_if(is_cart() & (F.col("_d") > 0)).over(w)
+    return [
+        F.when(views > 0, buys / views).otherwise(F.lit(-1.0)).alias("buy_to_detail_rate"),
+        F.when(views > 0, adds / views).otherwise(F.lit(-1.0)).alias("cartadd_to_detail_rate"),
+    ]
 
 
-def add_label_purchase_horizons(df: DataFrame, days=(7, 14, 30)) -> DataFrame:
+def label_purchase_horizons_columns(days=(7, 14, 30)) -> list[Column]:
     """1 if the first purchase of the nearest later buying visit is under N days away."""
-    for d in days:
-        df = df.withColumn(
-            f"label_success_{d}_day",
-            F.when(
-                F.col("next_buy_t").isNotNull()
-                & ((F.col("next_buy_t") - F.col("t")) < F.lit(d * MICROS_PER_DAY)),
-                F.lit(1),
-            )
-            .otherwise(F.lit(0))
-            .cast("long"),
+    return [
+        F.when(
+            F.col("next_buy_t").isNotNull()
+            & ((F.col("next_buy_t") - F.col("t")) < F.lit(d * MICROS_PER_DAY)),
+            F.lit(1),
         )
-    return df
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias(f"label_success_{d}_day")
+        for d in days
+    ]
 
 
 def trailing_purchases(ordered: DataFrame, history: DataFrame, days=(7, 30)) -> DataFrame:
@@ -268,28 +261,16 @@ def trailing_purchases(ordered: DataFrame, history: DataFrame, days=(7, 30)) ->
     return per_visit.select(*SESSION_KEYS, *cols)
 
 
-def add_trailing_purchases(df: DataFrame, history: DataFrame, days=(7, 30)) -> DataFrame:
-    return df.join(trailing_purchases(df, history, days), SESSION_KEYS)
-
-
-__all__ = [
-    "visit_facts",
-    "visit_history",
-    "with_visit_history",
-    "add_prev_session_summary",
-    "add_prev_session_page_counts",
-    "add_prev_session_viewed_items",
-    "add_user_session_history",
-    "add_time_since_last_purchase",
-    "add_activity_since_purchase",
-    "add_conversion_rates",
-    "add_label_purchase_horizons",
-    "trailing_purchases",
-    "add_trailing_purchases",
-    "running_in_visit",
+TRAILING_COLUMNS = [
+    "purchases_in_last_7_days",
+    "purchases_in_last_30_days",
+    "money_spent_in_last_7_days",
+    "money_spent_in_last_30_days",
 ]
 
 
+
+
 # Reference SQL (DuckDB) for the history features, over the ordered events ``o``.
 _VISITS_SQL = """,
 v AS (

@@ -41,8 +41,28 @@ def visit_order(sessionized: DataFrame) -> DataFrame:
     )
 
 
-def order_events(events: DataFrame) -> DataFrame:
-    """Events with t, pos, session_seq, start_t and event_seq."""
+def partition_by_visit(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition events by visit into a fixed number of partitions.
+
+    The count is explicit (default ``spark.sql.shuffle.partitions``) so that
+    side tables can be partitioned identically and joined or unioned with
+    the events without moving them again.
+    """
+    if partitions is None:
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(partitions, *SESSION_KEYS)
+
+
+def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None = None) -> DataFrame:
+    """Events with t, pos, session_seq, start_t and event_seq.
+
+    With ``dedupe`` the input may hold repeated copies of an event (same
+    event_id, identical rows); they are removed after the visit shuffle,
+    inside each partition, which saves a separate shuffle by event_id.
+    """
+    events = partition_by_visit(events, partitions)
+    if dedupe:
+        events = events.dropDuplicates([*SESSION_KEYS, "event_id"])
     s = sessionize(events)
     v = visit_order(s).select(*SESSION_KEYS, "session_seq", "start_t", "pages_before")
     return (

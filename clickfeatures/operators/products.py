@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import is_cart, is_view
-from clickfeatures.operators.attach import collect_forward
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, prior, user_visits
 
@@ -43,18 +42,27 @@ def _entering_sets(firsts: DataFrame, visits: DataFrame, name: str) -> DataFrame
     )
 
 
-def add_product_sets(df: DataFrame, visits: DataFrame) -> DataFrame:
-    """viewed_products and cart_products as sorted, compact JSON arrays."""
-    for cond, kind, out in [(is_view(), "v", "viewed_products"), (is_cart(), "c", "cart_products")]:
-        firsts = _first_appearances(df, cond, kind)
-        entering = _entering_sets(firsts, visits, f"_enter_{kind}")
-        df = df.join(entering, SESSION_KEYS)
-        df = collect_forward(df, firsts.select(*SESSION_KEYS, "pos", "pid"), f"_here_{kind}", "pid")
-        df = df.withColumn(
-            out,
-            F.to_json(F.array_sort(F.concat(F.col(f"_enter_{kind}"), F.col(f"_here_{kind}")))),
-        ).drop(f"_enter_{kind}", f"_here_{kind}")
-    return df
+def first_appearance_marks(ordered: DataFrame, kind: str) -> DataFrame:
+    """Marks for ``attach.carry_marks``: each product's first view (kind 'v') or cart (kind 'c')."""
+    cond = is_view() if kind == "v" else is_cart()
+    return _first_appearances(ordered, cond, kind).select(*SESSION_KEYS, "pos", "session_seq", F.col("pid").alias("v"))
+
+
+def entering_sets(marks: DataFrame, visits: DataFrame, name: str) -> DataFrame:
+    """Per visit, the products first seen in the user's earlier visits (column ``name``)."""
+    return _entering_sets(marks.withColumnRenamed("v", "pid"), visits, name)
+
+
+def product_sets_columns() -> list:
+    """viewed_products and cart_products as sorted, compact JSON arrays.
+
+    Needs the entering sets ``_enter_v`` / ``_enter_c`` (visit grain) and the
+    carried first appearances ``_here_v`` / ``_here_c``.
+    """
+    return [
+        F.to_json(F.array_sort(F.concat(F.col("_enter_v"), F.col("_here_v")))).alias("viewed_products"),
+        F.to_json(F.array_sort(F.concat(F.col("_enter_c"), F.col("_here_c")))).alias("cart_products"),
+    ]
 
 
 # Reference SQL (DuckDB): running distinct sets over the user's whole history.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
 from clickfeatures.functions.stats import sorted_median, weighted_mean, weighted_std
-from clickfeatures.operators.attach import carry_forward
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.windows import SESSION_KEYS, prior, running, user_visits
 
@@ -110,34 +109,40 @@ def purchase_stats(p: DataFrame) -> DataFrame:
     )
 
 
-def add_purchase_stats(df: DataFrame, visits: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach the statistics of each event's latest purchase so far (-1 before any).
+def purchase_marks(stats: DataFrame) -> DataFrame:
+    """Marks for ``attach.carry_marks``: each purchase's statistics and time."""
+    return stats.select(*SESSION_KEYS, "pos", F.struct(*STAT_COLUMNS, "t").alias("v"))
 
-    ``visits`` is the visit history (one row per visit with session_seq).
-    """
-    cols = STAT_COLUMNS + ["t"]
-    closing = (
-        stats.groupBy(*SESSION_KEYS)
-        .agg(F.max_by(F.struct(*cols), F.col("pos")).alias("_closing"))
+
+def entering_stats(stats: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per visit, the statistics of the user's latest purchase in earlier visits (``_enter_p``)."""
+    closing = stats.groupBy(*SESSION_KEYS).agg(
+        F.max_by(F.struct(*STAT_COLUMNS, "t"), F.col("pos")).alias("_closing")
     )
-    entering = (
+    return (
         visits.select(*SESSION_KEYS, "session_seq")
         .join(closing, SESSION_KEYS, "left")
-        .withColumn("_entering", F.last("_closing", ignorenulls=True).over(prior(user_visits())))
-        .select(*SESSION_KEYS, "_entering")
+        .withColumn("_enter_p", F.last("_closing", ignorenulls=True).over(prior(user_visits())))
+        .select(*SESSION_KEYS, "_enter_p")
     )
-    df = df.join(entering, SESSION_KEYS)
-    df = carry_forward(df, stats.select(*SESSION_KEYS, "pos", *cols), "_in_visit", cols)
-    latest = F.coalesce(F.col("_in_visit"), F.col("_entering"))
+
+
+def purchase_stats_columns() -> list:
+    """The latest purchase's statistics so far (-1 before any purchase).
+
+    Needs ``_here_p`` (carried inside the visit) and ``_enter_p`` (visit grain).
+    """
+    latest = F.coalesce(F.col("_here_p"), F.col("_enter_p"))
+    cols = []
     for c in STAT_COLUMNS:
-        df = df.withColumn(c, F.coalesce(latest[c].cast("double"), F.lit(-1.0)))
-    for c in ["last_num_sessions_bf_buy", "last_num_pageview_bf_buy"]:
-        df = df.withColumn(c, F.col(c).cast("long"))
-    df = df.withColumn(
-        "current_time_diff_between_purchases",
-        F.when(latest.isNull(), F.lit(-1.0)).otherwise(seconds_between(F.col("t"), latest["t"])),
+        kind = "long" if c in ("last_num_sessions_bf_buy", "last_num_pageview_bf_buy") else "double"
+        cols.append(F.coalesce(latest[c].cast(kind), F.lit(-1).cast(kind)).alias(c))
+    cols.append(
+        F.when(latest.isNull(), F.lit(-1.0))
+        .otherwise(seconds_between(F.col("t"), latest["t"]))
+        .alias("current_time_diff_between_purchases")
     )
-    return df.drop("_in_visit", "_entering")
+    return cols
 
 
 def purchase_intervals(p: DataFrame) -> DataFrame:

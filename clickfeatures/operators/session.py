@@ -1,14 +1,15 @@
 """Running features within one visit.
 
-Each ``add_*`` function takes ordered events (see ``ordering.order_events``)
-and returns them with extra columns. All windows are partitioned by
-(userid, sessionid), the partitioning the ordered events already have, so
-these steps add sorts but no shuffle.
+Each ``*_columns`` function returns named column expressions over ordered
+events (see ``ordering.order_events``). All windows are partitioned by
+(userid, sessionid), the partitioning the ordered events already have, and
+ordered by the in-visit position, so selecting many of them at once gives a
+single window operator and no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import (
@@ -32,67 +33,61 @@ def _count_if(cond):
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
 
-def add_event_identity(df: DataFrame) -> DataFrame:
-    return df  # date, userid and sessionid are carried as ingested
-
-
-def add_calendar(df: DataFrame) -> DataFrame:
+def calendar_columns() -> list[Column]:
     """UTC weekday (Monday 0) and hour of the event's own time."""
-    return df.withColumn("weekday", utc_weekday(F.col("t"))).withColumn(
-        "hour_of_day", utc_hour(F.col("t"))
-    )
+    return [utc_weekday(F.col("t")).alias("weekday"), utc_hour(F.col("t")).alias("hour_of_day")]
 
 
-def add_cart_snapshot(df: DataFrame) -> DataFrame:
+def cart_snapshot_columns() -> list[Column]:
     """The event's own amount, and its item count on cart events; nothing carried."""
-    return df.withColumn(
-        "number_of_products_in_cart", F.when(is_cart(), cart_items()).otherwise(F.lit(0)).cast("long")
-    ).withColumn("cart_amount", amount())
+    return [
+        amount().alias("cart_amount"),
+        F.when(is_cart(), cart_items()).otherwise(F.lit(0)).cast("long").alias("number_of_products_in_cart"),
+    ]
 
 
-def add_page_sequence(df: DataFrame) -> DataFrame:
+def page_sequence_columns() -> list[Column]:
     """Current, previous and landing page type, and the page number in the visit."""
-    return (
-        df.withColumn("current_page_type", F.col("page_type"))
-        .withColumn("previous_page_type", F.lag("page_type").over(visit()))
-        .withColumn("first_page_type", F.first("page_type", ignorenulls=False).over(running(visit())))
-        .withColumn("number_of_pages", F.col("pos"))
-    )
+    return [
+        F.col("page_type").alias("current_page_type"),
+        F.lag("page_type").over(visit()).alias("previous_page_type"),
+        F.first("page_type", ignorenulls=False).over(running(visit())).alias("first_page_type"),
+        F.col("pos").alias("number_of_pages"),
+    ]
 
 
-def add_session_timing(df: DataFrame) -> DataFrame:
+def session_timing_columns() -> list[Column]:
     """Seconds since the visit began and since the previous page (-1 on the first)."""
-    return df.withColumn("session_length", seconds_between(F.col("t"), F.col("start_t"))).withColumn(
-        "time_elapsed_last_page",
-        F.when(F.col("pos") == 1, F.lit(-1.0)).otherwise(
-            seconds_between(F.col("t"), F.lag("t").over(visit()))
-        ),
-    )
+    return [
+        seconds_between(F.col("t"), F.col("start_t")).alias("session_length"),
+        F.when(F.col("pos") == 1, F.lit(-1.0))
+        .otherwise(seconds_between(F.col("t"), F.lag("t").over(visit())))
+        .alias("time_elapsed_last_page"),
+    ]
 
 
-def add_time_since_cart_page(df: DataFrame) -> DataFrame:
+def time_since_cart_page_columns() -> list[Column]:
     """Seconds since the latest cart page of the visit: 0 on it, -1 before any."""
     last_cart = F.last(F.when(is_cart(), F.col("t")), ignorenulls=True).over(running(visit()))
-    return df.withColumn(
-        "time_elapsed_last_cart_add",
-        F.when(last_cart.isNull(), F.lit(-1.0)).otherwise(seconds_between(F.col("t"), last_cart)),
-    )
+    return [
+        F.when(last_cart.isNull(), F.lit(-1.0))
+        .otherwise(seconds_between(F.col("t"), last_cart))
+        .alias("time_elapsed_last_cart_add")
+    ]
 
 
-def add_page_type_counts(df: DataFrame) -> DataFrame:
+def page_type_counts_columns() -> list[Column]:
     """Running count of each of the six counted page types in the visit."""
-    for name in COUNTED_PAGE_TYPES:
-        df = df.withColumn(
-            f"nb_of_{name}",
-            _count_if(F.col("page_type") == F.lit(name)).over(running(visit())),
-        )
-    return df
+    return [
+        _count_if(F.col("page_type") == F.lit(name)).over(running(visit())).alias(f"nb_of_{name}")
+        for name in COUNTED_PAGE_TYPES
+    ]
 
 
-def add_search_count(df: DataFrame) -> DataFrame:
+def search_count_columns() -> list[Column]:
     """Running count of events with non-empty search text."""
     has_text = F.col("search_words").isNotNull() & (F.col("search_words") != F.lit(""))
-    return df.withColumn("number_of_search_words", _count_if(has_text).over(running(visit())))
+    return [_count_if(has_text).over(running(visit())).alias("number_of_search_words")]
 
 
 def with_amount_change(df: DataFrame) -> DataFrame:
@@ -102,79 +97,75 @@ def with_amount_change(df: DataFrame) -> DataFrame:
     )
 
 
-def add_cart_change_counts(df: DataFrame) -> DataFrame:
-    """Running counts of rises and falls of the amount, on every page type."""
-    df = df if "_d" in df.columns else with_amount_change(df)
-    return df.withColumn("nb_cart_add", _count_if(F.col("_d") > 0).over(running(visit()))).withColumn(
-        "nb_cart_dec", _count_if(F.col("_d") < 0).over(running(visit()))
-    )
-
-
-def add_unique_pages(df: DataFrame) -> DataFrame:
-    """Exact running count of distinct URLs, null counting as one URL.
+def with_new_url_flag(df: DataFrame) -> DataFrame:
+    """``_new_url``: true on the first event of each URL in the visit (null is one URL).
 
-    Flags each URL's first event in the visit (a window keyed by the visit
-    and the URL, which the visit partitioning already satisfies), then
-    counts flags.
+    A window keyed by the visit and the URL, which the visit partitioning
+    already satisfies, so it adds a sort but no shuffle.
     """
     first_of_url = Window.partitionBy(*SESSION_KEYS, "current_url").orderBy("pos")
-    df = df.withColumn("_new_url", F.row_number().over(first_of_url) == 1)
-    return df.withColumn(
-        "number_of_unique_pages", _count_if(F.col("_new_url")).over(running(visit()))
-    ).drop("_new_url")
+    return df.withColumn("_new_url", F.row_number().over(first_of_url) == 1)
 
 
-def add_viewed_price_stats(df: DataFrame) -> DataFrame:
+def cart_change_counts_columns() -> list[Column]:
+    """Running counts of rises and falls of the amount, on every page type (needs ``_d``)."""
+    return [
+        _count_if(F.col("_d") > 0).over(running(visit())).alias("nb_cart_add"),
+        _count_if(F.col("_d") < 0).over(running(visit())).alias("nb_cart_dec"),
+    ]
+
+
+def unique_pages_columns() -> list[Column]:
+    """Exact running count of distinct URLs (needs ``_new_url``)."""
+    return [_count_if(F.col("_new_url")).over(running(visit())).alias("number_of_unique_pages")]
+
+
+def viewed_price_stats_columns() -> list[Column]:
     """Count, max, min, mean and sum of viewed prices so far in the visit; 0 before any view."""
     vp = F.when(is_view(), price())
     w = running(visit())
-    return (
-        df.withColumn("num_viewed_item", _count_if(is_view()).over(w).cast("long"))
-        .withColumn("max_price_viewed_item", F.coalesce(F.max(vp).over(w), F.lit(0.0)))
-        .withColumn("min_price_viewed_item", F.coalesce(F.min(vp).over(w), F.lit(0.0)))
-        .withColumn("avg_price_viewed_item", F.coalesce(F.avg(vp).over(w), F.lit(0.0)))
-        .withColumn("total_price_viewed_item", F.coalesce(F.sum(vp).over(w), F.lit(0.0)))
-    )
+    return [
+        _count_if(is_view()).over(w).alias("num_viewed_item"),
+        F.coalesce(F.max(vp).over(w), F.lit(0.0)).alias("max_price_viewed_item"),
+        F.coalesce(F.min(vp).over(w), F.lit(0.0)).alias("min_price_viewed_item"),
+        F.coalesce(F.avg(vp).over(w), F.lit(0.0)).alias("avg_price_viewed_item"),
+        F.coalesce(F.sum(vp).over(w), F.lit(0.0)).alias("total_price_viewed_item"),
+    ]
 
 
-def add_viewed_discount_rate(df: DataFrame) -> DataFrame:
+def viewed_discount_rate_columns() -> list[Column]:
     """Price and discount rate of the product on this view; 0 on other events."""
-    return df.withColumn(
-        "current_price_viewed_item", F.when(is_view(), price()).otherwise(F.lit(0.0))
-    ).withColumn(
-        "discount_rate_viewed_item", F.when(is_view(), view_discount()).otherwise(F.lit(0.0))
-    )
+    return [
+        F.when(is_view(), price()).otherwise(F.lit(0.0)).alias("current_price_viewed_item"),
+        F.when(is_view(), view_discount()).otherwise(F.lit(0.0)).alias("discount_rate_viewed_item"),
+    ]
 
 
-def add_cart_state(df: DataFrame) -> DataFrame:
+def cart_state_columns() -> list[Column]:
     """Item count and amount of the latest cart event, and amount per item of the latest non-empty one."""
     w = running(visit())
     n = cart_items()
-    return (
-        df.withColumn(
-            "num_cart_item",
-            F.coalesce(F.last(F.when(is_cart(), n), ignorenulls=True).over(w), F.lit(0)).cast("long"),
-        )
-        .withColumn(
-            "current_price_cart_item",
-            F.coalesce(F.last(F.when(is_cart(), amount()), ignorenulls=True).over(w), F.lit(0.0)),
-        )
-        .withColumn(
-            "avg_price_cart_item",
-            F.coalesce(
-                F.last(F.when(is_cart() & (n > 0), amount() / n), ignorenulls=True).over(w),
-                F.lit(0.0),
-            ),
-        )
-    )
+    return [
+        F.coalesce(F.last(F.when(is_cart(), n), ignorenulls=True).over(w), F.lit(0))
+        .cast("long")
+        .alias("num_cart_item"),
+        F.coalesce(F.last(F.when(is_cart(), amount()), ignorenulls=True).over(w), F.lit(0.0)).alias(
+            "current_price_cart_item"
+        ),
+        F.coalesce(
+            F.last(F.when(is_cart() & (n > 0), amount() / n), ignorenulls=True).over(w), F.lit(0.0)
+        ).alias("avg_price_cart_item"),
+    ]
 
 
-def add_label_session_purchase(df: DataFrame) -> DataFrame:
+def label_session_purchase_columns() -> list[Column]:
     """1 on every event of a visit that has a purchase, else 0."""
-    return df.withColumn(
-        "label_success_current_session",
-        F.max(F.when(is_purchase(), F.lit(1)).otherwise(F.lit(0))).over(whole_visit()).cast("long"),
-    )
+    return [
+        F.max(F.when(is_purchase(), F.lit(1)).otherwise(F.lit(0)))
+        .over(whole_visit())
+        .cast("long")
+        .alias("label_success_current_session")
+    ]
 
 
 def prior_in_visit(col):
@@ -182,10 +173,6 @@ def prior_in_visit(col):
     return F.last(col, ignorenulls=True).over(prior(visit()))
 
 
-def running_in_visit(col):
-    return F.last(col, ignorenulls=True).over(running(visit()))
-
-
 # Reference SQL (DuckDB) for the in-visit features, over the ordered events ``o``.
 _S = "(PARTITION BY userid, sessionid ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _SL = "(PARTITION BY userid, sessionid ORDER BY pos)"

@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, products, purchases, session
+from clickfeatures.operators.attach import carry_marks
 from clickfeatures.operators.ordering import order_events
+from clickfeatures.operators.windows import SESSION_KEYS
+from clickfeatures.sources.storage import checkpoint_root
 
 FEATURE_COLUMNS = [
     ("event_id", "long"),
@@ -125,72 +130,155 @@ ID_COLUMNS = ["event_id", "date", "userid", "sessionid"]
 
 
 class Prepared(NamedTuple):
-    """Ordered events with their visit history joined, and the visit history itself."""
+    """Ordered events (materialized), their visit history, and the two joined."""
 
     events: DataFrame
     visits: DataFrame
     ordered: DataFrame
+    partitions: int
 
 
-def prepare(events: DataFrame) -> Prepared:
-    ordered = session.with_amount_change(order_events(events))
+def checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` that keeps its hash partitioning.
+
+    The checkpoint records the partitioning of the plan that produced it,
+    which adaptive execution leaves unknown; that plan is therefore run
+    with adaptive execution off (its partition count is fixed anyway), and
+    the setting is restored afterwards. Writing a checkpoint runs a second
+    job over its input, so the rows are persisted first and read from
+    there.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        computed = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = computed.checkpoint(eager=True)
+        computed.unpersist()
+    finally:
+        spark.conf.set(key, previous)
+    return out
+
+
+def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
+            partitions: int | None = None) -> Prepared:
+    """Order the events, add per-event helpers, and build the visit history.
+
+    With ``materialize`` the ordered events are written once with a reliable
+    checkpoint to the session's checkpoint folder: every feature family
+    reads them, and the checkpoint keeps their visit partitioning while
+    cutting the lineage (a lost executor re-reads files instead of
+    recomputing the shuffle).
+    """
+    if partitions is None:
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = session.with_new_url_flag(
+        session.with_amount_change(order_events(events, dedupe=dedupe, partitions=partitions))
+    )
+    if materialize:
+        ordered = checkpoint_keeping_partitioning(ordered)
     visits = history.visit_history(history.visit_facts(ordered))
-    return Prepared(history.with_visit_history(ordered, visits), visits, ordered)
+    return Prepared(history.with_visit_history(ordered, visits), visits, ordered, partitions)
 
 
-def with_purchase_stats(prep: Prepared, df: DataFrame | None = None) -> DataFrame:
-    df = prep.events if df is None else df
+def purchase_tables(prep: Prepared) -> tuple[DataFrame, DataFrame]:
+    """(marks, entering) for the purchase statistics."""
     stats = purchases.purchase_stats(purchases.purchases(prep.ordered))
-    return purchases.add_purchase_stats(df, prep.visits, stats)
+    return purchases.purchase_marks(stats), purchases.entering_stats(stats, prep.visits)
 
 
-def finalize(df: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
-    """Select the declared columns in order, each cast to its declared type."""
-    return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
+def with_side_values(prep: Prepared, carts: bool = True, purchase: bool = True, product_sets: bool = True,
+                     trailing: bool = True, previous_cart: bool = False) -> DataFrame:
+    """Ordered events joined with the visit-grain side values and carrying the in-visit marks.
 
+    All visit-grain values (history, trailing purchases, entering purchase
+    statistics and product sets, previous cart) are joined into one visit
+    table first, which is then joined once to the events on their
+    partitioning key; all in-visit marks are carried in one window pass.
+    """
+    visits = prep.visits
+    latest, collected = {}, {}
+    if trailing:
+        visits = visits.join(history.trailing_purchases(prep.ordered, prep.visits), SESSION_KEYS)
+    if purchase:
+        marks, entering = purchase_tables(prep)
+        visits = visits.join(entering, SESSION_KEYS)
+        latest["_here_p"] = marks
+    if product_sets:
+        for kind in ("v", "c"):
+            firsts = products.first_appearance_marks(prep.ordered, kind)
+            visits = visits.join(products.entering_sets(firsts, prep.visits, f"_enter_{kind}"), SESSION_KEYS)
+            collected[f"_here_{kind}"] = firsts.drop("session_seq")
+    if previous_cart:
+        visits = visits.join(cart.previous_visit_cart(prep.ordered, prep.visits), SESSION_KEYS)
+    if carts:
+        latest["_cart"] = cart.cart_marks(prep.ordered)
+    df = history.with_visit_history(prep.ordered, visits)
+    if latest or collected:
+        df = carry_marks(df, latest, collected, prep.partitions)
+    return df
 
-def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: bool = False) -> DataFrame:
+
+def finalize(df: DataFrame, computed: list, columns=FEATURE_COLUMNS) -> DataFrame:
+    """Select the declared columns in order, each cast to its declared type.
+
+    ``computed`` are named expressions over ``df``; names not among them are
+    taken from ``df`` as they are. Selecting all window expressions in one
+    projection lets Catalyst evaluate those sharing a window in one pass.
+    """
+    by_name = {output_name(c): c for c in computed}
+    return df.select(*[by_name.get(name, F.col(name)).cast(kind).alias(name) for name, kind in columns])
+
+
+def all_feature_columns() -> list:
+    """Every family's named expressions, over the output of ``with_side_values``."""
+    families = [
+        session.calendar_columns,
+        session.cart_snapshot_columns,
+        session.page_sequence_columns,
+        session.session_timing_columns,
+        session.time_since_cart_page_columns,
+        session.page_type_counts_columns,
+        session.search_count_columns,
+        session.cart_change_counts_columns,
+        session.unique_pages_columns,
+        session.viewed_price_stats_columns,
+        session.viewed_discount_rate_columns,
+        session.cart_state_columns,
+        cart.cart_item_prices_columns,
+        history.prev_session_summary_columns,
+        history.prev_session_page_counts_columns,
+        history.prev_session_viewed_items_columns,
+        history.user_session_history_columns,
+        history.time_since_last_purchase_columns,
+        products.product_sets_columns,
+        purchases.purchase_stats_columns,
+        history.conversion_rates_columns,
+        history.activity_since_purchase_columns,
+        session.label_session_purchase_columns,
+        history.label_purchase_horizons_columns,
+    ]
+    return [c for family in families for c in family()]
+
+
+def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: bool = False,
+                  dedupe: bool = False) -> DataFrame:
     """One row per event with all feature families and labels.
 
     ``product_sets`` can be turned off for very heavy users, whose sets grow
     with every distinct product; ``previous_cart`` adds the seven closing
-    cart values of the previous visit as ``last_*`` columns.
+    cart values of the previous visit as ``last_*`` columns. ``dedupe``
+    accepts events that still hold repeated copies of an event_id.
     """
-    prep = prepare(events)
-    df = prep.events
-    for step in [
-        session.add_calendar,
-        session.add_page_sequence,
-        session.add_session_timing,
-        session.add_time_since_cart_page,
-        session.add_page_type_counts,
-        session.add_search_count,
-        session.add_cart_change_counts,
-        session.add_unique_pages,
-        session.add_viewed_price_stats,
-        session.add_viewed_discount_rate,
-        session.add_cart_state,
-        session.add_label_session_purchase,
-        history.add_prev_session_summary,
-        history.add_prev_session_page_counts,
-        history.add_prev_session_viewed_items,
-        history.add_user_session_history,
-        history.add_time_since_last_purchase,
-        history.add_activity_since_purchase,
-        history.add_conversion_rates,
-        history.add_label_purchase_horizons,
-        session.add_cart_snapshot,
-    ]:
-        df = step(df)
-    df = history.add_trailing_purchases(df, prep.visits)
-    df = cart.add_cart_item_prices(df)
-    df = with_purchase_stats(prep, df)
+    prep = prepare(events, dedupe=dedupe)
+    df = with_side_values(prep, product_sets=product_sets, previous_cart=previous_cart)
     columns = list(FEATURE_COLUMNS)
-    if product_sets:
-        df = products.add_product_sets(df, prep.visits)
-    else:
+    if not product_sets:
         columns = [c for c in columns if c[0] not in ("viewed_products", "cart_products")]
     if previous_cart:
-        df = df.join(cart.previous_visit_cart(prep.ordered, prep.visits), ["userid", "sessionid"])
         columns += [(c, "long" if c == "last_num_cart_item" else "double") for c in cart.PREV_CART_COLUMNS]
-    return finalize(df, columns)
+    computed = [c for c in all_feature_columns()
+                if product_sets or output_name(c) not in ("viewed_products", "cart_products")]
+    return finalize(df, computed, columns)

@@ -56,7 +56,7 @@ def keep_earliest_copy(df: DataFrame) -> DataFrame:
     )
 
 
-def ingest(raw: DataFrame, keep: str = "any") -> Ingested:
+def ingest(raw: DataFrame, keep: str = "any", dedup: bool = True) -> Ingested:
     """The event table and its quarantine.
 
     events: one row per event_id whose date reads as a time, date parsed to
@@ -68,7 +68,9 @@ def ingest(raw: DataFrame, keep: str = "any") -> Ingested:
     kept; the de-duplication is a hash aggregate on event_id with map-side
     partial aggregation, so heavily repeated ids collapse before the
     shuffle. ``keep="earliest"`` keeps the first-received copy, for
-    deliveries whose re-sent copies differ in ``received_at``.
+    deliveries whose re-sent copies differ in ``received_at``. With
+    ``dedup=False`` copies are left for a later step that already shuffles
+    by visit (see ``ordering.order_events``).
     """
     bound = bind_columns(raw).withColumn("_ts", parse_event_time("date"))
     events = (
@@ -76,7 +78,8 @@ def ingest(raw: DataFrame, keep: str = "any") -> Ingested:
         .withColumn("date", F.col("_ts"))
         .select(*EVENT_COLUMNS)
     )
-    events = keep_earliest_copy(events) if keep == "earliest" else events.dropDuplicates(["event_id"])
+    if dedup:
+        events = keep_earliest_copy(events) if keep == "earliest" else events.dropDuplicates(["event_id"])
     rejects = (
         bound.filter(F.col("_ts").isNull())
         .select(
