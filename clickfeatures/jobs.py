@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
-from clickfeatures.plans import features
+from clickfeatures.plans import features, reports
 from clickfeatures.sources import clickstream
 from clickfeatures.sources.storage import new_output_dir
 
@@ -246,3 +246,77 @@ def clickstream_feature_table(spark, data_dir):
     """The 93-column feature table (plus event_id) over the main log."""
     raw = clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
     return features.feature_table(raw, dedupe=True)
+
+
+# --- reports ----------------------------------------------------------------------
+
+def session_summary(spark, data_dir):
+    return reports.session_summary(events(spark, data_dir))
+
+
+def purchase_history(spark, data_dir):
+    return reports.purchase_history(ordering.order_events(events(spark, data_dir)))
+
+
+def user_purchase_profile(spark, data_dir):
+    return reports.user_purchase_profile(events(spark, data_dir))
+
+
+def daily_funnel(spark, data_dir):
+    return reports.daily_funnel(events(spark, data_dir))
+
+
+def landing_page_conversion(spark, data_dir):
+    return reports.landing_page_conversion(reports.session_summary(events(spark, data_dir)))
+
+
+def cart_abandonment(spark, data_dir):
+    return reports.cart_abandonment(events(spark, data_dir))
+
+
+def product_engagement(spark, data_dir):
+    return reports.product_engagement(events(spark, data_dir))
+
+
+def top_products_per_category(spark, data_dir):
+    return reports.top_products_per_category(events(spark, data_dir))
+
+
+def search_term_counts(spark, data_dir):
+    return reports.search_term_counts(events(spark, data_dir))
+
+
+def hourly_weekday_traffic(spark, data_dir):
+    return reports.hourly_weekday_traffic(events(spark, data_dir))
+
+
+def repeat_purchase_cohorts(spark, data_dir):
+    return reports.repeat_purchase_cohorts(events(spark, data_dir))
+
+
+def label_prevalence(spark, data_dir):
+    labelled = _event_features(
+        spark, data_dir,
+        ["t", *session.label_session_purchase_columns(), *history.label_purchase_horizons_columns()],
+    )
+    return reports.label_prevalence(labelled)
+
+
+def input_quality_report(spark, data_dir):
+    return reports.input_quality_report(read_pageviews(spark, data_dir))
+
+
+def page_type_audit(spark, data_dir):
+    return reports.page_type_audit(events(spark, data_dir))
+
+
+def overlapping_sessions(spark, data_dir):
+    return reports.overlapping_sessions(reports.session_summary(events(spark, data_dir)))
+
+
+def top_users_by_events(spark, data_dir):
+    return reports.top_users_by_events(events(spark, data_dir))
+
+
+def late_arrival_report(spark, data_dir):
+    return reports.late_arrival_report(events(spark, data_dir))

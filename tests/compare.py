@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,6 +30,8 @@ def _norm(v):
         return v
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return (v - dt.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.value // 1000
