@@ -515,3 +515,19 @@ SEARCH_TERM_COUNTS_SQL = EVENTS_SQL + r"""
          '[\s\p{Z}]+', ' ', 'g'), 'İ', 'i' || chr(775))) AS term FROM ev WHERE search_words IS NOT NULL)
 SELECT term, count(*) AS events, count(DISTINCT userid) AS users FROM x WHERE term <> '' GROUP BY term
 """
+
+LABEL_PREVALENCE_SQL = ORDERED_EVENTS_SQL + """
+, fb AS (SELECT userid, session_seq, arg_min(t, event_id) AS first_buy FROM o WHERE is_buy GROUP BY userid, session_seq),
+lab AS (
+  SELECT o.event_id, o.date,
+    max(CASE WHEN is_buy THEN 1 ELSE 0 END) OVER (PARTITION BY o.userid, o.sessionid) AS ls,
+    (SELECT arg_min(fb.first_buy, fb.session_seq) FROM fb WHERE fb.userid = o.userid AND fb.session_seq > o.session_seq)
+      - o.t AS gap
+  FROM o
+)
+SELECT CAST(date AS DATE) AS day, count(*) AS events, avg(ls) AS session_label_rate,
+  avg(CASE WHEN gap < 7 * 86400000000 THEN 1 ELSE 0 END) AS label_7_rate,
+  avg(CASE WHEN gap < 14 * 86400000000 THEN 1 ELSE 0 END) AS label_14_rate,
+  avg(CASE WHEN gap < 30 * 86400000000 THEN 1 ELSE 0 END) AS label_30_rate
+FROM lab GROUP BY 1
+"""
