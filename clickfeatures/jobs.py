@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
-from clickfeatures.plans import features, reports
-from clickfeatures.sources import clickstream
+from clickfeatures.plans import estimates, features, reports
+from clickfeatures.sources import clickstream, legacy, merge
+from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
 
 
@@ -320,3 +321,63 @@ def top_users_by_events(spark, data_dir):
 
 def late_arrival_report(spark, data_dir):
     return reports.late_arrival_report(events(spark, data_dir))
+
+
+# --- estimates ----------------------------------------------------------------------
+
+def approx_daily_distinct_users(spark, data_dir):
+    return estimates.approx_daily_distinct_users(events(spark, data_dir))
+
+
+def approx_purchase_gap_quantiles(spark, data_dir):
+    return estimates.approx_purchase_gap_quantiles(purchases.purchase_intervals(_purchase_table(spark, data_dir)))
+
+
+def approx_session_length_quantiles(spark, data_dir):
+    return estimates.approx_session_length_quantiles(reports.session_summary(events(spark, data_dir)))
+
+
+def approx_top_products(spark, data_dir):
+    return estimates.approx_top_products(events(spark, data_dir))
+
+
+def approx_distinct_products_per_user(spark, data_dir):
+    return estimates.approx_distinct_products_per_user(events(spark, data_dir))
+
+
+# --- layout, older export and later deliveries -----------------------------------------
+
+def parquet_compaction(spark, data_dir, files: int = 13, exact: bool = False):
+    """Rewrite the main log as at most ``files`` Parquet files; return the written rows."""
+    out = work_dir(spark, "pageviews-compacted")
+    files_layout.compact_parquet(read_pageviews(spark, data_dir), out, files=files, exact=exact)
+    return spark.read.parquet(out)
+
+
+def partition_balance_report(spark, data_dir):
+    return files_layout.partition_balance_report(spark, read_pageviews(spark, data_dir))
+
+
+def read_legacy_export(spark, data_dir):
+    return clickstream.read_table(spark, table_path(data_dir, "legacy_export"))
+
+
+def legacy_export_normalize(spark, data_dir):
+    """Normalize the older export; write rows and rejects as Parquet; return the rows."""
+    out = work_dir(spark, "legacy")
+    normalized = legacy.normalize_legacy_export(read_legacy_export(spark, data_dir))
+    normalized.rows.write.parquet(os.path.join(out, "rows"))
+    normalized.rejects.write.parquet(os.path.join(out, "rejects"))
+    return spark.read.parquet(os.path.join(out, "rows"))
+
+
+def late_delivery_merge(spark, data_dir):
+    """Store the main log's events, then upsert the later delivery into them (twice: idempotent)."""
+    out = work_dir(spark, "events-merged")
+    table, rejects = os.path.join(out, "events"), os.path.join(out, "rejects")
+    ingested = clickstream.ingest(read_pageviews(spark, data_dir))
+    ingested.events.write.parquet(table)
+    ingested.rejects.write.parquet(rejects)
+    late = clickstream.read_table(spark, table_path(data_dir, "pageviews_late"))
+    merge.merge_delivery(spark, table, late, rejects)
+    return merge.merge_delivery(spark, table, late, rejects)
