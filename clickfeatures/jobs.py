@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
-from clickfeatures.plans import estimates, features, reports
-from clickfeatures.sources import clickstream, legacy, merge
+from clickfeatures.plans import estimates, features, models, reports
+from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
 
@@ -381,3 +381,34 @@ def late_delivery_merge(spark, data_dir):
     late = clickstream.read_table(spark, table_path(data_dir, "pageviews_late"))
     merge.merge_delivery(spark, table, late, rejects)
     return merge.merge_delivery(spark, table, late, rejects)
+
+
+# --- models, segments and the backfilled table --------------------------------------
+
+def purchase_propensity_model(spark, data_dir):
+    return models.purchase_propensity_model(clickstream_feature_table(spark, data_dir))
+
+
+def session_purchase_model(spark, data_dir):
+    return models.session_purchase_model(clickstream_feature_table(spark, data_dir))
+
+
+def user_segments(spark, data_dir):
+    ev = events(spark, data_dir)
+    entries = ev.filter(F.col("page_type").isin("productDetail", "cart"))
+    activity = ev.groupBy("userid").agg(
+        F.sum(F.when(F.col("page_type") == "productDetail", 1).otherwise(0)).alias("views"),
+        F.sum(F.when(F.col("page_type") == "cart", 1).otherwise(0)).alias("carts"),
+    ).join(
+        entries.select("userid", F.explode("product_id").alias("pid")).groupBy("userid")
+        .agg(F.approx_count_distinct("pid", 0.01).alias("distinct_products")),
+        "userid", "left",
+    )
+    return models.user_segments(reports.user_purchase_profile(ev), activity)
+
+
+def backfilled_feature_table(spark, data_dir):
+    """The feature table over the older export and the main log together."""
+    main = clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
+    older = backfill.legacy_events(legacy.normalize_legacy_export(read_legacy_export(spark, data_dir)).rows)
+    return features.feature_table(main.unionByName(older), dedupe=True)
