@@ -18,6 +18,7 @@ from clickfeatures.plans import estimates, features, models, reports
 from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
+from clickfeatures.streaming import live
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -412,3 +413,29 @@ def backfilled_feature_table(spark, data_dir):
     main = clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
     older = backfill.legacy_events(legacy.normalize_legacy_export(read_legacy_export(spark, data_dir)).rows)
     return features.feature_table(main.unionByName(older), dedupe=True)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _stream(spark, data_dir, run, name):
+    return run(spark, table_path(data_dir, "pageviews"), work_dir(spark, name))
+
+
+def stream_ingest_restart(spark, data_dir):
+    return _stream(spark, data_dir, live.ingest_stream, "stream-ingest")
+
+
+def stream_hourly_page_counts(spark, data_dir):
+    return _stream(spark, data_dir, live.hourly_page_counts, "stream-hourly")
+
+
+def stream_session_windows(spark, data_dir):
+    return _stream(spark, data_dir, live.session_windows, "stream-windows")
+
+
+def stream_running_user_totals(spark, data_dir):
+    return _stream(spark, data_dir, live.running_user_totals, "stream-totals")
+
+
+def stream_cart_abandonment(spark, data_dir):
+    return _stream(spark, data_dir, live.cart_abandonment, "stream-abandonment")
