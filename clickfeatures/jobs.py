@@ -402,7 +402,7 @@ def user_segments(spark, data_dir):
         F.sum(F.when(F.col("page_type") == "cart", 1).otherwise(0)).alias("carts"),
     ).join(
         entries.select("userid", F.explode("product_id").alias("pid")).groupBy("userid")
-        .agg(F.approx_count_distinct("pid", 0.01).alias("distinct_products")),
+        .agg(estimates.distinct_estimate("pid").alias("distinct_products")),
         "userid", "left",
     )
     return models.user_segments(reports.user_purchase_profile(ev), activity)

@@ -1,8 +1,11 @@
 """Approximate statistics for dashboards over the full log.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-mergeable quantile summaries; both aggregate partially on the map side, so
-memory per task is bounded by the sketch size, not by the data.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): they
+keep exact hash lists while a group is small, so small groups are counted
+exactly, and grow to a fixed-size sketch (2**lg_k registers) for heavy
+users and crawlers. Quantiles use Spark's mergeable quantile summaries.
+Both aggregate partially on the map side, so memory per task is bounded by
+the sketch size, not by the data.
 """
 
 from __future__ import annotations
@@ -14,10 +17,19 @@ from clickfeatures.functions.columns import is_view, utc_day
 from clickfeatures.sources.clickstream import EVENTS_TABLE_SQL
 
 
-def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = 14) -> F.Column:
+    """Estimated distinct count of ``col`` from a mergeable HLL sketch with 2**lg_k registers.
+
+    Values enter as their 64-bit hash, because the sketch skips empty
+    strings and "" is a real user id here.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(col), lg_k)).cast("double")
+
+
+def approx_daily_distinct_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct userids per UTC day ("" counts as one user)."""
     return events.groupBy(utc_day(F.unix_micros("date")).alias("day")).agg(
-        F.approx_count_distinct("userid", rsd).cast("double").alias("users_estimate")
+        distinct_estimate("userid", lg_k).alias("users_estimate")
     )
 
 
@@ -57,13 +69,13 @@ def approx_top_products(events: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("views_estimate").desc(), F.col("product_id")).limit(k)
 
 
-def approx_distinct_products_per_user(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_products_per_user(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct products each user has viewed (users with a non-empty view list)."""
     entries = events.filter(is_view() & F.col("product_id").isNotNull() & (F.size("product_id") > 0)).select(
         "userid", F.explode("product_id").alias("pid")
     )
     return entries.groupBy("userid").agg(
-        F.approx_count_distinct("pid", rsd).cast("double").alias("products_estimate")
+        distinct_estimate("pid", lg_k).alias("products_estimate")
     )
 
 
