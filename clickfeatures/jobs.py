@@ -39,9 +39,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return new_output_dir(spark, name)
 
 
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable events of the main log with repeated copies still in.
+
+    For jobs that shuffle by visit anyway: copies are dropped inside that
+    shuffle (``ordering.order_events(dedupe=True)``), saving a shuffle by event_id.
+    """
+    return clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
+
+
 def _event_features(spark, data_dir, columns, **sides):
     """Event-keyed output of some feature families over the main log."""
-    prep = features.prepare(events(spark, data_dir))
+    prep = features.prepare(raw_events(spark, data_dir), dedupe=True)
     flags = dict(carts=False, purchase=False, product_sets=False, trailing=False)
     flags.update(sides)
     df = features.with_side_values(prep, **flags)
@@ -76,7 +85,7 @@ def dedup_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ordering and in-visit features -----------------------------------------
 
 def order_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ordering.order_user_sessions(events(spark, data_dir))
+    return ordering.order_user_sessions(raw_events(spark, data_dir), dedupe=True)
 
 
 def event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +236,7 @@ def effort_before_purchase(spark, data_dir):
 
 
 def _purchase_table(spark, data_dir):
-    return purchases.purchases(ordering.order_events(events(spark, data_dir)))
+    return purchases.purchases(ordering.order_events(raw_events(spark, data_dir), dedupe=True))
 
 
 def purchase_intervals(spark, data_dir):
@@ -246,8 +255,7 @@ def recency_weighted_std(spark, data_dir):
 
 def clickstream_feature_table(spark, data_dir):
     """The 93-column feature table (plus event_id) over the main log."""
-    raw = clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
-    return features.feature_table(raw, dedupe=True)
+    return features.feature_table(raw_events(spark, data_dir), dedupe=True)
 
 
 # --- reports ----------------------------------------------------------------------
@@ -257,7 +265,7 @@ def session_summary(spark, data_dir):
 
 
 def purchase_history(spark, data_dir):
-    return reports.purchase_history(ordering.order_events(events(spark, data_dir)))
+    return reports.purchase_history(ordering.order_events(raw_events(spark, data_dir), dedupe=True))
 
 
 def user_purchase_profile(spark, data_dir):

@@ -72,9 +72,9 @@ def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None
     )
 
 
-def order_user_sessions(events: DataFrame) -> DataFrame:
+def order_user_sessions(events: DataFrame, dedupe: bool = False) -> DataFrame:
     """The ordering table: event_id, userid, sessionid, session_seq, event_seq, session_start."""
-    return order_events(events).select(
+    return order_events(events, dedupe=dedupe).select(
         "event_id",
         "userid",
         "sessionid",

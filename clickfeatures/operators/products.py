@@ -37,7 +37,7 @@ def _entering_sets(firsts: DataFrame, visits: DataFrame, name: str) -> DataFrame
         visits.select(*SESSION_KEYS, "session_seq")
         .join(new_per_visit, SESSION_KEYS, "left")
         .withColumn("_new", F.coalesce("_new", F.array().cast("array<string>")))
-        .withColumn(name, F.flatten(F.collect_list("_new").over(prior(user_visits()))))
+        .withColumn(name, F.array_sort(F.flatten(F.collect_list("_new").over(prior(user_visits())))))
         .select(*SESSION_KEYS, name)
     )
 
@@ -49,7 +49,11 @@ def first_appearance_marks(ordered: DataFrame, kind: str) -> DataFrame:
 
 
 def entering_sets(marks: DataFrame, visits: DataFrame, name: str) -> DataFrame:
-    """Per visit, the products first seen in the user's earlier visits (column ``name``)."""
+    """Per visit, the products first seen in the user's earlier visits (column ``name``), sorted.
+
+    Sorting once per visit leaves each event's merge with its visit's few
+    new products a nearly sorted array, which sorts in about linear time.
+    """
     return _entering_sets(marks.withColumnRenamed("v", "pid"), visits, name)
 
 

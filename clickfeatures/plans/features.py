@@ -206,10 +206,13 @@ def with_side_values(prep: Prepared, carts: bool = True, purchase: bool = True,
         marks, entering = purchase_tables(prep)
         visits = visits.join(entering, SESSION_KEYS)
         latest["_here_p"] = marks
+    late_joins = []
     if product_sets:
         for kind in ("v", "c"):
             firsts = products.first_appearance_marks(prep.ordered, kind)
-            visits = visits.join(products.entering_sets(firsts, prep.visits, f"_enter_{kind}"), SESSION_KEYS)
+            # The entering sets can be large; they join after the carrying
+            # pass so that they do not ride through its sort.
+            late_joins.append(products.entering_sets(firsts, prep.visits, f"_enter_{kind}"))
             collected[f"_here_{kind}"] = firsts.drop("session_seq")
     if previous_cart:
         visits = visits.join(cart.previous_visit_cart(prep.ordered, prep.visits), SESSION_KEYS)
@@ -218,6 +221,8 @@ def with_side_values(prep: Prepared, carts: bool = True, purchase: bool = True,
     df = history.with_visit_history(prep.ordered, visits)
     if latest or collected:
         df = carry_marks(df, latest, collected, prep.partitions)
+    for side in late_joins:
+        df = df.join(side, SESSION_KEYS)
     return df
 
 
