@@ -101,11 +101,21 @@ def visit_history(facts: DataFrame) -> DataFrame:
     )
 
 
+def join_to_events(events: DataFrame, per_visit: DataFrame) -> DataFrame:
+    """Join a visit-grain table onto events partitioned by visit.
+
+    The visit table is the hash-join build side: it is shuffled to the
+    events' partitioning and hashed per partition, while the events stay
+    where they are, unsorted and never broadcast.
+    """
+    return events.join(per_visit.hint("shuffle_hash"), SESSION_KEYS)
+
+
 def with_visit_history(ordered: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Join visit history columns onto the ordered events (on their partitioning key)."""
     history = visit_history(visit_facts(ordered)) if history is None else history
     keep = [c for c in history.columns if c not in ordered.columns or c in SESSION_KEYS]
-    return ordered.join(history.select(*keep), SESSION_KEYS)
+    return join_to_events(ordered, history.select(*keep))
 
 
 def prev_session_summary_columns() -> list[Column]:

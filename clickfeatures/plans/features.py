@@ -222,7 +222,7 @@ def with_side_values(prep: Prepared, carts: bool = True, purchase: bool = True,
     if latest or collected:
         df = carry_marks(df, latest, collected, prep.partitions)
     for side in late_joins:
-        df = df.join(side, SESSION_KEYS)
+        df = history.join_to_events(df, side)
     return df
 
 
