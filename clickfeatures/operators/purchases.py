@@ -5,7 +5,7 @@ order. Statistics "so far" are running windows over a user's purchases,
 which is a small table next to the events. Each event then takes the
 statistics of its latest purchase so far: those of earlier visits arrive
 through the visit table, those of its own visit are carried forward inside
-the visit (``attach.carry_forward``), so the event table is never
+the visit (``attach.carry_marks``), so the event table is never
 re-partitioned by user.
 """
 

@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickfeatures import jobs
-from clickfeatures.plans import features, models
+from clickfeatures.plans import models
 from clickfeatures.sources import clickstream, files
 from clickfeatures.streaming import live
 
