@@ -38,6 +38,9 @@ def priced_cart_entries(ordered: DataFrame, within_visit: bool = False) -> DataF
         F.col("product_id")[0].alias("pid"),
         F.struct(price().alias("p"), old_price().alias("o")).alias("_seen"),
     ).filter(F.col("pid").isNotNull())
+    # Only views of a (user[, visit], product) that some cart holds can price an entry.
+    carted = entries.select(*scope, "pid").distinct()
+    views = views.join(carted, [*scope, "pid"], "left_semi")
     stream = views.withColumn("_idx", F.lit(None).cast("int")).unionByName(
         entries.withColumn("_seen", F.lit(None).cast(views.schema["_seen"].dataType))
     )

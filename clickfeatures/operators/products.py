@@ -1,6 +1,6 @@
 """Distinct products viewed, and carted, so far in a user's whole history.
 
-Only each product's first appearance per user is kept (a window keyed by
+Only each product's first appearance per user is kept (an aggregate keyed by
 user and product, so a heavy user spreads over its products). A visit's new
 products are collected per visit; the set entering a visit is the union of
 earlier visits' new products (session grain), and inside the visit the new
@@ -10,7 +10,7 @@ event: first appearances are distinct by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import is_cart, is_view
@@ -19,16 +19,22 @@ from clickfeatures.operators.windows import SESSION_KEYS, prior, user_visits
 
 
 def _first_appearances(ordered: DataFrame, cond, kind: str) -> DataFrame:
+    """Each (user, product)'s first appearance in history order.
+
+    A min-by aggregate keyed by (user, product): partial aggregation keeps
+    only one row per key and map task, so a product viewed millions of
+    times by one crawler never lands in one task.
+    """
     entries = ordered.filter(cond & F.col("product_id").isNotNull()).select(
-        *SESSION_KEYS, "session_seq", "pos", "event_seq", F.explode("product_id").alias("pid")
+        "userid", "sessionid", "session_seq", "pos", "event_seq", F.explode("product_id").alias("pid")
     ).filter(F.col("pid").isNotNull())
-    first = Window.partitionBy("userid", "pid").orderBy("event_seq")
-    return (
-        entries.withColumn("_n", F.row_number().over(first))
-        .filter(F.col("_n") == 1)
-        .drop("_n")
-        .withColumn("kind", F.lit(kind))
+    first = entries.groupBy("userid", "pid").agg(
+        F.min_by(F.struct("sessionid", "session_seq", "pos", "event_seq"), F.col("event_seq")).alias("_f")
     )
+    return first.select(
+        "userid", F.col("_f.sessionid").alias("sessionid"), F.col("_f.session_seq").alias("session_seq"),
+        F.col("_f.pos").alias("pos"), F.col("_f.event_seq").alias("event_seq"), "pid",
+    ).withColumn("kind", F.lit(kind))
 
 
 def _entering_sets(firsts: DataFrame, visits: DataFrame, name: str) -> DataFrame:
