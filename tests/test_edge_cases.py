@@ -1,4 +1,7 @@
-"""Parsing, the purchase-gap math cases and edge semantics on small built inputs."""
+"""Parsing, the purchase-gap math cases and edge semantics on small built inputs.
+
+All users, visits, products and times below are made up for the tests.
+"""
 
 from __future__ import annotations
 
