@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, cart_items, is_cart, is_view, old_price, price
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
-from clickfeatures.operators.windows import SESSION_KEYS, user_visits
+from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.windows import SESSION_KEYS
 
 CART_PRICE_COLUMNS = ["max_price_cart_item", "min_price_cart_item", "avg_discount", "discount_avg"]
 
@@ -111,15 +112,14 @@ def previous_visit_cart(ordered: DataFrame, visits: DataFrame) -> DataFrame:
         F.max_by(F.struct(*CART_PRICE_COLUMNS), F.col("pos")).alias("_c")
     ).select(*SESSION_KEYS, *[F.col(f"_c.{c}").alias(c) for c in CART_PRICE_COLUMNS])
     closing = (
-        visits.select(*SESSION_KEYS, "session_seq")
+        visits.select(*SESSION_KEYS, "session_seq", chunk_of(F.col("start_t")).alias("_chunk"))
         .join(closing_state, SESSION_KEYS, "left")
         .join(closing_prices, SESSION_KEYS, "left")
     )
-    h = user_visits()
     src = ["num_cart_item", "current_price_cart_item", "avg_price_cart_item"] + CART_PRICE_COLUMNS
-    out = closing
+    out = scan_visits(closing, order=["_chunk", "session_seq"], lags=src)
     for c in src:
-        out = out.withColumn(f"last_{c}", F.coalesce(F.lag(c).over(h), F.lit(0)))
+        out = out.withColumn(f"last_{c}", F.coalesce(F.col(f"lag_{c}"), F.lit(0)))
     out = out.withColumn("last_num_cart_item", F.col("last_num_cart_item").cast("long"))
     for c in PREV_CART_COLUMNS[1:]:
         out = out.withColumn(c, F.col(c).cast("double"))

@@ -11,7 +11,7 @@ plus a running value inside the current visit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import (
@@ -27,15 +27,9 @@ from clickfeatures.functions.columns import (
     utc_weekday,
     view_discount,
 )
+from clickfeatures.operators.scan import chunk_of, scan_visits
 from clickfeatures.operators.session import prior_in_visit, with_amount_change
-from clickfeatures.operators.windows import (
-    SESSION_KEYS,
-    prior,
-    running,
-    user_visits,
-    user_visits_reversed,
-    visit,
-)
+from clickfeatures.operators.windows import SESSION_KEYS, running, visit
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.schema import COUNTED_PAGE_TYPES
 
@@ -76,28 +70,36 @@ def visit_facts(ordered: DataFrame) -> DataFrame:
     return ev.groupBy(*SESSION_KEYS).agg(*aggs)
 
 
+_PREVIOUS = ["first_code", "last_code", "pages", "start_t", "end_t", "views", "view_max", "view_min",
+             "view_avg", "view_sum", "last_view_discount"] + [f"n_{n}" for n in COUNTED_PAGE_TYPES]
+
+
 def visit_history(facts: DataFrame) -> DataFrame:
-    """Visit facts plus windows over each user's visits (session grain)."""
-    h = user_visits()
-    earlier = prior(h)
-    later = prior(user_visits_reversed())
-    out = facts
-    for c in ["first_code", "last_code", "pages", "start_t", "end_t", "views", "view_max",
-              "view_min", "view_avg", "view_sum", "last_view_discount"] + [f"n_{n}" for n in COUNTED_PAGE_TYPES]:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(h))
-    return (
-        out.withColumn("views_before", F.coalesce(F.sum("views").over(earlier), F.lit(0)))
-        .withColumn("purchases_before", F.coalesce(F.sum("purchases").over(earlier), F.lit(0)))
-        .withColumn("cart_adds_before", F.coalesce(F.sum("cart_adds").over(earlier), F.lit(0)))
-        .withColumn("mean_pages_before", F.avg("pages").over(earlier))
-        .withColumn("mean_purchases_before", F.avg("purchases").over(earlier))
-        .withColumn("last_buy_t_before", F.last("last_buy_t", ignorenulls=True).over(earlier))
-        .withColumn(
-            "last_buy_session_before",
-            F.last(F.when(F.col("purchases") > 0, F.col("session_seq")), ignorenulls=True).over(earlier),
-        )
-        .withColumn("last_buy_event_seq_before", F.last("last_buy_event_seq", ignorenulls=True).over(earlier))
-        .withColumn("next_buy_t", F.last("first_buy_t", ignorenulls=True).over(later))
+    """Visit facts plus scans over each user's visits (session grain, split into day chunks)."""
+    visits = facts.withColumn("_chunk", chunk_of(F.col("start_t"))).withColumn(
+        "buy_session", F.when(F.col("purchases") > 0, F.col("session_seq"))
+    )
+    scanned = scan_visits(
+        visits,
+        order=["_chunk", "session_seq"],
+        lags=_PREVIOUS,
+        prior_sums=["views", "purchases", "cart_adds", "pages"],
+        prior_last=["last_buy_t", "buy_session", "last_buy_event_seq"],
+        later_first=["first_buy_t"],
+    )
+    earlier_visits = F.col("session_seq") - 1
+    return scanned.select(
+        *facts.columns,
+        *[F.col(f"lag_{c}").alias(f"prev_{c}") for c in _PREVIOUS],
+        F.col("before_views").alias("views_before"),
+        F.col("before_purchases").alias("purchases_before"),
+        F.col("before_cart_adds").alias("cart_adds_before"),
+        F.when(earlier_visits > 0, F.col("before_pages") / earlier_visits).alias("mean_pages_before"),
+        F.when(earlier_visits > 0, F.col("before_purchases") / earlier_visits).alias("mean_purchases_before"),
+        F.col("last_last_buy_t").alias("last_buy_t_before"),
+        F.col("last_buy_session").alias("last_buy_session_before"),
+        F.col("last_last_buy_event_seq").alias("last_buy_event_seq_before"),
+        F.col("next_first_buy_t").alias("next_buy_t"),
     )
 
 
@@ -223,52 +225,86 @@ def trailing_purchases(ordered: DataFrame, history: DataFrame, days=(7, 30)) ->
     Exact without pairing visits with purchases. For a visit s starting at S:
 
     * purchases timed in (S - N days, S) all belong to earlier visits, since
-      later visits start at or after S; they are a bounded time-range sum
-      over the user's merged stream of visit starts and purchases;
+      later visits start at or after S. Their count is C(< S) - C(<= S - N),
+      with C a running count of the user's purchases by time, read at query
+      points placed in one time-ordered stream with the purchases;
     * purchases of earlier visits timed at or after S (overlapping visits)
       count for every horizon. A purchase of visit q at time t counts for
-      the visits q+1 .. r, r being the number of visits started by t, which
-      is a range update applied as a difference array over visit numbers.
+      the visits q+1 .. r, r being the number of visits started by t (read
+      from the same stream), applied as a difference array over visit numbers.
+
+    All running counts are chunked scans (``scan.scan_visits``), so no task
+    holds a whole heavy user.
     """
-    buys = ordered.filter(is_purchase()).select(
-        "userid", F.col("t").alias("time"), F.col("session_seq").alias("q"), amount().alias("amt")
-    )
+    day = F.lit(MICROS_PER_DAY)
+    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("long")
     starts = history.select(*SESSION_KEYS, "session_seq", F.col("start_t").alias("time"))
-    stream = starts.withColumn("is_buy", F.lit(0)).withColumn("amt", F.lit(0.0)).unionByName(
-        buys.withColumn("is_buy", F.lit(1)), allowMissingColumns=True
+
+    def items(df, kind, h, is_buy, amt, is_start, q, time=F.col("time"), keys=True):
+        return df.select(
+            "userid",
+            (F.col("sessionid") if keys else none_s).alias("sessionid"),
+            time.alias("time"),
+            F.lit(kind).alias("kind"),
+            F.lit(h).alias("h"),
+            is_buy.cast("long").alias("is_buy"),
+            amt.cast("double").alias("amt"),
+            F.lit(is_start).cast("long").alias("is_start"),
+            q.cast("long").alias("q"),
+        )
+
+    buys = ordered.filter(is_purchase()).select("userid", "t", "session_seq", amount().alias("a"))
+    parts = [
+        items(starts, 0, 0, F.lit(0), F.lit(0.0), 1, none_l),
+        items(buys, 1, 0, F.lit(1), F.col("a"), 0, F.col("session_seq"), time=F.col("t"), keys=False),
+    ] + [
+        items(starts, 2, d, F.lit(0), F.lit(0.0), 0, none_l, time=F.col("time") - F.lit(d) * day) for d in days
+    ]
+    stream = parts[0]
+    for part in parts[1:]:
+        stream = stream.unionByName(part)
+    # At equal times: visit starts, then purchases, then horizon points.
+    scanned = scan_visits(
+        stream.withColumn("_chunk", chunk_of(F.col("time"))),
+        order=["_chunk", "time", "kind"],
+        prior_sums=["is_buy", "amt", "is_start"],
     )
-    by_time = Window.partitionBy("userid").orderBy("time")
+    at_start = scanned.filter(F.col("kind") == 0).select(
+        *SESSION_KEYS, F.col("before_is_buy").alias("_c"), F.col("before_amt").alias("_m")
+    )
+    per_visit = history.select(*SESSION_KEYS, "session_seq", "start_t").join(at_start, SESSION_KEYS)
     for d in days:
-        frame = by_time.rangeBetween(-(d * MICROS_PER_DAY - 1), -1)
-        stream = stream.withColumn(f"_n{d}", F.sum("is_buy").over(frame)).withColumn(
-            f"_m{d}", F.sum("amt").over(frame)
+        at_horizon = scanned.filter((F.col("kind") == 2) & (F.col("h") == d)).select(
+            *SESSION_KEYS, F.col("before_is_buy").alias(f"_c{d}"), F.col("before_amt").alias(f"_m{d}")
         )
-    stream = stream.withColumn(
-        "_started", F.sum(1 - F.col("is_buy")).over(by_time.rangeBetween(Window.unboundedPreceding, 0))
-    )
-    in_window = stream.filter(F.col("is_buy") == 0)
-    spill = stream.filter((F.col("is_buy") == 1) & (F.col("_started") > F.col("q")))
+        per_visit = per_visit.join(at_horizon, SESSION_KEYS)
+    spill = scanned.filter((F.col("kind") == 1) & (F.col("before_is_start") > F.col("q")))
     deltas = (
-        spill.select("userid", (F.col("q") + 1).alias("at"), F.lit(1).alias("dc"), F.col("amt").alias("dm"))
+        spill.select("userid", (F.col("q") + 1).alias("session_seq"), F.lit(1).alias("dc"),
+                     F.col("amt").alias("dm"))
         .unionByName(
-            spill.select("userid", (F.col("_started") + 1).alias("at"), F.lit(-1).alias("dc"),
+            spill.select("userid", (F.col("before_is_start") + 1).alias("session_seq"), F.lit(-1).alias("dc"),
                          (-F.col("amt")).alias("dm"))
         )
-        .groupBy("userid", "at")
+        .groupBy("userid", "session_seq")
         .agg(F.sum("dc").alias("dc"), F.sum("dm").alias("dm"))
     )
-    per_visit = in_window.join(
-        deltas, (in_window.userid == deltas.userid) & (in_window.session_seq == deltas.at), "left"
-    ).select(in_window["*"], F.coalesce("dc", F.lit(0)).alias("dc"), F.coalesce("dm", F.lit(0.0)).alias("dm"))
-    h = running(user_visits())
-    per_visit = per_visit.withColumn("_bc", F.sum("dc").over(h)).withColumn("_bm", F.sum("dm").over(h))
+    per_visit = (
+        per_visit.join(deltas, ["userid", "session_seq"], "left")
+        .withColumn("dc", F.coalesce("dc", F.lit(0)).cast("long"))
+        .withColumn("dm", F.coalesce("dm", F.lit(0.0)))
+        .withColumn("_chunk", chunk_of(F.col("start_t")))
+    )
+    overlap = scan_visits(per_visit, order=["_chunk", "session_seq"], prior_sums=["dc", "dm"])
     cols = []
     for d in days:
         cols += [
-            (F.coalesce(F.col(f"_n{d}"), F.lit(0)) + F.col("_bc")).cast("long").alias(f"purchases_in_last_{d}_days"),
-            (F.coalesce(F.col(f"_m{d}"), F.lit(0.0)) + F.col("_bm")).cast("double").alias(f"money_spent_in_last_{d}_days"),
+            (F.col("_c") - F.col(f"_c{d}") + F.col("before_dc") + F.col("dc"))
+            .cast("long").alias(f"purchases_in_last_{d}_days"),
+            (F.col("_m") - F.col(f"_m{d}") + F.col("before_dm") + F.col("dm"))
+            .cast("double").alias(f"money_spent_in_last_{d}_days"),
         ]
-    return per_visit.select(*SESSION_KEYS, *cols)
+    return overlap.select(*SESSION_KEYS, *cols)
 
 
 TRAILING_COLUMNS = [

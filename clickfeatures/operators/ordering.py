@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfeatures.operators.windows import SESSION_KEYS, prior, user_visits
+from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.windows import SESSION_KEYS
 from clickfeatures.sources.clickstream import EVENTS_SQL
 
 
@@ -30,14 +31,24 @@ def sessionize(events: DataFrame) -> DataFrame:
 
 
 def visit_order(sessionized: DataFrame) -> DataFrame:
-    """One row per visit: start, page count, ``session_seq`` and pages of earlier visits."""
-    visits = sessionized.groupBy(*SESSION_KEYS).agg(
-        F.min("t").alias("start_t"), F.count(F.lit(1)).alias("pages")
+    """One row per visit: start, page count, ``session_seq`` and pages of earlier visits.
+
+    Numbering is a scan over each user's visits split into day chunks
+    (``scan.scan_visits``), so a heavy user is numbered by many tasks.
+    """
+    visits = (
+        sessionized.groupBy(*SESSION_KEYS)
+        .agg(F.min("t").alias("start_t"), F.count(F.lit(1)).alias("pages"))
+        .withColumn("_chunk", chunk_of(F.col("start_t")))
+        .withColumn("_one", F.lit(1).cast("long"))
     )
-    by_start = Window.partitionBy("userid").orderBy("start_t", "sessionid")
-    visits = visits.withColumn("session_seq", F.row_number().over(by_start).cast("long"))
-    return visits.withColumn(
-        "pages_before", F.coalesce(F.sum("pages").over(prior(user_visits())), F.lit(0)).cast("long")
+    scanned = scan_visits(visits, order=["_chunk", "start_t", "sessionid"], prior_sums=["_one", "pages"])
+    return scanned.select(
+        *SESSION_KEYS,
+        "start_t",
+        "pages",
+        (F.col("before__one") + 1).cast("long").alias("session_seq"),
+        F.col("before_pages").cast("long").alias("pages_before"),
     )
 
 

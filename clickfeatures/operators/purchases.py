@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
 from clickfeatures.functions.stats import sorted_median, weighted_mean, weighted_std
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
-from clickfeatures.operators.windows import SESSION_KEYS, prior, running, user_visits
+from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.windows import SESSION_KEYS, running
 
 STAT_COLUMNS = [
     "mean_time_between_purchases",
@@ -119,11 +120,11 @@ def entering_stats(stats: DataFrame, visits: DataFrame) -> DataFrame:
     closing = stats.groupBy(*SESSION_KEYS).agg(
         F.max_by(F.struct(*STAT_COLUMNS, "t"), F.col("pos")).alias("_closing")
     )
-    return (
-        visits.select(*SESSION_KEYS, "session_seq")
-        .join(closing, SESSION_KEYS, "left")
-        .withColumn("_enter_p", F.last("_closing", ignorenulls=True).over(prior(user_visits())))
-        .select(*SESSION_KEYS, "_enter_p")
+    per_visit = visits.select(*SESSION_KEYS, "session_seq", chunk_of(F.col("start_t")).alias("_chunk")).join(
+        closing, SESSION_KEYS, "left"
+    )
+    return scan_visits(per_visit, order=["_chunk", "session_seq"], prior_last=["_closing"]).select(
+        *SESSION_KEYS, F.col("last__closing").alias("_enter_p")
     )
 
 

@@ -180,6 +180,10 @@ def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
     if materialize:
         ordered = checkpoint_keeping_partitioning(ordered)
     visits = history.visit_history(history.visit_facts(ordered))
+    if materialize:
+        # Every family reads the visit history; writing it once keeps their
+        # plans small (its chunked scans join their own inputs).
+        visits = visits.checkpoint(eager=True)
     return Prepared(history.with_visit_history(ordered, visits), visits, ordered, partitions)
 
 
