@@ -60,6 +60,7 @@ def visit_facts(ordered: DataFrame) -> DataFrame:
         F.max_by(view_discount(), view_pos).alias("last_view_discount"),
         _count_if(is_cart()).alias("cart_events"),
         _count_if(is_cart() & (F.col("_d") > 0)).alias("cart_adds"),
+        _count_if(is_cart() & (F.col("_dw") > 0)).alias("cart_adds_wrap"),
         _count_if(is_purchase()).alias("purchases"),
         F.coalesce(F.sum(F.when(is_purchase(), amount())), F.lit(0.0)).alias("revenue"),
         F.min_by(F.col("t"), buy_pos).alias("first_buy_t"),
@@ -83,7 +84,7 @@ def visit_history(facts: DataFrame) -> DataFrame:
         visits,
         order=["_chunk", "session_seq"],
         lags=_PREVIOUS,
-        prior_sums=["views", "purchases", "cart_adds", "pages"],
+        prior_sums=["views", "purchases", "cart_adds", "cart_adds_wrap", "pages"],
         prior_last=["last_buy_t", "buy_session", "last_buy_event_seq"],
         later_first=["first_buy_t"],
     )
@@ -94,6 +95,7 @@ def visit_history(facts: DataFrame) -> DataFrame:
         F.col("before_views").alias("views_before"),
         F.col("before_purchases").alias("purchases_before"),
         F.col("before_cart_adds").alias("cart_adds_before"),
+        F.col("before_cart_adds_wrap").alias("cart_adds_wrap_before"),
         F.when(earlier_visits > 0, F.col("before_pages") / earlier_visits).alias("mean_pages_before"),
         F.when(earlier_visits > 0, F.col("before_purchases") / earlier_visits).alias("mean_purchases_before"),
         F.col("last_last_buy_t").alias("last_buy_t_before"),
@@ -192,12 +194,17 @@ def activity_since_purchase_columns() -> list[Column]:
     ]
 
 
-def conversion_rates_columns() -> list[Column]:
-    """Lifetime purchases and cart additions per product view; -1 with no views yet (needs ``_d``)."""
+def conversion_rates_columns(cart_add_wraparound: bool = False) -> list[Column]:
+    """Lifetime purchases and cart additions per product view; -1 with no views yet (needs ``_d``).
+
+    With ``cart_add_wraparound`` a visit opening on a cart page is compared
+    with the visit's last event, as the source job did.
+    """
     w = running(visit())
+    d, before = ("_dw", "cart_adds_wrap_before") if cart_add_wraparound else ("_d", "cart_adds_before")
     views = F.col("views_before") + _count_if(is_view()).over(w)
     buys = F.col("purchases_before") + _count_if(is_purchase()).over(w)
-    adds = F.col("cart_adds_before") + _count_if(is_cart() & (F.col("_d") > 0)).over(w)
+    adds = F.col(before) + _count_if(is_cart() & (F.col(d) > 0)).over(w)
     return [
         F.when(views > 0, buys / views).otherwise(F.lit(-1.0)).alias("buy_to_detail_rate"),
         F.when(views > 0, adds / views).otherwise(F.lit(-1.0)).alias("cartadd_to_detail_rate"),

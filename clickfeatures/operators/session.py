@@ -91,9 +91,15 @@ def search_count_columns() -> list[Column]:
 
 
 def with_amount_change(df: DataFrame) -> DataFrame:
-    """``_d``: amount minus the previous event's amount in the visit (0 before the first)."""
-    return df.withColumn(
-        "_d", amount() - F.coalesce(F.lag(amount()).over(visit()), F.lit(0.0))
+    """``_d``: amount minus the previous event's amount in the visit (0 before the first).
+
+    ``_dw`` is the same except that the visit's first event is compared with
+    the visit's last event (the source job's wrap-around, kept for parity).
+    """
+    last_of_visit = F.max_by(amount(), F.col("pos")).over(whole_visit())
+    previous = F.lag(amount()).over(visit())
+    return df.withColumn("_d", amount() - F.coalesce(previous, F.lit(0.0))).withColumn(
+        "_dw", amount() - F.coalesce(previous, last_of_visit)
     )
 
 

@@ -241,7 +241,7 @@ def finalize(df: DataFrame, computed: list, columns=FEATURE_COLUMNS) -> DataFram
     return df.select(*[by_name.get(name, F.col(name)).cast(kind).alias(name) for name, kind in columns])
 
 
-def all_feature_columns() -> list:
+def all_feature_columns(cart_add_wraparound: bool = False) -> list:
     """Every family's named expressions, over the output of ``with_side_values``."""
     families = [
         session.calendar_columns,
@@ -269,17 +269,23 @@ def all_feature_columns() -> list:
         session.label_session_purchase_columns,
         history.label_purchase_horizons_columns,
     ]
-    return [c for family in families for c in family()]
+    cols = [c for family in families for c in family()]
+    if cart_add_wraparound:
+        rates = {output_name(c): c for c in history.conversion_rates_columns(cart_add_wraparound=True)}
+        cols = [rates.get(output_name(c), c) for c in cols]
+    return cols
 
 
 def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: bool = False,
-                  dedupe: bool = False) -> DataFrame:
+                  dedupe: bool = False, cart_add_wraparound: bool = False) -> DataFrame:
     """One row per event with all feature families and labels.
 
     ``product_sets`` can be turned off for very heavy users, whose sets grow
     with every distinct product; ``previous_cart`` adds the seven closing
     cart values of the previous visit as ``last_*`` columns. ``dedupe``
     accepts events that still hold repeated copies of an event_id.
+    ``cart_add_wraparound`` counts cart additions as the source job did
+    (a visit opening on a cart page is compared with its last event).
     """
     prep = prepare(events, dedupe=dedupe)
     df = with_side_values(prep, product_sets=product_sets, previous_cart=previous_cart)
@@ -288,6 +294,6 @@ def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: b
         columns = [c for c in columns if c[0] not in ("viewed_products", "cart_products")]
     if previous_cart:
         columns += [(c, "long" if c == "last_num_cart_item" else "double") for c in cart.PREV_CART_COLUMNS]
-    computed = [c for c in all_feature_columns()
+    computed = [c for c in all_feature_columns(cart_add_wraparound)
                 if product_sets or output_name(c) not in ("viewed_products", "cart_products")]
     return finalize(df, computed, columns)

@@ -91,3 +91,13 @@ def test_product_sets_are_sorted_compact_json(table):
     assert table[3]["viewed_products"] == '["A","B"]'
     assert table[6]["cart_products"] == '["A","B","C"]'
     assert table[15]["cart_products"] == "[]"
+
+
+def test_cart_add_wraparound_parity(spark):
+    raw = raw_rows(spark, GOLDEN)
+    rows = features.feature_table(clickstream.ingest(raw).events, cart_add_wraparound=True).collect()
+    table = {r["event_id"]: r for r in rows}
+    # Event 13 opens its visit on a cart page and is compared with event 14 (same amount): no addition.
+    assert math.isclose(table[13]["cartadd_to_detail_rate"], 2 / 3, rel_tol=1e-5)
+    assert math.isclose(table[14]["cartadd_to_detail_rate"], 2 / 3, rel_tol=1e-5)
+    assert math.isclose(table[6]["cartadd_to_detail_rate"], 1.0, rel_tol=1e-5)
