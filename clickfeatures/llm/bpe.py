@@ -31,7 +31,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SLICE, REMEMBERED = 1 << 21, 300_000
 
 
-def _byte_of() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """Vocabulary files write printable Latin-1 bytes as themselves, the others as characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -43,7 +43,7 @@ class Vocabulary:
 
     def __init__(self, text: str):
         file = json.loads(text)
-        byte = _byte_of()
+        byte = byte_characters()
         ids = file["model"]["vocab"]
         as_bytes = lambda token: bytes(byte[c] for c in token)
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}

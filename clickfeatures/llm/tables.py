@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from clickfeatures.sources.storage import new_output_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """`df` written once as Parquet below the shared checkpoint folder and read back.
 
     Later steps then start from files that every executor can read, so losing
     an executor never repeats the work behind them.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

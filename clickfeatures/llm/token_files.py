@@ -15,19 +15,18 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickfeatures.llm.blobs import Ranges, new_file, write_file
-from clickfeatures.llm.bpe import REMEMBERED, slices
+from clickfeatures.llm.bpe import byte_characters
 from clickfeatures.llm.tables import id_and_text, stored
 
 #: Coder states of a block, steps between checkpoints, and tokens after which a block ends.
@@ -35,6 +34,8 @@ STATES, CHECKPOINT_STEPS, BLOCK_TOKENS = 1024, 256, 1 << 20
 #: Frequencies add up to 2 ** SCALE. States stay at 2 ** 31 or more and give off 32 bits at a time.
 SCALE, LOWEST = 20, 1 << 31
 END_ID = 1
+#: Encoded words that a worker remembers at most.
+REMEMBERED = 600_000
 
 _HEAD = struct.Struct("<4sIIQI")
 _MAGIC = b"RTK1"
@@ -119,56 +120,41 @@ def unpack(data: bytes, table: Frequencies) -> tuple[list, list[int], np.ndarray
     return ids, lengths, np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
-class Words:
-    """Encodes texts word by word with the tokenizers library and remembers the words.
+class Words(dict):
+    """Encodes texts word by word with the tokenizers library, and remembers each word's ids in packed form.
 
-    For tokenizers that drop white space: no token then spans two words.
+    For tokenizers that drop white space and ignore case: no token then spans
+    two words, and a plain word needs only the library's merging step.
     """
 
     def __init__(self, file: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of distinct words, end to end, and how many each has."""
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
-        new = [word for word in words if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = tuple(found.ids)
-        ids = [self.known[word] for word in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
-
-    def split(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Each word's place in the list of distinct words, that list, and where each text's words end."""
-        lists = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        flat = pc.dictionary_encode(lists.flatten())
-        return flat.indices.to_numpy(), flat.dictionary.to_pylist(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-
-    def counts(self, texts: list[str]) -> np.ndarray:
-        """How often each token id occurs, with an end id for each text."""
-        places, words, _ = self.split(texts)
-        ids, sizes = self.ids(words)
-        times = np.repeat(np.bincount(places, minlength=len(words)), sizes)
-        total = np.bincount(ids, weights=times, minlength=self.size).astype(np.int64)
-        total[END_ID] += len(texts)
-        return total
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' token ids, each text's followed by the end id, and each text's number of ids."""
-        places, words, ends = self.split(texts)
-        ids, sizes = self.ids(words)
-        begins, length = (np.cumsum(sizes) - sizes)[places], sizes[places]
-        total = np.concatenate(([0], np.cumsum(length)))
-        tokens = ids[np.repeat(begins - total[:-1], length) + np.arange(total[-1])]
-        # Empty strings before or between words have no tokens.
-        stops = total[ends[1:]]
-        return np.insert(tokens, stops, END_ID).astype(np.uint32), np.diff(stops, prepend=0) + 1
+        self.merge = self.tokenizer.model.tokenize
+        self.format = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
+        self.end = struct.pack(f"<{self.format}", END_ID)
+        self.as_written = {byte: char for char, byte in byte_characters().items()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text[-1] in ",." and text[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        if text.isalpha() and "Σ" not in text:  # the library lowers this letter alike everywhere
+            letters = normalize("NFC", text).lower().encode().decode("latin-1").translate(self.as_written)
+            ids = [token.id for token in self.merge(letters)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = struct.pack(f"<{len(ids)}{self.format}", *ids)
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The text's token ids and the end id, packed as unsigned 16-bit integers if the vocabulary allows, else 32."""
+        return b"".join((*map(self.__getitem__, text.encode().split()), self.end))
 
 
 @lru_cache(maxsize=1)
@@ -181,21 +167,33 @@ def _table(counts: bytes) -> Frequencies:
     return Frequencies(np.frombuffer(counts, np.int64))
 
 
-def token_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each token id occurs in column `text`, over all rows; the result has the vocabulary's size."""
+def token_table(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """Columns id and tokens: each text's ids as `Words` packs them, stored, so that texts are encoded once."""
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(shared.value)
-        total = np.zeros(words.size, np.int64)
         for batch in batches:
-            for part in slices(batch.column(0).to_pylist()):
-                total += words.counts(part)
+            tokens = pa.array([words.encode(text.as_py()) for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["id", "tokens"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return stored(texts.mapInArrow(encode, f"id {kind}, tokens binary"), "token-ids", "zstd")
+
+
+def token_counts(table: DataFrame, size: int, packed: str) -> np.ndarray:
+    """How often each of `size` token ids occurs in column `tokens`, over all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), packed), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    found = texts.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, np.int64)
+    rows = table.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    found = rows.toPandas()
+    counts = np.zeros(size, np.int64)
     counts[found["token"]] = found["n"]
     return counts
 
@@ -213,25 +211,28 @@ def write_tokens(
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    texts = id_and_text(docs, id_col, text_col)
-    counts = token_counts(texts, tokenizer)
+    size = Tokenizer.from_str(tokenizer).get_vocab_size()
+    packed = "<u4" if size > 1 << 16 else "<u2"
+    table = token_table(id_and_text(docs, id_col, text_col), tokenizer)
+    counts = token_counts(table, size, packed)
     write_file(f"{folder}/counts.json", json.dumps(counts.tolist()).encode())
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((tokenizer, counts.tobytes()))
+    shared = context.broadcast(counts.tobytes())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = _words(shared.value[0]), _table(shared.value[1])
+        frequencies = _table(shared.value)
         part, offset, before = TaskContext.get().partitionId(), 0, 0
         path, file = "", None
-        ids, lengths, held = [], [], []
+        ids, lengths, held, size = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
-            nonlocal offset, before
-            tokens = np.concatenate(held)
-            data = pack(ids, lengths, tokens, table)
+            nonlocal offset, before, size
+            tokens = np.frombuffer(b"".join(held), packed)
+            data = pack(ids, lengths, tokens, frequencies)
             file.write(data)
             row = {"part": part, "file": path, "offset": offset, "length": len(data), "before": before, "n": len(tokens)}
             offset, before = offset + len(data), before + len(tokens)
+            size = 0
             for kept in (ids, lengths, held):
                 kept.clear()
             return pa.RecordBatch.from_pylist([row])
@@ -239,13 +240,12 @@ def write_tokens(
         for batch in batches:
             if batch.num_rows and file is None:
                 path, file = new_file(folder, ".tokens")
-            names = iter(batch.column(0).to_pylist())
-            for some in slices(batch.column(1).to_pylist()):
-                tokens, sizes = words.encode(some)
-                ids += [next(names) for _ in some]
-                lengths += sizes.tolist()
+            for name, tokens in zip(*(column.to_pylist() for column in batch.columns)):
+                ids.append(name)
+                lengths.append(len(tokens) // np.dtype(packed).itemsize)
                 held.append(tokens)
-                if sum(map(len, held)) >= BLOCK_TOKENS:
+                size += lengths[-1]
+                if size >= BLOCK_TOKENS:
                     yield flush()
         if file is not None:
             if ids:
@@ -253,7 +253,7 @@ def write_tokens(
             file.close()
 
     blocks = stored(
-        texts.repartitionByRange("id")
+        table.repartitionByRange("id")
         .sortWithinPartitions("id")
         .mapInArrow(write, "part long, file string, offset long, length long, before long, n long"),
         "token-blocks",
