@@ -28,7 +28,7 @@ from clickfeatures.llm.tables import id_and_text
 #: How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters handled together, and encoded words remembered by a worker at most.
-SLICE, REMEMBERED = 1 << 21, 300_000
+SLICE, REMEMBERED = 1 << 20, 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -56,7 +56,7 @@ class Vocabulary:
             self.parts.setdefault(ids[left + right], (ids[left], ids[right]))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.edges: tuple[dict, dict] = ({}, {})
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         # A token whose own text encodes otherwise never appears; the rest can end a prefix.
         whole: dict[int, bool] = {}
         for token in sorted(ids.values(), key=lambda i: self.made(i)):
@@ -99,9 +99,9 @@ class Vocabulary:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart next to each other."""
-        pair = left, right
+        pair = left << 32 | right
         if pair not in self.apart:
-            if len(self.apart) > 4 * REMEMBERED:
+            if len(self.apart) > 2 * REMEMBERED:
                 self.apart.clear()
             self.apart[pair] = self.meeting(left, right) is None
         return self.apart[pair]
@@ -137,6 +137,11 @@ class Vocabulary:
         self.words.update((word, (i,)) for word, i in self.special.items())
         return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
 
+    def forget(self) -> None:
+        """Drops remembered words, so that an idle worker holds the vocabulary alone."""
+        self.words.clear()
+        self.apart.clear()
+
     def _words(self, text: str) -> list[str]:
         if self.cut is None or not any(word in text for word in self.special):
             return WORDS.findall(text)
@@ -172,15 +177,22 @@ def slices(texts: Iterable[str], size: int = SLICE) -> Iterator[list[str]]:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
     """Token ids of each whole text, as the tokenizers library gives them without adding special tokens.
 
     `vocabulary` is the path of a byte-level BPE file. Returns a row per input
-    row: the id column and token_ids, an empty list for null and empty texts.
+    row: the id column and token_ids, an empty list for null and empty texts;
+    with `decoded` also decoded_text, what the ids stand for, to check them
+    without moving them to another worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
     rows = id_and_text(docs, id_col, text_col)
+    names = ["id", "token_ids"] + ["decoded_text"] * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(shared.value)
@@ -191,11 +203,15 @@ def encode_texts(
                 ends = np.cumsum([0, *map(len, ids)])
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at : at + len(texts)], lists], ["id", "token_ids"])
+                columns = [batch.column(0)[at : at + len(texts)], lists]
+                if decoded:
+                    columns.append(pa.array(map(bpe.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
                 at += len(texts)
+        bpe.forget()
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>"
+    return rows.mapInArrow(run, schema + ", decoded_text string" * decoded).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "token_ids") -> DataFrame:

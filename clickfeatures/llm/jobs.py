@@ -63,8 +63,7 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode_texts(_table(spark, data_dir, "documents"))
-    return bpe.decode_ids(encoded).select(
+    return bpe.encode_texts(_table(spark, data_dir, "documents"), decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

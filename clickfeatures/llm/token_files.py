@@ -35,7 +35,7 @@ STATES, CHECKPOINT_STEPS, BLOCK_TOKENS = 1024, 256, 1 << 20
 SCALE, LOWEST = 20, 1 << 31
 END_ID = 1
 #: Encoded words that a worker remembers at most.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 _HEAD = struct.Struct("<4sIIQI")
 _MAGIC = b"RTK1"
@@ -157,11 +157,6 @@ class Words(dict):
         return b"".join((*map(self.__getitem__, text.encode().split()), self.end))
 
 
-@lru_cache(maxsize=1)
-def _words(file: str) -> Words:
-    return Words(file)
-
-
 @lru_cache(maxsize=1)
 def _table(counts: bytes) -> Frequencies:
     return Frequencies(np.frombuffer(counts, np.int64))
@@ -172,7 +167,7 @@ def token_table(texts: DataFrame, tokenizer: str) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(shared.value)
+        words = Words(shared.value)  # for this task only, so that idle workers hold no words
         for batch in batches:
             tokens = pa.array([words.encode(text.as_py()) for text in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["id", "tokens"])
@@ -216,8 +211,7 @@ def write_tokens(
     table = token_table(id_and_text(docs, id_col, text_col), tokenizer)
     counts = token_counts(table, size, packed)
     write_file(f"{folder}/counts.json", json.dumps(counts.tolist()).encode())
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(counts.tobytes())
+    shared = docs.sparkSession.sparkContext.broadcast(counts.tobytes())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = _table(shared.value)
