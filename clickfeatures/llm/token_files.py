@@ -120,6 +120,15 @@ def unpack(data: bytes, table: Frequencies) -> tuple[list, list[int], np.ndarray
     return ids, lengths, np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(file: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Words(dict):
     """Encodes texts word by word with the tokenizers library, and remembers each word's ids in packed form.
 
@@ -129,10 +138,7 @@ class Words(dict):
 
     def __init__(self, file: str):
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(file)
         self.merge = self.tokenizer.model.tokenize
         self.format = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
         self.end = struct.pack(f"<{self.format}", END_ID)
@@ -171,6 +177,8 @@ def token_table(texts: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             tokens = pa.array([words.encode(text.as_py()) for text in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["id", "tokens"])
+        words.clear()
+        pa.default_memory_pool().release_unused()
 
     kind = texts.schema["id"].dataType.simpleString()
     return stored(texts.mapInArrow(encode, f"id {kind}, tokens binary"), "token-ids", "zstd")
@@ -245,6 +253,7 @@ def write_tokens(
             if ids:
                 yield flush()
             file.close()
+        pa.default_memory_pool().release_unused()
 
     blocks = stored(
         table.repartitionByRange("id")
