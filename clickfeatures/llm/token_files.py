@@ -148,8 +148,9 @@ class Words(dict):
         text = word.decode()
         if text[-1] in ",." and text[:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
-        if text.isalpha() and "Σ" not in text:  # the library lowers this letter alike everywhere
-            letters = normalize("NFC", text).lower().encode().decode("latin-1").translate(self.as_written)
+        lowered = normalize("NFC", text).lower()
+        if text.isalpha() and lowered.isalpha() and "Σ" not in text:  # the library lowers this letter alike everywhere
+            letters = lowered.encode().decode("latin-1").translate(self.as_written)
             ids = [token.id for token in self.merge(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
