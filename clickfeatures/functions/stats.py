@@ -38,11 +38,15 @@ def weighted_std(values: Column) -> Column:
     Centring before squaring keeps equal values at exactly 0 rather than a
     tiny or negative variance.
     """
-    m = weighted_mean(values)
-    sq = F.transform(
-        values,
-        lambda x, i: (i + 1).cast("double") * (i + 1).cast("double") * (x - m) * (x - m),
+    # The one-element array gives the mean a name, so that it is computed once and not for each element.
+    squares = F.flatten(
+        F.transform(
+            F.array(weighted_mean(values)),
+            lambda m: F.transform(
+                values, lambda x, i: (i + 1).cast("double") * (i + 1).cast("double") * (x - m) * (x - m)
+            ),
+        )
     )
-    num = F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v)
+    num = F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v)
     den = F.aggregate(_weights(values), F.lit(0.0), lambda acc, v: acc + v)
     return F.when(den > 0, F.sqrt(num / den)).otherwise(F.lit(0.0))

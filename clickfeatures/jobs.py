@@ -258,6 +258,25 @@ def clickstream_feature_table(spark, data_dir):
     return features.feature_table(raw_events(spark, data_dir), dedupe=True)
 
 
+def feature_table_with_previous_cart(spark, data_dir):
+    """The feature table with the closing cart of the user's previous visit, for models that use abandoned carts."""
+    return features.feature_table(raw_events(spark, data_dir), dedupe=True, previous_cart=True)
+
+
+def feature_table_csv_round_trip(spark, data_dir):
+    """Writes the feature table as one CSV file with a header and returns it as read back."""
+    table, out = clickstream_feature_table(spark, data_dir), new_output_dir(spark, "feature-csv")
+    files_layout.write_feature_csv(table, out, files=1)
+    return files_layout.read_feature_csv(spark, out, table.schema)
+
+
+def feature_table_json_export(spark, data_dir):
+    """Writes the feature table as JSON lines, a time as UTC text, and returns the lines."""
+    out = new_output_dir(spark, "feature-json")
+    files_layout.write_feature_json(clickstream_feature_table(spark, data_dir), out)
+    return spark.read.text(out)
+
+
 # --- reports ----------------------------------------------------------------------
 
 def session_summary(spark, data_dir):
@@ -394,12 +413,18 @@ def late_delivery_merge(spark, data_dir):
 
 # --- models, segments and the backfilled table --------------------------------------
 
+def _model_tables(spark, data_dir):
+    """The feature table, and that of the events the models may learn from."""
+    raw = raw_events(spark, data_dir)
+    return features.feature_table(raw, dedupe=True), features.feature_table(models.before_cutoff(raw), dedupe=True)
+
+
 def purchase_propensity_model(spark, data_dir):
-    return models.purchase_propensity_model(clickstream_feature_table(spark, data_dir))
+    return models.purchase_propensity_model(*_model_tables(spark, data_dir))
 
 
 def session_purchase_model(spark, data_dir):
-    return models.session_purchase_model(clickstream_feature_table(spark, data_dir))
+    return models.session_purchase_model(*_model_tables(spark, data_dir))
 
 
 def user_segments(spark, data_dir):

@@ -97,7 +97,8 @@ def _windows_of(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     watermark = state.getCurrentWatermarkMs() * 1000
     closed = merged[merged["last"] + GAP_MICROS <= watermark] if watermark > 0 else merged.iloc[0:0]
     still_open = merged.drop(closed.index)
-    version += 1
+    # Time keeps versions rising for users who return after their state was removed.
+    version = max(version + 1, state.getCurrentProcessingTimeMs())
     out = []
     if not closed.empty:
         out.append(closed.assign(status="closed"))

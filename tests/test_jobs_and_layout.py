@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickfeatures import jobs
-from clickfeatures.plans import models
+from clickfeatures.plans import features, models
 from clickfeatures.sources import clickstream, files
 from clickfeatures.streaming import live
 
@@ -123,7 +123,8 @@ def test_distinct_products_estimates_within_five_percent(spark, sf001):
 ])
 def test_models_rank_held_out_rows(spark, sf001, name, label, floor):
     table = jobs.clickstream_feature_table(spark, sf001).persist()
-    scores = getattr(models, name)(table)
+    history = features.feature_table(models.before_cutoff(jobs.raw_events(spark, sf001)), dedupe=True)
+    scores = getattr(models, name)(table, history)
     joined = scores.join(table.select("event_id", F.col(label).cast("double").alias("label")), "event_id")
     assert joined.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
