@@ -1,11 +1,10 @@
-"""Statistics over array columns, evaluated by Spark's higher-order functions.
-
-Used for the running purchase statistics, where each purchase row carries the
-list of values seen so far.
-"""
+"""Statistics over array columns, evaluated by Spark's higher-order functions, and
+running ones for a single pass over ordered rows."""
 
 from __future__ import annotations
 
+from heapq import heappush, heappushpop
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +49,43 @@ def weighted_std(values: Column) -> Column:
     num = F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v)
     den = F.aggregate(_weights(values), F.lit(0.0), lambda acc, v: acc + v)
     return F.when(den > 0, F.sqrt(num / den)).otherwise(F.lit(0.0))
+
+
+class RunningMedian:
+    """Exact median of the values so far; each new value costs the logarithm of their number."""
+
+    def __init__(self):
+        self.lower: list[float] = []  # negated, so that the largest comes first
+        self.upper: list[float] = []
+
+    def add(self, value: float | None) -> float | None:
+        """Takes in one value, unless it is null, and returns the median; null before any value."""
+        if value is not None:
+            if len(self.lower) == len(self.upper):
+                heappush(self.lower, -heappushpop(self.upper, value))
+            else:
+                heappush(self.upper, -heappushpop(self.lower, -value))
+        if not self.lower:
+            return None
+        return (-self.lower[0] + (self.upper[0] if len(self.lower) == len(self.upper) else -self.lower[0])) / 2
+
+
+class RunningWeighted:
+    """Mean and population deviation of the values so far, the i-th weighted by i squared; both 0 before any value.
+
+    The mean moves towards each value and squares are taken around it, so
+    equal values have a deviation of exactly 0.
+    """
+
+    def __init__(self):
+        self.n, self.weight, self.mean, self.squares = 0, 0.0, 0.0, 0.0
+
+    def add(self, value: float | None) -> tuple[float, float]:
+        if value is not None:
+            self.n += 1
+            added = float(self.n * self.n)
+            self.weight += added
+            off = value - self.mean
+            self.mean += off * (added / self.weight)
+            self.squares += added * off * (value - self.mean)
+        return self.mean, (self.squares / self.weight) ** 0.5 if self.n else 0.0

@@ -11,11 +11,15 @@ re-partitioned by user.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
-from clickfeatures.functions.stats import sorted_median, weighted_mean, weighted_std
+from clickfeatures.functions.stats import RunningMedian, RunningWeighted
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.scan import chunk_of, scan_visits
 from clickfeatures.operators.windows import SESSION_KEYS, running
@@ -40,6 +44,17 @@ STAT_COLUMNS = [
     "last_num_pageview_bf_buy",
 ]
 
+#: Running medians, each with the purchase column that it is taken of.
+MEDIANS = {
+    "median_time_between_purchases": "gap_seconds",
+    "median_value_purchases": "last_purchase_value",
+    "median_duration_bf_buy": "last_duration_bf_buy",
+    "median_num_sessions_bf_buy": "last_num_sessions_bf_buy",
+    "median_num_pageview_bf_buy": "last_num_pageview_bf_buy",
+}
+#: All columns that the pass over ordered purchases adds.
+IN_PASS = ["mean_time_between_purchases", "std_time_between_purchases", *MEDIANS]
+
 
 def user_purchases() -> Window:
     return Window.partitionBy("userid").orderBy("event_seq")
@@ -65,49 +80,60 @@ def purchases(ordered: DataFrame) -> DataFrame:
     )
 
 
+def _ordered_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds MEDIANS and the weighted gap statistics to purchases that come user by user, in history order."""
+    user, started = None, False
+    for batch in batches:
+        inputs = [batch.column(name).to_pylist() for name in ("userid", "gap_seconds", *MEDIANS.values())]
+        rows = []
+        for name, gap, *values in zip(*inputs):
+            if not started or name != user:
+                user, started = name, True
+                gaps, medians = RunningWeighted(), [RunningMedian() for _ in MEDIANS]
+            rows.append((*gaps.add(gap), *(median.add(value) for median, value in zip(medians, values))))
+        added = [pa.array(column, pa.float64()) for column in zip(*rows)] or [pa.array([], pa.float64())] * len(IN_PASS)
+        yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *IN_PASS])
+
+
 def purchase_stats(p: DataFrame) -> DataFrame:
-    """Running statistics over each user's purchases so far, one row per purchase."""
+    """Running statistics over each user's purchases so far, one row per purchase.
+
+    Maxima and plain means are running windows. Exact medians and the weighted
+    deviation come from one pass over the ordered purchases, which keeps a
+    user's values once, not a list of them per purchase.
+    """
     w = running(user_purchases())
-    gaps = F.collect_list("gap_seconds").over(w)
-    values = F.collect_list("value").over(w)
-    durations = F.collect_list("duration_seconds").over(w)
-    sessions = F.collect_list(F.col("sessions_since").cast("double")).over(w)
-    pages = F.collect_list(F.col("pages_since").cast("double")).over(w)
-    s = (
-        p.withColumn("_gaps", gaps)
-        .withColumn("_values", values)
-        .withColumn("_durations", durations)
-        .withColumn("_sessions", sessions)
-        .withColumn("_pages", pages)
-        .withColumn("_prev_value", F.lag("value").over(user_purchases()))
-        .withColumn("_mean_value", F.avg("value").over(w))
-        .withColumn("_mean_duration", F.avg("duration_seconds").over(w))
-    )
-    # With one purchase the gap list is [0]; from the second on it holds the real gaps.
-    g = F.when(F.size("_gaps") == 0, F.array(F.lit(0.0))).otherwise(F.col("_gaps"))
-    return s.select(
+    s = p.select(
         *SESSION_KEYS,
         "pos",
         "t",
+        "event_seq",
         "purchase_seq",
-        weighted_mean(g).alias("mean_time_between_purchases"),
-        sorted_median(g).alias("median_time_between_purchases"),
-        weighted_std(g).alias("std_time_between_purchases"),
-        F.array_max(g).alias("max_time_between_purchases"),
-        F.col("_mean_value").alias("mean_value_purchases"),
-        sorted_median(F.col("_values")).alias("median_value_purchases"),
-        F.array_max("_values").alias("max_value_purchases"),
+        "gap_seconds",
+        # With one purchase there is no gap yet, which reads as 0.
+        F.coalesce(F.max("gap_seconds").over(w), F.lit(0.0)).alias("max_time_between_purchases"),
+        F.avg("value").over(w).alias("mean_value_purchases"),
+        F.max("value").over(w).alias("max_value_purchases"),
         F.col("value").alias("last_purchase_value"),
-        F.coalesce(F.col("_prev_value"), F.lit(-1.0)).alias("last2_purchase_value"),
-        F.col("_mean_duration").alias("mean_duration_bf_buy"),
-        sorted_median(F.col("_durations")).alias("median_duration_bf_buy"),
-        F.array_max("_durations").alias("mex_duration_bf_buy"),
+        F.coalesce(F.lag("value").over(user_purchases()), F.lit(-1.0)).alias("last2_purchase_value"),
+        F.avg("duration_seconds").over(w).alias("mean_duration_bf_buy"),
+        F.max("duration_seconds").over(w).alias("mex_duration_bf_buy"),
         F.col("duration_seconds").alias("last_duration_bf_buy"),
-        sorted_median(F.col("_sessions")).alias("median_num_sessions_bf_buy"),
-        sorted_median(F.col("_pages")).alias("median_num_pageview_bf_buy"),
         F.col("sessions_since").alias("last_num_sessions_bf_buy"),
         F.col("pages_since").alias("last_num_pageview_bf_buy"),
     )
+    schema = StructType([*s.schema.fields, *(StructField(name, DoubleType()) for name in IN_PASS)])
+    passed = s.repartition("userid").sortWithinPartitions("userid", "event_seq").mapInArrow(_ordered_pass, schema)
+    return passed.select(
+        *SESSION_KEYS,
+        "pos",
+        "t",
+        "purchase_seq",
+        *[
+            F.coalesce(c, F.lit(0.0)).alias(c) if c == "median_time_between_purchases" else F.col(c)
+            for c in STAT_COLUMNS
+        ],
+    )
 
 
 def purchase_marks(stats: DataFrame) -> DataFrame:
