@@ -1,8 +1,9 @@
 """Entry points: one function per job, taking a Spark session and the folder
 holding the log's Parquet tables (``pageviews``, ``pageviews_late``,
-``legacy_export``). Each returns a lazy DataFrame; jobs that must write
-(ingest, compaction, merges, streams) write under the session's checkpoint
-folder (``spark.checkpoint.dir``), in a new sub-folder per run.
+``legacy_export``) and returns a DataFrame. Jobs on single events or visits and
+the reports are lazy. Jobs that store tables (ingest, compaction, merges,
+streams, features of a user's history) do so while the DataFrame is built,
+under the session's checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -48,6 +49,13 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.ingest(read_pageviews(spark, data_dir), dedup=False).events
 
 
+def _visit_features(spark, data_dir, columns):
+    """Event-keyed output of feature families that look at the event's own visit only (lazy)."""
+    ordered = ordering.visit_events(raw_events(spark, data_dir), dedupe=True)
+    df = session.with_new_url_flag(session.with_amount_change(ordered))
+    return df.select("event_id", *columns)
+
+
 def _event_features(spark, data_dir, columns, **sides):
     """Event-keyed output of some feature families over the main log."""
     prep = features.prepare(raw_events(spark, data_dir), dedupe=True)
@@ -108,35 +116,35 @@ def encode_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_sequence(spark, data_dir):
-    return _event_features(spark, data_dir, session.page_sequence_columns())
+    return _visit_features(spark, data_dir, session.page_sequence_columns())
 
 
 def session_timing(spark, data_dir):
-    return _event_features(spark, data_dir, session.session_timing_columns())
+    return _visit_features(spark, data_dir, session.session_timing_columns())
 
 
 def time_since_cart_page(spark, data_dir):
-    return _event_features(spark, data_dir, session.time_since_cart_page_columns())
+    return _visit_features(spark, data_dir, session.time_since_cart_page_columns())
 
 
 def page_type_counts(spark, data_dir):
-    return _event_features(spark, data_dir, session.page_type_counts_columns())
+    return _visit_features(spark, data_dir, session.page_type_counts_columns())
 
 
 def search_count(spark, data_dir):
-    return _event_features(spark, data_dir, session.search_count_columns())
+    return _visit_features(spark, data_dir, session.search_count_columns())
 
 
 def cart_change_counts(spark, data_dir):
-    return _event_features(spark, data_dir, session.cart_change_counts_columns())
+    return _visit_features(spark, data_dir, session.cart_change_counts_columns())
 
 
 def unique_pages(spark, data_dir):
-    return _event_features(spark, data_dir, session.unique_pages_columns())
+    return _visit_features(spark, data_dir, session.unique_pages_columns())
 
 
 def viewed_price_stats(spark, data_dir):
-    return _event_features(spark, data_dir, session.viewed_price_stats_columns())
+    return _visit_features(spark, data_dir, session.viewed_price_stats_columns())
 
 
 def viewed_discount_rate(spark, data_dir):
@@ -144,11 +152,11 @@ def viewed_discount_rate(spark, data_dir):
 
 
 def cart_state(spark, data_dir):
-    return _event_features(spark, data_dir, session.cart_state_columns())
+    return _visit_features(spark, data_dir, session.cart_state_columns())
 
 
 def label_session_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, session.label_session_purchase_columns())
+    return _visit_features(spark, data_dir, session.label_session_purchase_columns())
 
 
 # --- history features --------------------------------------------------------

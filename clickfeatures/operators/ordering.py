@@ -64,6 +64,18 @@ def partition_by_visit(events: DataFrame, partitions: int | None = None) -> Data
     return events.repartition(partitions, *SESSION_KEYS)
 
 
+def visit_events(events: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Events with t, pos and start_t: all that features of a single visit need.
+
+    One shuffle by visit and no history of the user, so a query reads and
+    moves only the columns that it uses.
+    """
+    events = events.repartition(*SESSION_KEYS)
+    if dedupe:
+        events = events.dropDuplicates([*SESSION_KEYS, "event_id"])
+    return sessionize(events).withColumn("start_t", F.min("t").over(Window.partitionBy(*SESSION_KEYS)))
+
+
 def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None = None) -> DataFrame:
     """Events with t, pos, session_seq, start_t and event_seq.
 

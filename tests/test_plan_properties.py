@@ -48,3 +48,12 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     finally:
         spark.conf.set(key, old)
     assert sorted(a, key=lambda r: r.event_id) == sorted(b, key=lambda r: r.event_id)
+
+
+def test_a_single_visit_feature_reads_its_columns_and_shuffles_once(spark, sf0001):
+    plan = _formatted_plan(jobs.page_sequence(spark, sf0001))
+    final = plan.split("== Initial Plan ==")[0]
+    read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan).group(1)))
+    assert read == {"date", "page_type", "userid", "sessionid", "event_id"}
+    assert "ExistingRDD" not in plan
+    assert len(re.findall(r"^\(\d+\) Exchange$", final, flags=re.M)) == 1
