@@ -33,6 +33,8 @@ from clickfeatures.llm.tables import id_and_text, stored
 STATES, CHECKPOINT_STEPS, BLOCK_TOKENS = 1024, 256, 1 << 20
 #: Frequencies add up to 2 ** SCALE. States stay at 2 ** 31 or more and give off 32 bits at a time.
 SCALE, LOWEST = 20, 1 << 31
+#: Blocks that a task reads, where there are more than the cores can share.
+BLOCKS_A_TASK = 64
 END_ID = 1
 #: Encoded words that a worker remembers at most.
 REMEMBERED = 250_000
@@ -283,16 +285,20 @@ def read_tokens(blocks: DataFrame, counts: np.ndarray, id_type: str = "bigint")
             for file, offset, length, start in zip(*(column.to_pylist() for column in batch.columns)):
                 ids, sizes, tokens = unpack(ranges.read(file, offset, length), table)
                 ends = np.cumsum([0, *sizes])
-                data = memoryview(tokens.astype("<u4").tobytes())
+                # One array over all tokens: slices given to pyarrow one by one would stay in memory.
+                places = [None, pa.py_buffer((4 * ends).astype("<i4")), pa.py_buffer(tokens.astype("<u4"))]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([None if i is None else str(i) for i in ids], pa.string()),
                         pa.array(start + ends[:-1]),
-                        pa.array([data[4 * i : 4 * j] for i, j in zip(ends, ends[1:])], pa.binary()),
+                        pa.Array.from_buffers(pa.binary(), len(ids), places),
                     ],
                     ["id", "start", "tokens"],
                 )
 
-    spread = blocks.repartition("file", "offset")
+    # The rows are tiny but stand for much work: a stated number of tasks keeps Spark from merging them into one.
+    n_blocks, cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(n_blocks, max(2 * cores, n_blocks // BLOCKS_A_TASK)))
+    spread = blocks.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     rows = spread.mapInArrow(read, "id string, start long, tokens binary")
     return rows.withColumn("id", F.col("id").cast(id_type))
