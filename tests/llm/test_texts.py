@@ -45,6 +45,15 @@ def test_token_files_round_trip_in_order(spark, tmp_path):
         start += len(expected)
 
 
+def test_token_files_of_empty_tables_and_null_ids(spark, tmp_path):
+    kept = {}
+    for name, rows in (("none", []), ("odd", [(3, None), (2, "Hello world"), (2, "Hello world"), (None, "")])):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        read = token_files.read_tokens(*token_files.write_tokens(docs, f"{tmp_path}/{name}"))
+        kept[name] = [(r.id, r.start, len(r.tokens) // 4) for r in read.orderBy("start").collect()]
+    assert kept == {"none": [], "odd": [(None, 0, 1), (2, 1, 3), (2, 4, 3), (3, 7, 1)]}
+
+
 def test_token_stretches_decode_alone_and_show_damage():
     tokens = np.random.default_rng(2).geometric(0.01, 700_000).astype("<u2")
     table = token_files.Frequencies(np.bincount(tokens))
