@@ -13,9 +13,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from clickfeatures.llm.tables import id_and_text
 
@@ -188,7 +190,26 @@ def benchmark_leaks(
     return result.withColumnRenamed("id", id_col)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs`, all columns, without documents that contain a benchmark item."""
-    leaked = benchmark_leaks(docs, benchmark, id_col, text_col).select(id_col)
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """`docs`, all columns, without documents that contain a benchmark item.
+
+    Each row is judged by its own text where it lies, so ids play no part.
+    """
+    spark = docs.sparkSession
+
+    def clean(block: list[tuple[object, str]]) -> Column:
+        shared = spark.sparkContext.broadcast(block)
+
+        @F.pandas_udf(BooleanType())
+        def is_clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            known = Benchmark(shared.value)
+            for texts in batches:
+                yield pd.Series([next(known.leaks(text, COVERAGE), None) is None for text in texts], dtype=bool)
+
+        return is_clean(F.coalesce(F.col(text_col), F.lit("")))
+
+    for block in _benchmark_blocks(id_and_text(benchmark, "item_id", "text"), block_chars):
+        docs = docs.where(clean(block))
+    return docs

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfeatures.llm.tables import id_and_text, stored
+from clickfeatures.llm.tables import id_and_text, numbered, stored
 
 #: Digests a summary holds. One that is not among them has at most 2 / COUNTERS of all rows.
 COUNTERS = 1024
@@ -90,6 +90,14 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs`, all columns, without the copies that `exact_duplicates` does not keep."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """`docs`, all columns, with one row of each group of identical texts.
+
+    The row with the largest id stays, a null id only if there is no other;
+    of rows that share this id, the last one.
+    """
+    rows = numbered(docs)
+    doc = F.col("doc")
+    # A struct compares by id first, with null below all ids, and is unique by its row number.
+    ranked = rows.select(F.struct(doc[id_col].alias("id"), "row").alias("place"), doc[text_col].alias("text"))
+    dropped = exact_duplicates(ranked, "place", "text").where("not kept").select("place.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

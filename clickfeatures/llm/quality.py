@@ -8,13 +8,13 @@ sum has a fixed size, and an isotonic fit turns raw scores into probabilities.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -114,19 +114,8 @@ def ridge_weights(labelled: DataFrame, kernel: Kernel) -> np.ndarray:
     return np.linalg.solve(total[:, :-1] / seen + RIDGE * np.eye(size), total[:, -1] / seen)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The probability that each document is of good quality.
-
-    `labels` has the id column and `label` (0, 1 or null, which is skipped).
-    Four fifths of the labelled documents, by a hash of the id, fit the
-    regression, the rest the calibration. Returns a row per input row: the id
-    column and score (0 to 1), from the whole text. Null and empty texts have
-    statistics of zero. Without labels, or with too few to calibrate, every
-    score is the share of good labels, or 0.5.
-    """
-    table = stored(
-        id_and_text(docs, id_col, text_col).select("id", _statistics("text").alias("statistics")), "statistics"
-    )
+def fitted_score(table: DataFrame, labels: DataFrame, id_col: str) -> Callable[[str], Column]:
+    """The score as a function of a column of statistics, learnt from the labelled rows of `table` (id, statistics)."""
     known = stored(
         table.join(
             labels.where("label is not null").select(F.col(id_col).alias("id"), F.col("label").cast("double")), "id"
@@ -162,12 +151,35 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         found = kernel(np.stack(rows)) @ weights if len(rows) else np.zeros(0)
         return pd.Series(np.clip(np.interp(found, edges, values), 0, 1))
 
+    return score
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The probability that each document is of good quality.
+
+    `labels` has the id column and `label` (0, 1 or null, which is skipped).
+    Four fifths of the labelled documents, by a hash of the id, fit the
+    regression, the rest the calibration. Returns a row per input row: the id
+    column and score (0 to 1), from the whole text. Null and empty texts have
+    statistics of zero. Without labels, or with too few to calibrate, every
+    score is the share of good labels, or 0.5.
+    """
+    table = stored(
+        id_and_text(docs, id_col, text_col).select("id", _statistics("text").alias("statistics")), "statistics"
+    )
+    score = fitted_score(table, labels, id_col)
     return table.select(F.col("id").alias(id_col), score("statistics").alias("score"))
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """`docs`, all columns, without documents that score below `threshold`."""
-    low = quality_scores(docs, labels, id_col, text_col).where(F.col("score") < threshold).select(id_col)
-    return docs.join(low, id_col, "left_anti").select(docs.columns)
+    """`docs`, all columns, without documents that score below `threshold`.
+
+    Statistics are stored beside their row, so each row is judged by its own
+    text, also where ids repeat or are null.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = stored(docs.select(F.struct("*").alias("doc"), _statistics(text).alias("statistics")), "rated")
+    score = fitted_score(rows.select(F.col("doc")[id_col].alias("id"), "statistics"), labels, id_col)
+    return rows.where(score("statistics") >= threshold).select("doc.*")

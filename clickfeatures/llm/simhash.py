@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from clickfeatures.llm.components import connected_components
-from clickfeatures.llm.tables import id_and_text, stored
+from clickfeatures.llm.tables import id_and_text, numbered, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -185,6 +185,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs`, all columns, with the smallest id of each group of near-duplicates only."""
-    dropped = near_duplicates(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """`docs`, all columns, with one row of each group of near-duplicates.
+
+    The row with the smallest id stays, a null id only if there is no other;
+    of rows that share this id, the first one.
+    """
+    rows = numbered(docs)
+    doc = F.col("doc")
+    # A struct compares field by field: null ids come last, and the row number makes it unique.
+    place = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), "row").alias("place")
+    groups = near_duplicates(rows.select(place, doc[text_col].alias("text")), "place", "text")
+    dropped = groups.where("place != component_id").select("place.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -22,3 +22,12 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
 def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns `id` and `text` only; a null text becomes empty. Other columns never get in the way."""
     return df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Columns `row`, a number of its own for each row, and `doc`, a struct of all columns of `docs`.
+
+    Ids can repeat or be null, so a decision on a single row goes by its
+    number. The table is stored, so that numbers stay the same at each read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")

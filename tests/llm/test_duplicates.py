@@ -68,3 +68,16 @@ def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made up: repeated rows, null ids, and one id with two texts.
+    rows = [(5, "A", "x"), (5, "B", "x"), (7, "A", "x"), (8, "C", "x"), (8, "C", "x"), (None, "C", "x"),
+            (None, "D", "x"), (None, "D", "x")]
+    for drop, kept in (
+        (exact_dedup.drop_exact_duplicates, [(7, "A"), (5, "B"), (8, "C"), (None, "D")]),
+        (simhash.drop_near_duplicates, [(5, "A"), (5, "B"), (8, "C"), (None, "D")]),
+    ):
+        found = drop(_docs(spark, rows))
+        assert found.columns == ["doc_id", "text", "digest"]
+        assert sorted(((r.doc_id, r.text) for r in found.collect()), key=lambda r: r[1]) == kept

@@ -76,6 +76,25 @@ def test_reordered_passages_leak(spark):
     assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {2, 3, 4, 5}
 
 
+def test_filters_judge_rows_with_null_and_repeated_ids(spark):
+    # Made up: rows without an id, and one id with a good and a bad text.
+    item, other = "alpha beta gamma delta epsilon zeta", "one two three four five six"
+    rows = [(None, item), (None, "clean"), (1, other), (1, "also clean"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, other)], "item_id long, text string")
+    for block in (1, 1 << 20):
+        kept = decontamination.drop_leaks(docs, items, block_chars=block).collect()
+        assert sorted((r.text or "") for r in kept) == ["", "also clean", "clean"]
+
+    good, bad = "A plain sentence with several different words number %d.", "$$$ ### $$$ ### %d"
+    known = [(i, (good if i % 2 else bad) % i) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in known], "doc_id long, label int")
+    odd = [(None, good % 901), (None, bad % 902), (900, good % 903), (900, bad % 904)]
+    docs = spark.createDataFrame(known + odd, "doc_id long, text string")
+    kept = quality.drop_low_quality(docs, labels).where("doc_id is null or doc_id = 900")
+    assert sorted(r.text for r in kept.collect()) == [good % 901, good % 903]
+
+
 def test_license_phrases_and_templates(spark):
     texts = ["Released under the MIT License.", "Licensed under the GNU General Public License, version 3", None,
              "CC BY-NC x cc by nc", "licensed under the gnu general private license version 3"]
