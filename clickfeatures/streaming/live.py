@@ -17,9 +17,9 @@ from clickfeatures.streaming import sinks, source, windows
 def ingest_stream(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Events to ``out/events`` and quarantined rows to ``out/rejects``, each event_id once."""
     raw = source.read_stream(spark, path, files_per_batch)
-    sinks.run_to_end(sinks.append_files(source.stream_events(raw), os.path.join(out, "events"),
+    sinks.run_to_end(spark, sinks.append_files(source.stream_events(raw), os.path.join(out, "events"),
                                         os.path.join(out, "_checkpoints", "events")))
-    sinks.run_to_end(sinks.append_files(source.stream_rejects(raw), os.path.join(out, "rejects"),
+    sinks.run_to_end(spark, sinks.append_files(source.stream_rejects(raw), os.path.join(out, "rejects"),
                                         os.path.join(out, "_checkpoints", "rejects")))
     return spark.read.parquet(os.path.join(out, "events"))
 
@@ -31,7 +31,7 @@ def hourly_page_counts(spark: SparkSession, path: str, out: str, files_per_batch
         F.count(F.lit(1)).alias("events")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "page_type", "events")
     log = os.path.join(out, "changes")
-    sinks.run_to_end(sinks.changelog(counts, log, os.path.join(out, "_checkpoints", "counts")))
+    sinks.run_to_end(spark, sinks.changelog(counts, log, os.path.join(out, "_checkpoints", "counts")))
     return sinks.latest_rows(spark, log, ["window_start", "page_type"])
 
 
@@ -45,15 +45,15 @@ def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batc
         F.max("date").alias("last_seen"),
     )
     log = os.path.join(out, "changes")
-    sinks.run_to_end(sinks.changelog(totals, log, os.path.join(out, "_checkpoints", "totals")))
+    sinks.run_to_end(spark, sinks.changelog(totals, log, os.path.join(out, "_checkpoints", "totals")))
     return sinks.latest_rows(spark, log, ["userid"])
 
 
 def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Run the inactivity-window stream into ``out/windows``; return the current windows."""
-    events = source.stream_events(source.read_stream(spark, path, files_per_batch))
+    events = source.stream_events(source.read_stream(spark, path, files_per_batch)).withWatermark("date", "4 days")
     rows = os.path.join(out, "windows")
-    sinks.run_to_end(sinks.append_files(windows.activity_windows(events), rows,
+    sinks.run_to_end(spark, sinks.append_files(windows.activity_windows(events), rows,
                                         os.path.join(out, "_checkpoints", "windows")))
     return windows.current_windows(spark, rows)
 

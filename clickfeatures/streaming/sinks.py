@@ -8,9 +8,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def run_to_end(writer) -> None:
-    """Process everything available now, then stop (resumable from the checkpoint)."""
-    query = writer.trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_end(spark: SparkSession, writer) -> None:
+    """Process everything available now, then stop (resumable from the checkpoint).
+
+    State is kept on disk, since it grows with the log. A query takes its
+    settings when it starts, so the session's own are restored right after.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from clickfeatures.functions.timeparse import parse_event_time, time_reject_reason
 from clickfeatures.schema import EVENT_COLUMNS, INGEST_COLUMNS, SOURCE_COLUMNS
 
-# Event times arrive up to three days late; state is kept a day longer.
-LATENESS = "4 days"
-
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, or one file) in the order they were written."""
@@ -34,9 +31,9 @@ def _bind(raw: DataFrame) -> DataFrame:
 def stream_events(raw: DataFrame) -> DataFrame:
     """Readable events, each event_id once across micro-batches.
 
-    Copies of an event are identical, event time included, and arrive
-    within the allowed lateness, so de-duplication state only has to cover
-    that span (``dropDuplicatesWithinWatermark``).
+    No watermark bounds the de-duplication: it would drop events that arrive
+    later than it allows, and after one wrong date in the future all others.
+    The ids seen are kept as state on disk instead.
     """
     bound = _bind(raw).withColumn("_ts", parse_event_time("date"))
     events = (
@@ -46,13 +43,13 @@ def stream_events(raw: DataFrame) -> DataFrame:
         .withColumn("sessionid", F.coalesce("sessionid", F.lit("")))
         .select(*EVENT_COLUMNS)
     )
-    return events.withWatermark("date", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    return events.dropDuplicates(["event_id"])
 
 
 def stream_rejects(raw: DataFrame) -> DataFrame:
-    """Rows whose time is missing or unreadable, each event_id once (copies share received_at)."""
+    """Rows whose time is missing or unreadable, each event_id once."""
     bound = _bind(raw)
     rejects = bound.filter(parse_event_time("date").isNull()).select(
         "event_id", "date", "userid", "sessionid", "received_at", time_reject_reason("date").alias("reason")
     )
-    return rejects.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    return rejects.dropDuplicates(["event_id"])

@@ -17,6 +17,7 @@ from clickfeatures.sources import clickstream, files
 from clickfeatures.streaming import live
 
 from compare import duck
+from fixtures import raw_rows
 
 
 def _parquet_files(path):
@@ -200,3 +201,27 @@ def test_stream_windows_match_batch_after_restarts(spark, sf0001):
     want = con.execute(live.STREAM_SESSION_WINDOWS_SQL).fetchdf()
     assert got.count() == len(want)
     assert got.agg(F.sum("events")).first()[0] == int(want["events"].sum())
+
+
+def _log_with_a_future_date(spark, folder):
+    """Three files made up for the test: a date far in the future, then usual events and one that is weeks late."""
+    rows = [
+        [(1, "u", "2099-01-01 00:00:00", "home"), (2, "u", "2024-03-01 10:00:00", "cart")],
+        [(3, "u", "2024-03-01 10:10:00", "home"), (4, "v", "2024-03-01 10:00:00", "cart"), (1, "u", "2099-01-01 00:00:00", "home")],
+        [(5, "v", "2024-03-01 10:30:00", "cart"), (6, "u", "2024-02-01 09:00:00", "success"), (2, "u", "2024-03-01 10:00:00", "cart")],
+    ]
+    for i, part in enumerate(rows):
+        raw = raw_rows(spark, [(e, user, "s", date, page, "/", None, None, None, 5.0, None) for e, user, date, page in part])
+        raw = raw.withColumn("received_at", F.lit(f"2024-03-0{i + 1} 12:00:00").cast("timestamp"))
+        raw.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_streams_keep_events_after_a_future_date(spark, tmp_path):
+    log = str(tmp_path / "log")
+    _log_with_a_future_date(spark, log)
+    ingested = live.ingest_stream(spark, log, str(tmp_path / "ingest"))
+    assert sorted(r.event_id for r in ingested.collect()) == [1, 2, 3, 4, 5, 6]
+    hourly = live.hourly_page_counts(spark, log, str(tmp_path / "hourly"))
+    assert hourly.agg(F.sum("events")).first()[0] == 6
+    totals = live.running_user_totals(spark, log, str(tmp_path / "totals"))
+    assert {(r.userid, r.events, r.purchases) for r in totals.collect()} == {("u", 4, 1), ("v", 2, 0)}
