@@ -14,14 +14,21 @@ from clickfeatures.sources.clickstream import EVENTS_SQL, EVENTS_TABLE_SQL
 from clickfeatures.streaming import sinks, source, windows
 
 
+def _store_events(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Events to ``out/events``, each event_id once."""
+    rows = os.path.join(out, "events")
+    sinks.run_to_end(spark, sinks.append_files(source.stream_events(raw), rows,
+                                               os.path.join(out, "_checkpoints", "events")))
+    return spark.read.parquet(rows)
+
+
 def ingest_stream(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Events to ``out/events`` and quarantined rows to ``out/rejects``, each event_id once."""
     raw = source.read_stream(spark, path, files_per_batch)
-    sinks.run_to_end(spark, sinks.append_files(source.stream_events(raw), os.path.join(out, "events"),
-                                        os.path.join(out, "_checkpoints", "events")))
+    events = _store_events(spark, raw, out)
     sinks.run_to_end(spark, sinks.append_files(source.stream_rejects(raw), os.path.join(out, "rejects"),
-                                        os.path.join(out, "_checkpoints", "rejects")))
-    return spark.read.parquet(os.path.join(out, "events"))
+                                               os.path.join(out, "_checkpoints", "rejects")))
+    return events
 
 
 def hourly_page_counts(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
@@ -50,12 +57,12 @@ def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batc
 
 
 def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the inactivity-window stream into ``out/windows``; return the current windows."""
-    events = source.stream_events(source.read_stream(spark, path, files_per_batch)).withWatermark("date", "4 days")
-    rows = os.path.join(out, "windows")
-    sinks.run_to_end(spark, sinks.append_files(windows.activity_windows(events), rows,
-                                        os.path.join(out, "_checkpoints", "windows")))
-    return windows.current_windows(spark, rows)
+    """Store events in ``out/events``, report closed windows to ``out/closed``; return the windows of all events so far."""
+    events = _store_events(spark, source.read_stream(spark, path, files_per_batch), out)
+    arriving = spark.readStream.schema(events.schema).parquet(os.path.join(out, "events"))
+    sinks.run_to_end(spark, sinks.append_files(windows.closing_windows(arriving), os.path.join(out, "closed"),
+                                               os.path.join(out, "_checkpoints", "closed")))
+    return windows.activity_windows(events)
 
 
 def session_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
@@ -63,7 +70,7 @@ def session_windows(spark: SparkSession, path: str, out: str, files_per_batch: i
 
 
 def cart_abandonment(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Windows that reached the cart without a purchase: closed ones as alerted, plus open ones at the end."""
+    """Windows that reached the cart without a purchase: those still open at the end included."""
     return windows.as_cart_abandonment(activity_windows(spark, path, out, files_per_batch))
 
 

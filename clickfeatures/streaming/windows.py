@@ -1,178 +1,63 @@
-"""Per-user inactivity windows kept as streaming state.
+"""Activity windows: runs of one user's events that each follow within 30 minutes of the last.
 
-Session windows in Structured Streaming only emit in append mode, once the
-watermark passes a window's end, so windows still open when the input ends
-would never appear. This operator keeps each user's open windows as state
-(``applyInPandasWithState``), merges new and late events into them, emits
-every window once when event time passes its end ('closed'), and after each
-change emits a snapshot of the user's open windows ('open' rows tagged with
-a per-user version). The current result is all closed rows plus the open
-rows of each user's latest version; at the end of the stream every window
-counts as closed.
+The same aggregation serves a stream, which reports each window once when
+event time has passed its end, and a stored table, which also has the windows
+still open and events that came after their window was reported.
 """
 
 from __future__ import annotations
 
-import sys
-import warnings
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-GAP_MICROS = 30 * 60 * 1_000_000
-
-WINDOW_FIELDS = [
-    ("start", T.LongType()),
-    ("last", T.LongType()),
-    ("events", T.LongType()),
-    ("purchases", T.LongType()),
-    ("cart_events", T.LongType()),
-    ("cart_t", T.LongType()),
-    ("cart_id", T.LongType()),
-    ("cart_amount", T.DoubleType()),
-]
-
-STATE_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType())]
-    + [T.StructField(name, T.ArrayType(kind)) for name, kind in WINDOW_FIELDS]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("userid", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("version", T.LongType()),
-    ]
-    + [T.StructField(name, kind) for name, kind in WINDOW_FIELDS]
-)
-
-_COLS = [name for name, _ in WINDOW_FIELDS]
-
-
-def _merge(windows: pd.DataFrame, gap: int) -> pd.DataFrame:
-    """Merge window rows (each a run of events) whose spans come within ``gap`` of each other."""
-    if windows.empty:
-        return windows
-    w = windows.astype("float64").sort_values(["start", "last"]).reset_index(drop=True)
-    group = (w["start"] >= (w["last"].cummax().shift(fill_value=-np.inf) + gap)).cumsum()
-    w["_g"] = group
-    # The latest cart event of a merged window is the one with the largest (time, id).
-    w["_cart_key"] = list(zip(w["cart_t"].fillna(-np.inf), w["cart_id"].fillna(-np.inf)))
-    idx = w.groupby("_g")["_cart_key"].idxmax()
-    agg = w.groupby("_g").agg(start=("start", "min"), last=("last", "max"), events=("events", "sum"),
-                              purchases=("purchases", "sum"), cart_events=("cart_events", "sum"))
-    carts = w.loc[idx.values, ["_g", "cart_t", "cart_id", "cart_amount"]].set_index("_g")
-    return agg.join(carts).reset_index(drop=True)[_COLS]
-
 
-def _windows_of(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # Times are epoch microseconds, exact in float64 (below 2**53).
-    warnings.simplefilter("ignore", FutureWarning)
-    userid = key[0]
-    if state.exists:
-        version, *arrays = state.get
-        current = pd.DataFrame({name: pd.array(list(values), dtype="float64") for name, values in zip(_COLS, arrays)})
-    else:
-        version, current = 0, pd.DataFrame({name: pd.array([], dtype="float64") for name in _COLS})
-    parts = [current]
-    if not state.hasTimedOut:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cart = pdf["is_cart"].astype(bool)
-            parts.append(pd.DataFrame({
-                "start": pdf["t"], "last": pdf["t"], "events": 1,
-                "purchases": pdf["is_buy"].astype("int64"), "cart_events": cart.astype("int64"),
-                "cart_t": pdf["t"].where(cart), "cart_id": pdf["event_id"].where(cart),
-                "cart_amount": pdf["amount"].where(cart),
-            }).astype("float64"))
-    merged = _merge(pd.concat([p for p in parts if not p.empty], ignore_index=True)
-                    if any(not p.empty for p in parts) else current, GAP_MICROS)
-    watermark = state.getCurrentWatermarkMs() * 1000
-    closed = merged[merged["last"] + GAP_MICROS <= watermark] if watermark > 0 else merged.iloc[0:0]
-    still_open = merged.drop(closed.index)
-    # Time keeps versions rising for users who return after their state was removed.
-    version = max(version + 1, state.getCurrentProcessingTimeMs())
-    out = []
-    if not closed.empty:
-        out.append(closed.assign(status="closed"))
-    out.append(pd.DataFrame({name: pd.array([np.nan], dtype="float64") for name in _COLS}).assign(status="snapshot"))
-    if not still_open.empty:
-        out.append(still_open.assign(status="open"))
-    if still_open.empty:
-        state.remove()
-    else:
-        state.update((version, *[[None if pd.isna(v) else (float(v) if c == "cart_amount" else int(v))
-                                  for v in still_open[c]] for c in _COLS]))
-        state.setTimeoutTimestamp(int((still_open["last"].max() + GAP_MICROS) // 1000) + 1)
-    result = pd.concat([_typed(part) for part in out], ignore_index=True)
-    result.insert(0, "userid", userid)
-    result.insert(2, "version", version)
-    yield result[[f.name for f in OUTPUT_SCHEMA.fields]]
+from clickfeatures.functions.columns import amount, is_purchase
 
+# Spark joins events that lie exactly the gap apart; a microsecond less keeps them in two windows.
+GAP = "30 minutes -1 microseconds"
 
-def _typed(part: pd.DataFrame) -> pd.DataFrame:
-    part = part.copy()
-    for c in ["start", "last", "events", "purchases", "cart_events", "cart_t", "cart_id"]:
-        part[c] = part[c].astype("float64").astype("Int64")
-    part["cart_amount"] = part["cart_amount"].astype("float64")
-    return part
+# Event times arrive up to three days late; windows wait a day longer before they are reported.
+LATENESS = "4 days"
 
 
 def activity_windows(events: DataFrame) -> DataFrame:
-    """Stream of window rows ('closed', 'open', 'snapshot') from de-duplicated, watermarked events.
-
-    The state function is shipped to the Python workers by value, so they
-    need not have this package installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slim = events.select(
-        "userid",
-        "event_id",
-        F.unix_micros("date").alias("t"),
-        "date",
-        F.coalesce(F.col("page_type") == "success", F.lit(False)).alias("is_buy"),
-        F.coalesce(F.col("page_type") == "cart", F.lit(False)).alias("is_cart"),
-        F.coalesce(F.col("cart_amount"), F.lit(0.0)).alias("amount"),
-    )
-    return slim.groupBy("userid").applyInPandasWithState(
-        _windows_of, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    """The windows of de-duplicated events, with their purchases, cart events and latest cart amount."""
+    in_cart = F.col("page_type") == "cart"
+    latest_cart = F.max(F.when(in_cart, F.struct("date", "event_id", amount().alias("amount"))))
+    return (
+        events.groupBy("userid", F.session_window("date", GAP).alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(is_purchase(), 1)).alias("purchases"),
+            F.count(F.when(in_cart, 1)).alias("cart_events"),
+            latest_cart.alias("cart"),
+        )
+        .select(
+            "userid",
+            F.col("w.start").alias("window_start"),
+            (F.col("w.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("window_end"),
+            "events",
+            "purchases",
+            "cart_events",
+            F.col("cart.amount").alias("last_cart_amount"),
+        )
     )
 
 
-def current_windows(spark: SparkSession, path: str) -> DataFrame:
-    """All windows so far from the stored window rows: closed ones, plus each user's latest open ones."""
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy("userid").agg(F.max("version").alias("_v"))
-    open_now = rows.filter(F.col("status") == "open").join(latest, "userid").filter(F.col("version") == F.col("_v"))
-    closed = rows.filter(F.col("status") == "closed")
-    cols = [c for c in rows.columns if c not in ("_v",)]
-    return closed.select(*cols).unionByName(open_now.select(*cols))
+def closing_windows(events: DataFrame) -> DataFrame:
+    """Windows of a stream of events, each once when event time has passed its end.
+
+    Events dated over a day after their arrival are left to the stored table:
+    they would close the windows of all users at once.
+    """
+    plausible = events.where(F.col("date") <= F.col("received_at") + F.expr("INTERVAL 1 DAY"))
+    return activity_windows(plausible.withWatermark("date", LATENESS))
 
 
 def as_session_windows(windows: DataFrame) -> DataFrame:
-    return windows.select(
-        "userid",
-        F.timestamp_micros("start").alias("window_start"),
-        F.timestamp_micros(F.col("last") + F.lit(GAP_MICROS)).alias("window_end"),
-        "events",
-        "purchases",
-    )
+    return windows.select("userid", "window_start", "window_end", "events", "purchases")
 
 
 def as_cart_abandonment(windows: DataFrame) -> DataFrame:
-    return windows.filter((F.col("cart_events") > 0) & (F.col("purchases") == 0)).select(
-        "userid",
-        F.timestamp_micros("start").alias("window_start"),
-        F.timestamp_micros(F.col("last") + F.lit(GAP_MICROS)).alias("window_end"),
-        "cart_events",
-        F.col("cart_amount").alias("last_cart_amount"),
+    return windows.where("cart_events > 0 and purchases = 0").select(
+        "userid", "window_start", "window_end", "cart_events", "last_cart_amount"
     )
-
-

@@ -225,3 +225,19 @@ def test_streams_keep_events_after_a_future_date(spark, tmp_path):
     assert hourly.agg(F.sum("events")).first()[0] == 6
     totals = live.running_user_totals(spark, log, str(tmp_path / "totals"))
     assert {(r.userid, r.events, r.purchases) for r in totals.collect()} == {("u", 4, 1), ("v", 2, 0)}
+
+
+def test_windows_keep_late_events_and_report_closed_ones_once(spark, tmp_path):
+    log, out = str(tmp_path / "log"), str(tmp_path / "windows")
+    _log_with_a_future_date(spark, log)
+    for _ in range(2):
+        found = live.session_windows(spark, log, out).collect()
+        assert sorted((r.userid, str(r.window_start), str(r.window_end), r.events, r.purchases) for r in found) == [
+            ("u", "2024-02-01 09:00:00", "2024-02-01 09:30:00", 1, 1),
+            ("u", "2024-03-01 10:00:00", "2024-03-01 10:40:00", 2, 0),
+            ("u", "2099-01-01 00:00:00", "2099-01-01 00:30:00", 1, 0),
+            ("v", "2024-03-01 10:00:00", "2024-03-01 10:30:00", 1, 0),
+            ("v", "2024-03-01 10:30:00", "2024-03-01 11:00:00", 1, 0),
+        ]
+        closed = spark.read.parquet(os.path.join(out, "closed")).collect()
+        assert [(r.userid, str(r.window_start)) for r in closed] == [("u", "2024-02-01 09:00:00")]
