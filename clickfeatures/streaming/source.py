@@ -15,7 +15,8 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     """Stream the Parquet files at ``path`` (a folder, or one file) in the order they were written."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         # The file source watches folders; a single file is watched through its folder.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
