@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clickfeatures.llm import (
     bpe,
+    clustering,
     decontamination,
     exact_dedup,
     html_text,
+    language_model,
     licenses,
     quality,
     simhash,
@@ -112,3 +114,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, data_dir, "pages")
     return html_text.extract_text(pages, keep=["url"]).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its cluster, with digests of the cluster's centroid and how tight clusters are."""
+    members, centroids = clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    total = centroids.agg(F.coalesce(F.sum("inertia"), F.lit(0)).alias("inertia")).first()[0]
+    described = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its likelihood under a language model learnt from the others' part of the corpus."""
+    held_out = _held_out(0, 10)
+    scores = language_model.text_likelihoods(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
