@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
-from clickfeatures.plans import estimates, features, models, reports
+from clickfeatures.plans import estimates, features, models, refresh, reports
 from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
@@ -271,6 +271,21 @@ def feature_table_with_previous_cart(spark, data_dir):
     return features.feature_table(raw_events(spark, data_dir), dedupe=True, previous_cart=True)
 
 
+def feature_table_by_session_id(spark, data_dir):
+    """The feature table with each user's visits ordered by session id, for logs whose ids sort by time."""
+    return features.feature_table(raw_events(spark, data_dir), dedupe=True, session_order="session_id")
+
+
+def late_delivery_feature_refresh(spark, data_dir):
+    """Stores the main log's features, merges the later delivery, and refreshes the users whom it touches."""
+    out = work_dir(spark, "features-refreshed")
+    table, rejects, store = (os.path.join(out, name) for name in ("events", "rejects", "features"))
+    events(spark, data_dir).write.parquet(table)
+    refresh.refresh_features(spark, spark.read.parquet(table), store)
+    late = clickstream.read_table(spark, table_path(data_dir, "pageviews_late"))
+    return refresh.refresh_features(spark, merge.merge_delivery(spark, table, late, rejects), store)
+
+
 def feature_table_csv_round_trip(spark, data_dir):
     """Writes the feature table as one CSV file with a header and returns it as read back."""
     table, out = clickstream_feature_table(spark, data_dir), new_output_dir(spark, "feature-csv")
@@ -478,5 +493,9 @@ def stream_running_user_totals(spark, data_dir):
     return _stream(spark, data_dir, live.running_user_totals, "stream-totals")
 
 
+def stream_session_features(spark, data_dir):
+    return _stream(spark, data_dir, live.session_features, "stream-features")
+
+
 def stream_cart_abandonment(spark, data_dir):
     return _stream(spark, data_dir, live.cart_abandonment, "stream-abandonment")

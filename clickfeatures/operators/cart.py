@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, cart_items, is_cart, is_view, old_price, price
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
-from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.scan import chunk_of_visit, scan_visits
 from clickfeatures.operators.windows import SESSION_KEYS
 
 CART_PRICE_COLUMNS = ["max_price_cart_item", "min_price_cart_item", "avg_discount", "discount_avg"]
@@ -112,7 +112,7 @@ def previous_visit_cart(ordered: DataFrame, visits: DataFrame) -> DataFrame:
         F.max_by(F.struct(*CART_PRICE_COLUMNS), F.col("pos")).alias("_c")
     ).select(*SESSION_KEYS, *[F.col(f"_c.{c}").alias(c) for c in CART_PRICE_COLUMNS])
     closing = (
-        visits.select(*SESSION_KEYS, "session_seq", chunk_of(F.col("start_t")).alias("_chunk"))
+        visits.select(*SESSION_KEYS, "session_seq", chunk_of_visit().alias("_chunk"))
         .join(closing_state, SESSION_KEYS, "left")
         .join(closing_prices, SESSION_KEYS, "left")
     )

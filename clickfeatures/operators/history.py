@@ -27,7 +27,7 @@ from clickfeatures.functions.columns import (
     utc_weekday,
     view_discount,
 )
-from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.scan import chunk_of, chunk_of_visit, scan_visits
 from clickfeatures.operators.session import prior_in_visit, with_amount_change
 from clickfeatures.operators.windows import SESSION_KEYS, running, visit
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
@@ -76,8 +76,8 @@ _PREVIOUS = ["first_code", "last_code", "pages", "start_t", "end_t", "views", "v
 
 
 def visit_history(facts: DataFrame) -> DataFrame:
-    """Visit facts plus scans over each user's visits (session grain, split into day chunks)."""
-    visits = facts.withColumn("_chunk", chunk_of(F.col("start_t"))).withColumn(
+    """Visit facts plus scans over each user's visits (session grain, split into chunks)."""
+    visits = facts.withColumn("_chunk", chunk_of_visit()).withColumn(
         "buy_session", F.when(F.col("purchases") > 0, F.col("session_seq"))
     )
     scanned = scan_visits(
@@ -300,7 +300,7 @@ def trailing_purchases(ordered: DataFrame, history: DataFrame, days=(7, 30)) ->
         per_visit.join(deltas, ["userid", "session_seq"], "left")
         .withColumn("dc", F.coalesce("dc", F.lit(0)).cast("long"))
         .withColumn("dm", F.coalesce("dm", F.lit(0.0)))
-        .withColumn("_chunk", chunk_of(F.col("start_t")))
+        .withColumn("_chunk", chunk_of_visit())
     )
     overlap = scan_visits(per_visit, order=["_chunk", "session_seq"], prior_sums=["dc", "dm"])
     cols = []
@@ -314,6 +314,57 @@ def trailing_purchases(ordered: DataFrame, history: DataFrame, days=(7, 30)) ->
     return overlap.select(*SESSION_KEYS, *cols)
 
 
+def trailing_purchases_in_any_order(ordered: DataFrame, history: DataFrame, days=(7, 30)) -> DataFrame:
+    """The same as ``trailing_purchases`` for visits that are not numbered by time.
+
+    A purchase counts if its visit has a smaller number and it is less than N
+    days before the start, or after it. Two numbers differ first, from the top,
+    in one binary digit, and above it they agree. So for each digit visits meet
+    the purchases that have 0 where they have 1 and the same digits above, and
+    each earlier purchase is met once. Within such a group purchases are
+    counted in time order, latest first (a chunked scan); no visit is paired
+    with a purchase.
+    """
+    top = history.agg(F.max("session_seq")).first()[0] or 0
+    digits = F.sequence(F.lit(0), F.lit(max(int(top).bit_length() - 1, 0)))
+    power = F.pow(F.lit(2), F.col("digit")).cast("long")
+
+    def by_digit(df: DataFrame, value: int) -> DataFrame:
+        """Each row under every digit of its visit's number that is ``value``, grouped by the digits above."""
+        digit = F.floor(F.col("session_seq") / power) % 2
+        return (
+            df.withColumn("digit", F.explode(digits))
+            .where(digit == value)
+            .withColumn("userid", F.struct("userid", "digit", F.floor(F.col("session_seq") / (power * 2)).alias("above")))
+            .drop("digit", "session_seq")
+        )
+
+    points = history.select(
+        *SESSION_KEYS,
+        "session_seq",
+        F.explode(F.array(*map(F.lit, days))).alias("days"),
+        (F.col("days") * F.lit(MICROS_PER_DAY) - F.col("start_t")).alias("ago"),
+        F.lit(0).alias("is_buy"),
+        F.lit(0.0).alias("amt"),
+    )
+    buys = ordered.filter(is_purchase()).select(
+        "userid", "session_seq", (-F.col("t")).alias("ago"), F.lit(1).alias("is_buy"), amount().alias("amt")
+    )
+    stream = by_digit(points, 1).unionByName(by_digit(buys, 0), allowMissingColumns=True)
+    scanned = scan_visits(
+        stream.withColumn("_chunk", chunk_of(F.col("ago"))), order=["_chunk", "ago", "is_buy"], prior_sums=["is_buy", "amt"]
+    )
+    at_points = scanned.where("is_buy = 0").select("userid.userid", "sessionid", "days", "before_is_buy", "before_amt")
+    cols = []
+    for d in days:
+        here = F.col("days") == d
+        cols += [
+            F.sum(F.when(here, F.col("before_is_buy")).otherwise(0)).cast("long").alias(f"purchases_in_last_{d}_days"),
+            F.sum(F.when(here, F.col("before_amt")).otherwise(0.0)).cast("double").alias(f"money_spent_in_last_{d}_days"),
+        ]
+    return at_points.groupBy(*SESSION_KEYS).agg(*cols)
+
+
 TRAILING_COLUMNS = [
     "purchases_in_last_7_days",
     "purchases_in_last_30_days",
@@ -322,8 +373,6 @@ TRAILING_COLUMNS = [
 ]
 
 
-
-
 # Reference SQL (DuckDB) for the history features, over the ordered events ``o``.
 _VISITS_SQL = """,
 v AS (

@@ -4,7 +4,8 @@ A visit (session) is the events sharing (userid, sessionid), "" included.
 Per user, visits get ``session_seq`` 1, 2, ... by (start, sessionid); events
 get ``event_seq`` 1, 2, ... over the whole history by (session_seq, date,
 event_id), so all events of a visit precede the next visit's even when
-visits overlap in time.
+visits overlap in time. With ``session_order="session_id"`` visits are numbered
+by their id alone, for logs whose ids sort by time.
 
 The plan shuffles the event table once, by (userid, sessionid). Numbering
 visits is a window over the much smaller visit table, and ``event_seq`` is
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.scan import chunk_of, chunk_of_id, scan_visits
 from clickfeatures.operators.windows import SESSION_KEYS
 from clickfeatures.sources.clickstream import EVENTS_SQL
 
@@ -30,19 +31,24 @@ def sessionize(events: DataFrame) -> DataFrame:
     )
 
 
-def visit_order(sessionized: DataFrame) -> DataFrame:
+SESSION_ORDERS = {"start": ["start_t", "sessionid"], "session_id": ["sessionid"]}
+
+
+def visit_order(sessionized: DataFrame, session_order: str = "start") -> DataFrame:
     """One row per visit: start, page count, ``session_seq`` and pages of earlier visits.
 
-    Numbering is a scan over each user's visits split into day chunks
+    Numbering is a scan over each user's visits split into chunks
     (``scan.scan_visits``), so a heavy user is numbered by many tasks.
     """
+    order = SESSION_ORDERS[session_order]
+    by_time = session_order == "start"
     visits = (
         sessionized.groupBy(*SESSION_KEYS)
         .agg(F.min("t").alias("start_t"), F.count(F.lit(1)).alias("pages"))
-        .withColumn("_chunk", chunk_of(F.col("start_t")))
+        .withColumn("_chunk", chunk_of(F.col("start_t")) if by_time else chunk_of_id(sessionized, "sessionid"))
         .withColumn("_one", F.lit(1).cast("long"))
     )
-    scanned = scan_visits(visits, order=["_chunk", "start_t", "sessionid"], prior_sums=["_one", "pages"])
+    scanned = scan_visits(visits, order=["_chunk", *order], prior_sums=["_one", "pages"])
     return scanned.select(
         *SESSION_KEYS,
         "start_t",
@@ -76,7 +82,8 @@ def visit_events(events: DataFrame, dedupe: bool = False) -> DataFrame:
     return sessionize(events).withColumn("start_t", F.min("t").over(Window.partitionBy(*SESSION_KEYS)))
 
 
-def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None = None) -> DataFrame:
+def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None = None,
+                 session_order: str = "start") -> DataFrame:
     """Events with t, pos, session_seq, start_t and event_seq.
 
     With ``dedupe`` the input may hold repeated copies of an event (same
@@ -87,7 +94,7 @@ def order_events(events: DataFrame, dedupe: bool = False, partitions: int | None
     if dedupe:
         events = events.dropDuplicates([*SESSION_KEYS, "event_id"])
     s = sessionize(events)
-    v = visit_order(s).select(*SESSION_KEYS, "session_seq", "start_t", "pages_before")
+    v = visit_order(s, session_order).select(*SESSION_KEYS, "session_seq", "start_t", "pages_before")
     return (
         s.join(v, SESSION_KEYS)
         .withColumn("event_seq", F.col("pages_before") + F.col("pos"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
 from clickfeatures.functions.stats import RunningMedian, RunningWeighted
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
-from clickfeatures.operators.scan import chunk_of, scan_visits
+from clickfeatures.operators.scan import chunk_of_visit, scan_visits
 from clickfeatures.operators.windows import SESSION_KEYS, running
 
 STAT_COLUMNS = [
@@ -146,7 +146,7 @@ def entering_stats(stats: DataFrame, visits: DataFrame) -> DataFrame:
     closing = stats.groupBy(*SESSION_KEYS).agg(
         F.max_by(F.struct(*STAT_COLUMNS, "t"), F.col("pos")).alias("_closing")
     )
-    per_visit = visits.select(*SESSION_KEYS, "session_seq", chunk_of(F.col("start_t")).alias("_chunk")).join(
+    per_visit = visits.select(*SESSION_KEYS, "session_seq", chunk_of_visit().alias("_chunk")).join(
         closing, SESSION_KEYS, "left"
     )
     return scan_visits(per_visit, order=["_chunk", "session_seq"], prior_last=["_closing"]).select(

@@ -1,13 +1,13 @@
-"""Scans over a user's visits in history order, split into time chunks.
+"""Scans over a user's visits in history order, split into chunks.
 
 A window over all of one user's visits runs in one task; for a crawler that
-is a large share of all visits. Here the visits are cut into chunks by the
-day their visit starts. Because visits are ordered by start time first, each
-(user, chunk) is a contiguous stretch of the user's history, so every scan
-is computed inside the chunk (windows partitioned by user and chunk) and
-completed with a prefix over the user's chunks, a table with one row per
-user and active day. The per-task work is then bounded by one user-day of
-visits.
+is a large share of all visits. Here the visits are cut into chunks, each a
+contiguous stretch of the user's history: every scan is computed inside the
+chunk (windows partitioned by user and chunk) and completed with a prefix
+over the user's chunks, a table with one row per user and chunk.
+
+Rows in time order are cut by day. Visits in the order of their ids are cut
+where a sample of the ids says, and numbered visits by their number.
 """
 
 from __future__ import annotations
@@ -18,12 +18,33 @@ from pyspark.sql import functions as F
 from clickfeatures.functions.columns import MICROS_PER_DAY
 
 CHUNK_MICROS = MICROS_PER_DAY
+#: Numbered visits of one chunk.
+CHUNK_VISITS = 1024
+#: Ids sampled to cut a column's range, and pieces it is cut into.
+SAMPLED_IDS, ID_RANGES = 4096, 128
 
 
 def chunk_of(start_micros: Column, chunk_micros: int = CHUNK_MICROS) -> Column:
     return F.floor(start_micros / F.lit(chunk_micros)).cast("long")
 
 
+def chunk_of_visit() -> Column:
+    """The chunk of a visit by its number in the user's history."""
+    return F.floor(F.col("session_seq") / F.lit(CHUNK_VISITS)).cast("long")
+
+
+def chunk_of_id(rows: DataFrame, name: str) -> Column:
+    """The range of values of text column ``name`` that a row lies in, in ascending order.
+
+    The ranges hold about equally many distinct values, by a sample of them.
+    """
+    sample = rows.select(name).distinct().orderBy(F.xxhash64(name), name).limit(SAMPLED_IDS)
+    values = sorted(r[0] for r in sample.collect())
+    cuts = sorted({values[len(values) * i // ID_RANGES] for i in range(1, ID_RANGES)} if values else ())
+    below = F.filter(F.array(*map(F.lit, cuts)).cast("array<string>"), lambda cut: cut <= F.col(name))
+    return F.size(below).cast("long")
+
+
 def scan_visits(
     visits: DataFrame,
     order: list[str],

@@ -136,6 +136,7 @@ class Prepared(NamedTuple):
     visits: DataFrame
     ordered: DataFrame
     partitions: int
+    session_order: str = "start"
 
 
 def checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
 
 
 def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
-            partitions: int | None = None) -> Prepared:
+            partitions: int | None = None, session_order: str = "start") -> Prepared:
     """Order the events, add per-event helpers, and build the visit history.
 
     With ``materialize`` the ordered events are written once with a reliable
@@ -175,7 +176,9 @@ def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
     if partitions is None:
         partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = session.with_new_url_flag(
-        session.with_amount_change(order_events(events, dedupe=dedupe, partitions=partitions))
+        session.with_amount_change(
+            order_events(events, dedupe=dedupe, partitions=partitions, session_order=session_order)
+        )
     )
     if materialize:
         ordered = checkpoint_keeping_partitioning(ordered)
@@ -184,7 +187,7 @@ def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
         # Every family reads the visit history; writing it once keeps their
         # plans small (its chunked scans join their own inputs).
         visits = visits.checkpoint(eager=True)
-    return Prepared(history.with_visit_history(ordered, visits), visits, ordered, partitions)
+    return Prepared(history.with_visit_history(ordered, visits), visits, ordered, partitions, session_order)
 
 
 def purchase_tables(prep: Prepared) -> tuple[DataFrame, DataFrame]:
@@ -205,7 +208,9 @@ def with_side_values(prep: Prepared, carts: bool = True, purchase: bool = True,
     visits = prep.visits
     latest, collected = {}, {}
     if trailing:
-        visits = visits.join(history.trailing_purchases(prep.ordered, prep.visits), SESSION_KEYS)
+        by_time = prep.session_order == "start"
+        trailing_of = history.trailing_purchases if by_time else history.trailing_purchases_in_any_order
+        visits = visits.join(trailing_of(prep.ordered, prep.visits), SESSION_KEYS)
     if purchase:
         marks, entering = purchase_tables(prep)
         visits = visits.join(entering, SESSION_KEYS)
@@ -277,7 +282,7 @@ def all_feature_columns(cart_add_wraparound: bool = False) -> list:
 
 
 def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: bool = False,
-                  dedupe: bool = False, cart_add_wraparound: bool = False) -> DataFrame:
+                  dedupe: bool = False, cart_add_wraparound: bool = False, session_order: str = "start") -> DataFrame:
     """One row per event with all feature families and labels.
 
     ``product_sets`` can be turned off for very heavy users, whose sets grow
@@ -286,8 +291,10 @@ def feature_table(events: DataFrame, product_sets: bool = True, previous_cart: b
     accepts events that still hold repeated copies of an event_id.
     ``cart_add_wraparound`` counts cart additions as the source job did
     (a visit opening on a cart page is compared with its last event).
+    ``session_order="session_id"`` orders a user's visits by their ids instead
+    of their start, as the source job did.
     """
-    prep = prepare(events, dedupe=dedupe)
+    prep = prepare(events, dedupe=dedupe, session_order=session_order)
     df = with_side_values(prep, product_sets=product_sets, previous_cart=previous_cart)
     columns = list(FEATURE_COLUMNS)
     if not product_sets:

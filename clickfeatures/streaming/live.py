@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import amount, is_purchase
+from clickfeatures.operators.windows import SESSION_KEYS
 from clickfeatures.sources.clickstream import EVENTS_SQL, EVENTS_TABLE_SQL
-from clickfeatures.streaming import sinks, source, windows
+from clickfeatures.streaming import sinks, source, visits, windows
 
 
 def _store_events(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
@@ -56,6 +57,15 @@ def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batc
     return sinks.latest_rows(spark, log, ["userid"])
 
 
+def session_features(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+    """Each visit's in-visit features at its last event; ``out/changes`` gets the visits that a micro-batch touches."""
+    events = source.readable_events(source.read_stream(spark, path, files_per_batch))
+    log, checkpoint = os.path.join(out, "changes"), os.path.join(out, "_checkpoints", "visits")
+    rows = visits.visits_with_events(events)
+    sinks.run_to_end(spark, sinks.changelog(rows, log, checkpoint, finish=visits.latest_features))
+    return sinks.latest_rows(spark, log, SESSION_KEYS)
+
+
 def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Store events in ``out/events``, report closed windows to ``out/closed``; return the windows of all events so far."""
     events = _store_events(spark, source.read_stream(spark, path, files_per_batch), out)

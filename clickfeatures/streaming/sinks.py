@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,11 +37,12 @@ def append_files(df: DataFrame, path: str, checkpoint: str):
     )
 
 
-def changelog(df: DataFrame, path: str, checkpoint: str):
-    """Update-mode rows written per batch id; a replayed batch overwrites its own folder."""
+def changelog(df: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+    """Update-mode rows, after ``finish``, written per batch id; a replayed batch overwrites its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        rows = finish(batch) if finish else batch
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             os.path.join(path, f"batch_id={batch_id}")
         )
 

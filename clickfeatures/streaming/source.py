@@ -29,22 +29,26 @@ def _bind(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, *[F.col(c) for c in INGEST_COLUMNS])
 
 
-def stream_events(raw: DataFrame) -> DataFrame:
-    """Readable events, each event_id once across micro-batches.
-
-    No watermark bounds the de-duplication: it would drop events that arrive
-    later than it allows, and after one wrong date in the future all others.
-    The ids seen are kept as state on disk instead.
-    """
+def readable_events(raw: DataFrame) -> DataFrame:
+    """Events whose time can be read, with all their copies."""
     bound = _bind(raw).withColumn("_ts", parse_event_time("date"))
-    events = (
+    return (
         bound.filter(F.col("_ts").isNotNull())
         .withColumn("date", F.col("_ts"))
         .withColumn("userid", F.coalesce("userid", F.lit("")))
         .withColumn("sessionid", F.coalesce("sessionid", F.lit("")))
         .select(*EVENT_COLUMNS)
     )
-    return events.dropDuplicates(["event_id"])
+
+
+def stream_events(raw: DataFrame) -> DataFrame:
+    """Readable events, each event_id once across micro-batches.
+
+    No watermark bounds the de-duplication: it would drop events that arrive
+    later than it allows, and after one wrong date in the future all others.
+    The ids seen are kept as state on disk instead.
+    """
+    return readable_events(raw).dropDuplicates(["event_id"])
 
 
 def stream_rejects(raw: DataFrame) -> DataFrame:
