@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
 from clickfeatures.operators import cart, history, ordering, products, purchases, session
-from clickfeatures.plans import estimates, features, models, refresh, reports
+from clickfeatures.plans import (
+    attribution,
+    baskets,
+    drift,
+    estimates,
+    features,
+    models,
+    recommendations,
+    refresh,
+    reports,
+)
 from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
@@ -374,6 +384,29 @@ def late_arrival_report(spark, data_dir):
     return reports.late_arrival_report(events(spark, data_dir))
 
 
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(events(spark, data_dir))
+
+
+def traffic_source_attribution(spark, data_dir):
+    return attribution.traffic_source_attribution(events(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    return recommendations.product_recommendations(events(spark, data_dir))
+
+
+def feature_drift_report(spark, data_dir):
+    """The drift of every model feature; the table is stored once, since its columns are read in several passes."""
+    out = work_dir(spark, "features-for-drift")
+    features.feature_table(raw_events(spark, data_dir), dedupe=True, product_sets=False).write.parquet(out)
+    table = spark.read.parquet(out)
+    kinds = {n: k for n, k in table.dtypes if n not in (*features.ID_COLUMNS, *features.LABEL_COLUMNS)}
+    return drift.feature_drift(
+        table, [n for n, k in kinds.items() if k != "string"], [n for n, k in kinds.items() if k == "string"]
+    )
+
+
 # --- estimates ----------------------------------------------------------------------
 
 def approx_daily_distinct_users(spark, data_dir):
