@@ -4,7 +4,8 @@ A document and an item that share a run of five words are compared by greedy
 string tiling: the longest common run of unused words is marked as a tile,
 again and again, until none of five words is left. Tiles can lie in any order,
 so moved sentences still count. An item leaks if its tiles cover at least
-four fifths of its words.
+four fifths of its words. Items of fewer than five words leak as a whole: all
+their words in a row.
 """
 
 from __future__ import annotations
@@ -92,13 +93,18 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> list[t
 
 
 class Benchmark:
-    """Items as word codes, with an index from the hash of each five-word run to its items."""
+    """Items as word codes, with an index from the hash of each five-word run to its items, and short items whole."""
 
     def __init__(self, items: list[tuple[object, str]]):
         words = [(item, _WORDS.findall(text.lower())) for item, text in items]
-        words = [(item, found) for item, found in words if len(found) >= SEED_WORDS]
         self.code = {w: i for i, w in enumerate(dict.fromkeys(w for _, found in words for w in found))}
-        self.items = [(item, np.array([self.code[w] for w in found])) for item, found in words]
+        coded = [(item, np.array([self.code[w] for w in found], np.int64)) for item, found in words]
+        self.items = [(item, codes) for item, codes in coded if len(codes) >= SEED_WORDS]
+        self.short: dict[int, dict[int, list[tuple[object, np.ndarray]]]] = {}
+        for item, codes in coded:
+            if 0 < len(codes) < SEED_WORDS:
+                key = int(run_hashes(codes, len(codes))[0])
+                self.short.setdefault(len(codes), {}).setdefault(key, []).append((item, codes))
         seeds = [run_hashes(codes, SEED_WORDS) for _, codes in self.items]
         hashes = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
@@ -106,10 +112,24 @@ class Benchmark:
         self.item_of = np.repeat(np.arange(len(seeds)), list(map(len, seeds)))[order]
         self.place_of = np.concatenate([np.arange(len(s)) for s in seeds])[order] if seeds else order
 
+    def short_leaks(self, codes: np.ndarray) -> Iterator[tuple[object, float, int, int]]:
+        """Items of fewer than five words that stand in the text in a row."""
+        for length, known in self.short.items():
+            if len(codes) < length:
+                continue
+            hashes = run_hashes(codes, length)
+            places = np.flatnonzero(np.isin(hashes, np.fromiter(known, np.uint64, len(known))))
+            _, first = np.unique(hashes[places], return_index=True)
+            for place in places[first].tolist():
+                for name, own in known[int(hashes[place])]:
+                    if (codes[place : place + length] == own).all():
+                        yield name, 1.0, 1, length
+
     def leaks(self, text: str, coverage: float) -> Iterator[tuple[object, float, int, int]]:
         """Items that the text covers: id, share of words covered, tiles, words in the longest tile."""
         words = _WORDS.findall(text.lower())
         codes = np.fromiter((self.code.get(w, -1) for w in words), np.int64, len(words))
+        yield from self.short_leaks(codes)
         if len(codes) < SEED_WORDS or not len(self.hashes):
             return
         seeds = np.unique(run_hashes(codes, SEED_WORDS)[_free_runs(codes < 0, SEED_WORDS)])
@@ -156,8 +176,9 @@ def benchmark_leaks(
 
     Returns the id column, item_id, coverage (share of the item's words),
     n_tiles and longest_tile, a row for each leak; clean documents have none.
-    Case and punctuation don't count. Null and empty texts leak nothing, and
-    items of fewer than five words can't be told from ordinary language.
+    Case and punctuation don't count. Null and empty texts leak nothing, nor do
+    items without words. Where `id_col` is "item_id" itself, the item's column
+    is called benchmark_item_id.
     The benchmark goes to all tasks in blocks of bounded size; documents are
     read once for each block and never shuffled.
     """
@@ -187,6 +208,8 @@ def benchmark_leaks(
     result = spark.createDataFrame([], schema)
     for block in _benchmark_blocks(items, block_chars):
         result = result.union(search(block))
+    if id_col == "item_id":
+        result = result.withColumnRenamed("item_id", "benchmark_item_id")
     return result.withColumnRenamed("id", id_col)
 
 

@@ -1,15 +1,18 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass judges each block by itself: its share of link text, its length
-and its density of stop words, with what the markup says about the region it
-lies in. Short or wordless blocks stay open. In the second pass an open block
-takes the label of the nearest decided neighbour in its region; the edge of an
-article counts as good text, the edge of any other region as boilerplate.
+Menus, forms, adverts and the like are left out by their markup. The first pass
+judges each other block by itself, by its share of link text, its length and
+its density of stop words; short blocks stay open. In the second pass an open
+block takes the label of the nearest decided neighbour in its region. The edge
+of an article counts as good text; beside an article, the edge of any other
+region counts as boilerplate. Pages in languages whose stop words aren't known
+are judged by length and links alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html import unescape
 
@@ -20,7 +23,9 @@ from pyspark.sql.types import StringType
 
 #: A block is decided by its stop words from this many characters on.
 DECIDED_CHARS = 70
-STOP_DENSITY, LINK_DENSITY = 0.2, 0.5
+#: From the first share of stop words on a block is running text, below the second it is none.
+STOP_DENSITY, LOW_DENSITY = 0.2, 0.05
+LINK_DENSITY = 0.5
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -54,10 +59,16 @@ _MARKED = frozenset(
     """.split()
 )
 
+#: Words that tell of a page with, or without, such a part, not of the part itself.
+_TELLING = frozenset("closed disabled enabled has have hide hides is layout no non not open show shows with without".split())
+#: Marked regions that an article inside them doesn't turn into text.
+_REPLIES = frozenset("comment comments discussion disqus replies reply respond".split())
+
+# A tag has at most 500 attributes and strings of 10,000 characters here; beyond that it ends at the next ">".
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]{0,10000}+"|'[^']{0,10000}+'){0,500}+)>"""
     r"|</?[a-z][^>]*+>|<[!?/][^>]*+>",
     re.I | re.S,
 )
@@ -65,21 +76,30 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _marked(attributes: str) -> bool:
-    names = (a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ()
-    return any(word.lower() in _MARKED for name in names for word in _NAME_WORDS.findall(name))
+def _marks(attributes: str) -> set[str]:
+    """Words in an element's names that mark it as a part beside the text."""
+    found: set[str] = set()
+    if "=" in attributes:
+        for values in _NAMES.findall(attributes):
+            for name in "".join(values).split():
+                words = {word.lower() for word in _NAME_WORDS.findall(name)}
+                if not words & _TELLING:
+                    found |= words & _MARKED
+    return found
 
 
 def blocks(html: str) -> list[tuple[str, float, int, str]]:
     """Blocks of a page in order: text, share of link text, number of the region, and its kind.
 
     The kind is "outside" in menus, forms, adverts and the like, "article" in
-    an article, else "page".
+    an article, else "page". An article inside a part that only its names mark
+    is one all the same, unless these tell of readers' comments.
     """
     found: list[tuple[str, float, int, str]] = []
     regions: list[tuple[str, str, int]] = [("", "page", 0)]
     texts: list[str] = []
     numbers = linked = in_link = at = 0
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -96,7 +116,8 @@ def blocks(html: str) -> list[tuple[str, float, int, str]]:
             texts.append(text)
             linked += len(text.strip()) if in_link else 0
 
-    for mark in _MARKUP.finditer(html):
+    # After the last ">" no tag can end, so none is looked for.
+    for mark in _MARKUP.finditer(html, 0, html.rfind(">") + 1):
         add(html[at : mark.start()])
         at = mark.end()
         tag = (mark[3] or "").lower()
@@ -110,50 +131,76 @@ def blocks(html: str) -> list[tuple[str, float, int, str]]:
             if tag in _LOOSE:
                 continue
             if mark[2]:
-                opened = [i for i, region in enumerate(regions) if region[0] == tag]
-                if opened:
-                    del regions[opened[-1] :]
+                while opened[tag]:
+                    last = regions.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             _, kind, number = regions[-1]
-            if kind != "outside":
-                new = kind
-                if tag in _OUTSIDE or tag == "header" and kind != "article" or tag not in _ARTICLE and _marked(mark[4]):
+            new, marks = kind, _marks(mark[4])
+            if tag in _ARTICLE and kind in ("page", "marked") and not marks & _REPLIES:
+                new = "article"
+            elif kind in ("page", "article", "marked"):
+                if tag in _OUTSIDE or tag == "header" and kind != "article" or marks & _REPLIES:
                     new = "outside"
-                elif tag in _ARTICLE:
-                    new = "article"
-                if new != kind:
-                    numbers += 1
-                    kind, number = new, numbers
+                elif marks and tag not in _ARTICLE:
+                    new = "marked" if kind == "page" else "outside"
+            if new != kind:
+                numbers += 1
+                kind, number = new, numbers
+            opened[tag] += 1
             regions.append((tag, kind, number))
     add(html[at:])
     end_block()
     return found
 
 
-def first_label(text: str, link_share: float, kind: str) -> bool | None:
-    """Good, bad or, where a block alone doesn't tell, None."""
-    if kind == "outside" or link_share > LINK_DENSITY:
-        return False
-    if len(text) < DECIDED_CHARS:
-        return None
-    words = text.lower().split()
-    density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    return True if density >= STOP_DENSITY else None
+def first_labels(page: list[tuple[str, float, int, str]]) -> list[bool | None]:
+    """For each block good, bad or, where a block alone doesn't tell, None."""
+    labels: list[bool | None] = []
+    unknown = []
+    for i, (text, links, _, kind) in enumerate(page):
+        label = None
+        if kind not in ("page", "article"):
+            label = False
+        elif links > LINK_DENSITY:
+            # In an article a paragraph may be one link.
+            label = None if kind == "article" else False
+        elif len(text) >= DECIDED_CHARS:
+            words = text.lower().split()
+            density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+            if density >= STOP_DENSITY:
+                label = True
+            elif density < LOW_DENSITY:
+                unknown.append(i)
+        labels.append(label)
+    # Where stop words find running text, other long blocks are lists and the like, unless an article holds them.
+    known = True in labels
+    for i in unknown:
+        if not known or page[i][3] == "page":
+            labels[i] = not known
+    return labels
 
 
 def main_text(html: str) -> str:
     """The page's article: its blocks in order, joined by an empty line; empty if there is none."""
     page = blocks(html)
-    labels = [first_label(text, links, kind) for text, links, _, kind in page]
-    n = len(page)
+    if not any(kind in ("page", "article") for *_, kind in page):
+        # Names that mark everything mark nothing.
+        page = [(*block, "page" if kind == "marked" else kind) for *block, kind in page]
+    labels = first_labels(page)
+    n, apart = len(page), len(page) + 2
+    has_article = any(kind == "article" for *_, kind in page)
 
     def distances(order: range) -> list[tuple[int, bool]]:
         """For each block, how far the nearest decided block of its region is in one direction, and its label."""
         out, away, label, region = [(0, False)] * n, 0, False, None
         for i in order:
-            _, links, number, kind = page[i]
+            _, _, number, kind = page[i]
             if number != region:
-                away, label, region = 0, kind == "article", number
+                # Without an article the edge of a region tells nothing, so it is far away.
+                away, label, region = 0 if has_article else apart, not has_article or kind == "article", number
             away += 1
             if labels[i] is not None:
                 away, label = 0, labels[i]

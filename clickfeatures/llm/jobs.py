@@ -96,8 +96,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents' token ids to compact files and returns what reading them back gives."""
-    blocks, counts = token_files.write_tokens(_table(spark, data_dir, "documents"), new_output_dir(spark, "tokens"))
-    return token_files.read_tokens(blocks, counts).select(
+    docs = _table(spark, data_dir, "documents")
+    blocks, counts = token_files.write_tokens(docs, new_output_dir(spark, "tokens"))
+    return token_files.read_tokens(blocks, counts, docs.schema["doc_id"].dataType.simpleString()).select(
         F.col("id").alias("doc_id"),
         "start",
         F.expr("octet_length(tokens) div 4").alias("n_tokens"),

@@ -141,9 +141,9 @@ def phrase_places(line: bytes) -> list[tuple[int, int, str]]:
     """Start, end and label of each place where a phrase's words stand in a row. `line` has one space around words."""
     found = []
     for phrase, label in PHRASES.items():
-        sought, at = b" %s " % phrase.encode(), -1
+        sought, at, start, counted = b" %s " % phrase.encode(), -1, 0, 0
         while (at := line.find(sought, at + 1)) >= 0:
-            start = line.count(b" ", 0, at)
+            start, counted = start + line.count(b" ", counted, at), at
             found.append((start, start + phrase.count(" ") + 1, label))
     return found
 

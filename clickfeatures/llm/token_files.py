@@ -148,7 +148,8 @@ class Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ",." and text[:-1].isalpha():
+        # A letter may become several characters, the last of which the library joins to what follows.
+        if text[-1] in ",." and text[:-1].isalpha() and normalize("NFC", text[:-1]).lower().isalpha():
             return self[word[:-1]] + self[word[-1:]]
         lowered = normalize("NFC", text).lower()
         if text.isalpha() and lowered.isalpha() and "Σ" not in text:  # the library lowers this letter alike everywhere

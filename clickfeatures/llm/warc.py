@@ -19,11 +19,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import lru_cache
 from hashlib import sha1
+from itertools import batched
 from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -32,6 +33,8 @@ from clickfeatures.llm.tables import id_and_text, stored
 
 #: Index lines in a compressed block.
 BLOCK_LINES = 3000
+#: Captures that a lookup hands on at once; one address may have any number.
+BATCH_CAPTURES = 10_000
 GZIP = 31
 
 _ADDRESS = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:\d*)?([^#]*)", re.I | re.S)
@@ -91,14 +94,18 @@ def parse(data: bytes) -> tuple[str, int, str, str, str | None]:
     return page("WARC-Record-ID"), size, digest, fields["WARC-Type"], page("WARC-Refers-To")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha1(F.col("text")))
+
+
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages (id, refers_to) whose payload of at least `least_bytes` also belongs to a page with a larger id."""
+    """Pages (id, digest, refers_to) whose payload of at least `least_bytes` also belongs to a page with a larger id."""
     digests = stored(
-        pages.select("id", F.unhex(F.sha1(F.col("text"))).alias("digest"), F.octet_length("text").alias("bytes")),
+        pages.select("id", _digest().alias("digest"), F.octet_length("text").alias("bytes")),
         "payload-digests",
     ).where(F.col("bytes") >= least_bytes)
     groups = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(groups, "digest").where("id < refers_to").select("id", "refers_to").distinct()
+    return digests.join(groups, "digest").where("id < refers_to").select("id", "digest", "refers_to").distinct()
 
 
 def write_archive(
@@ -108,12 +115,15 @@ def write_archive(
 
     Of equal payloads the page with the largest id is a response, the others
     revisit it. A null page text is an empty payload, a null address an
-    unknown one. Returns key, page, file, offset, length.
+    unknown one. Pages may share an id: each is judged by its own payload, and
+    a payload's pages of the largest id are all responses. Returns key, page,
+    file, offset, length.
     """
     texts = id_and_text(pages, id_col, html_col)
     rows = (
         pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("text"))
-        .join(revisits(texts, least_bytes), "id", "left")
+        .withColumn("digest", _digest())
+        .join(revisits(texts, least_bytes), ["id", "digest"], "left")
         .select(F.coalesce(F.col("id").cast("string"), F.lit("")), "url", "text", F.col("refers_to").cast("string"))
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -216,11 +226,14 @@ def lookup(index: DataFrame, urls: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "page", "file", "offset", "length"]
         for batch in batches:
-            if rows := [line for key in batch.column(0).to_pylist() for line in found(key)]:
+            lines = (line for key in batch.column(0).to_pylist() for line in found(key))
+            for rows in batched(lines, BATCH_CAPTURES):
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
 
     keys = urls.select(_sort_keys(urls.columns[0]).alias("key")).distinct()
-    return keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(search, _CAPTURES)
+    # The rows are tiny but stand for much work: a stated number of tasks keeps Spark from merging them into one.
+    tasks = max(2 * urls.sparkSession.sparkContext.defaultParallelism, len(parts))
+    return keys.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(search, _CAPTURES)
 
 
 def read_records(captures: DataFrame) -> DataFrame:

@@ -16,5 +16,13 @@ def test_archive_round_trip(spark, tmp_path):
         row = found[i]
         assert (row.record_type, row.refers_to) == (("response", None) if i == last else ("revisit", str(last)))
         assert row.payload_bytes == len(html or "") and row.payload_digest == found[last].payload_digest
+    # Made up: an id that two pages share, one of which has a later copy.
+    shared = spark.createDataFrame([(5, "a", "A"), (5, "b", "B"), (7, "c", "A"), (8, "d", "C")], "page_id long, url string, html string")
+    folder = str(tmp_path / "shared")
+    small = warc.write_index(warc.write_archive(shared, folder), folder)
+    rows = warc.read_records(warc.lookup(small, shared.select("url"))).collect()
+    assert sorted((r.page, r.record_type, r.refers_to) for r in rows) == [
+        ("5", "response", None), ("5", "revisit", "7"), ("7", "response", None), ("8", "response", None),
+    ]
     some = spark.createDataFrame([(pages[3][1],), ("http://nowhere.example.org/",)], "url string")
     assert {int(r.page) for r in warc.lookup(index, some).collect()} == {i for i, url, _ in pages if url == pages[3][1]}

@@ -1,6 +1,7 @@
 """Text operators on small inputs made up for the tests, with nulls and empty texts."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from clickfeatures.llm import bpe, decontamination, html_text, licenses, quality
 
 TEXTS = [
     "Hello, world! It's   fine.\n\n  Über-straße 1234 ", "", None, "aaaa aaaaaaaaab <|endoftext|> x", "日本語 🙂 é\x1c z",
-    "the theory of thermal things " * 50, "İstanbul ΣΑΣ, don't.", " ", "\t\n",
+    "the theory of thermal things " * 50, "İstanbul ΣΑΣ, don't.", " ", "\t\n", "TARİHİ, ok. İ.",
 ]
 
 
@@ -46,6 +47,9 @@ def test_token_files_round_trip_in_order(spark, tmp_path):
 
 
 def test_token_files_of_empty_tables_and_null_ids(spark, tmp_path):
+    named = spark.createDataFrame([("b", "x"), ("a", "y z")], "doc_id string, text string")
+    read = token_files.read_tokens(*token_files.write_tokens(named, f"{tmp_path}/named"), "string")
+    assert [r.id for r in read.orderBy("start").collect()] == ["a", "b"]
     kept = {}
     for name, rows in (("none", []), ("odd", [(3, None), (2, "Hello world"), (2, "Hello world"), (None, "")])):
         docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -72,8 +76,45 @@ def test_reordered_passages_leak(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "alpha beta")], "item_id long, text string")
     for block in (1, 1 << 20):
         found = decontamination.benchmark_leaks(docs, items, block_chars=block).orderBy("doc_id").collect()
-        assert [(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found] == [(0, 7, 1.0, 1), (1, 7, 1.0, 2)]
-    assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {2, 3, 4, 5}
+        long_items = [(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found if r.item_id == 7]
+        assert long_items == [(0, 7, 1.0, 1), (1, 7, 1.0, 2)]
+        assert [r.doc_id for r in found if r.item_id == 9] == [0, 1, 2, 5]  # two words in a row
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {3, 4}
+    assert decontamination.drop_leaks(docs, items.where("item_id = 7")).count() == 4
+    renamed = decontamination.benchmark_leaks(docs.withColumnRenamed("doc_id", "item_id"), items, id_col="item_id")
+    assert renamed.columns[:2] == ["item_id", "benchmark_item_id"] and renamed.count() == 6
+
+
+def test_coverage_matches_plain_greedy_tiling(spark):
+    # Invented texts over a few words, so that runs repeat and overlap.
+    draw = np.random.default_rng(9)
+    items = [(i, " ".join(draw.choice(list("abcdef"), int(n)))) for i, n in enumerate(draw.integers(1, 30, 25))]
+    texts = [" ".join(draw.choice(list("abcdefg"), 40)) for _ in range(30)]
+    texts += [f"x {items[i][1]} y" for i in range(0, 25, 3)] + ["", "g"]
+
+    def covered(item, text):
+        """Marks the longest common run of unmarked words, the first one of equals, until none of five words is left."""
+        item, text = [*item.split()], [*text.split()]
+        total, least = len(item), min(5, len(item))
+        tiles = 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(item)):
+                for j in range(len(text)):
+                    n = 0
+                    while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best[0], -best[1], -best[2]
+            if n < least:
+                return tiles / total
+            tiles += n
+            item[i : i + n] = text[j : j + n] = [None] * n
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in items if covered(item, text) >= 0.8}
+    docs = _docs(spark, texts)
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 8
 
 
 def test_filters_judge_rows_with_null_and_repeated_ids(spark):
@@ -115,6 +156,44 @@ def test_main_text_keeps_the_article_only(spark):
     assert [len(r.text) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [36, 0, 0]
 
 
+RUN = "The words of the text are such as an article has in it, and they go on for a while."
+
+
+@pytest.mark.parametrize("tag", ["article", "div", "div class='layout with-sidebar'", "div class='post no-comments'"])
+def test_main_text_does_not_hang_on_the_tag(tag):
+    body = f"<h1>Title</h1><p>{RUN}</p><p><a href=x>{RUN} As a link.</a></p><p>{RUN}</p>"
+    page = f"<nav><a href=x>Menu</a></nav><{tag}>{body}</{tag.split()[0]}><div class='cookie-notice'>{RUN}</div>"
+    found = html_text.main_text(page).split("\n\n")
+    assert found[:2] == ["Title", RUN] and found[-1] == RUN and len(found) == 4 - (tag != "article")
+
+
+def test_stop_words_tell_text_from_lists():
+    goods = "Hammer Screwdriver Pliers Wrench Saw Drill Chisel Mallet Level Clamp Vice File Rasp Plane Square"
+    page = f"<p>Title</p><p>{RUN}</p><p>Short.</p><p>{RUN}</p><div>Tools</div><div>{goods}</div><div>More</div>"
+    assert html_text.main_text(page) == f"Title\n\n{RUN}\n\nShort.\n\n{RUN}\n\nTools"
+    # Without any running text in a known language, length decides.
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw oraz obdarzeni są rozumem."
+    japanese = "すべての人間は、生まれながらにして自由である。"
+    assert html_text.main_text(f"<div>{polish}</div><div>Tak.</div>") == f"{polish}\n\nTak."
+    assert html_text.main_text(f"<nav><a>x</a></nav><div>{japanese}</div>") == japanese
+
+
+@pytest.mark.parametrize("piece", ["<b ", '<i "> ', "<div>", "</section><div>", "<!-- ", "<a href='", "&amp"])
+def test_long_broken_pages_take_linear_time(piece):
+    begin = time.perf_counter()
+    html_text.main_text(piece * 100_000)
+    assert time.perf_counter() - begin < 10
+
+
+def test_license_counts_match_plain_search_in_long_texts():
+    text = "Under the MIT License. " * 30_000 + "cc by nc"
+    words = licenses.words_of(text)
+    begin = time.perf_counter()
+    found = licenses.scan(text)
+    assert time.perf_counter() - begin < 10
+    assert found[:4] == (len(words), 30_001, 0, len(words) - 3)
+
+
 def _labelled(spark, marks):
     """Invented texts; those with label 1 hold words of `marks`."""
     draw, plain = np.random.default_rng(3), [f"w{i}" for i in range(300)]
