@@ -26,6 +26,7 @@ from clickfeatures.plans import (
     refresh,
     reports,
 )
+from clickfeatures.schema import COUNTED_PAGE_TYPES
 from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
@@ -75,6 +76,11 @@ def _event_features(spark, data_dir, columns, **sides):
     return df.select("event_id", *columns)
 
 
+def _history_features(spark, data_dir, columns, facts=(), trailing=False):
+    """Event-keyed output of features of other visits, from the columns and visit ``facts`` that they use."""
+    return features.history_features(raw_events(spark, data_dir), columns, facts, dedupe=True, trailing=trailing)
+
+
 # --- ingestion and cleaning -------------------------------------------------
 
 def clickstream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,39 +178,43 @@ def label_session_purchase(spark, data_dir):
 # --- history features --------------------------------------------------------
 
 def prev_session_summary(spark, data_dir):
-    return _event_features(spark, data_dir, history.prev_session_summary_columns())
+    facts = ["first_code", "last_code", "end_t"]
+    return _history_features(spark, data_dir, history.prev_session_summary_columns(), facts)
 
 
 def prev_session_page_counts(spark, data_dir):
-    return _event_features(spark, data_dir, history.prev_session_page_counts_columns())
+    facts = [f"n_{name}" for name in COUNTED_PAGE_TYPES]
+    return _history_features(spark, data_dir, history.prev_session_page_counts_columns(), facts)
 
 
 def prev_session_viewed_items(spark, data_dir):
-    return _event_features(spark, data_dir, history.prev_session_viewed_items_columns())
+    facts = ["views", "view_max", "view_min", "view_avg", "view_sum", "last_view_discount"]
+    return _history_features(spark, data_dir, history.prev_session_viewed_items_columns(), facts)
 
 
 def user_session_history(spark, data_dir):
-    return _event_features(spark, data_dir, history.user_session_history_columns())
+    return _history_features(spark, data_dir, history.user_session_history_columns(), ["purchases"])
 
 
 def time_since_last_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, history.time_since_last_purchase_columns())
+    return _history_features(spark, data_dir, history.time_since_last_purchase_columns(), ["last_buy_t"])
 
 
 def activity_since_purchase(spark, data_dir):
-    return _event_features(spark, data_dir, history.activity_since_purchase_columns())
+    facts = ["purchases", "last_buy_event_seq"]
+    return _history_features(spark, data_dir, history.activity_since_purchase_columns(), facts)
 
 
 def conversion_rates(spark, data_dir):
-    return _event_features(spark, data_dir, history.conversion_rates_columns())
+    return _history_features(spark, data_dir, history.conversion_rates_columns(), ["views", "purchases", "cart_adds"])
 
 
 def label_purchase_horizons(spark, data_dir):
-    return _event_features(spark, data_dir, history.label_purchase_horizons_columns())
+    return _history_features(spark, data_dir, history.label_purchase_horizons_columns(), ["first_buy_t"])
 
 
 def trailing_purchases(spark, data_dir):
-    return _event_features(spark, data_dir, history.TRAILING_COLUMNS, trailing=True)
+    return _history_features(spark, data_dir, history.TRAILING_COLUMNS, trailing=True)
 
 
 def product_sets(spark, data_dir):
@@ -357,10 +367,8 @@ def repeat_purchase_cohorts(spark, data_dir):
 
 
 def label_prevalence(spark, data_dir):
-    labelled = _event_features(
-        spark, data_dir,
-        ["t", *session.label_session_purchase_columns(), *history.label_purchase_horizons_columns()],
-    )
+    labels = [*session.label_session_purchase_columns(), *history.label_purchase_horizons_columns()]
+    labelled = _history_features(spark, data_dir, ["t", *labels], ["first_buy_t"])
     return reports.label_prevalence(labelled)
 
 

@@ -20,6 +20,7 @@ from clickfeatures.functions.columns import (
     is_cart,
     is_purchase,
     is_view,
+    output_name,
     page_type_code,
     price,
     seconds_between,
@@ -38,8 +39,12 @@ def _count_if(cond):
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
 
-def visit_facts(ordered: DataFrame) -> DataFrame:
-    """One row per visit with the aggregates the history features need."""
+#: Facts that every history needs.
+_ALWAYS = ["session_seq", "start_t", "pages"]
+
+
+def visit_facts(ordered: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """One row per visit with the aggregates the history features need, or ``only`` some of them."""
     ev = ordered if "_d" in ordered.columns else with_amount_change(ordered)
     view_pos = F.when(is_view(), F.col("pos"))
     buy_pos = F.when(is_purchase(), F.col("pos"))
@@ -68,6 +73,8 @@ def visit_facts(ordered: DataFrame) -> DataFrame:
         F.max(F.when(is_purchase(), F.col("event_seq"))).alias("last_buy_event_seq"),
     ]
     aggs += [_count_if(F.col("page_type") == F.lit(n)).alias(f"n_{n}") for n in COUNTED_PAGE_TYPES]
+    if only is not None:
+        aggs = [a for a in aggs if output_name(a) in {*only, *_ALWAYS}]
     return ev.groupBy(*SESSION_KEYS).agg(*aggs)
 
 
@@ -76,32 +83,33 @@ _PREVIOUS = ["first_code", "last_code", "pages", "start_t", "end_t", "views", "v
 
 
 def visit_history(facts: DataFrame) -> DataFrame:
-    """Visit facts plus scans over each user's visits (session grain, split into chunks)."""
-    visits = facts.withColumn("_chunk", chunk_of_visit()).withColumn(
-        "buy_session", F.when(F.col("purchases") > 0, F.col("session_seq"))
-    )
+    """Visit facts plus scans of those given over each user's visits (session grain, split into chunks)."""
+    visits = facts.withColumn("_chunk", chunk_of_visit())
+    if "purchases" in facts.columns:
+        visits = visits.withColumn("buy_session", F.when(F.col("purchases") > 0, F.col("session_seq")))
+
+    def given(*names: str) -> list[str]:
+        return [name for name in names if name in visits.columns]
+
+    sums = given("views", "purchases", "cart_adds", "cart_adds_wrap", "pages")
+    last = given("last_buy_t", "buy_session", "last_buy_event_seq")
+    first = given("first_buy_t")
+    lags = given(*_PREVIOUS)
     scanned = scan_visits(
-        visits,
-        order=["_chunk", "session_seq"],
-        lags=_PREVIOUS,
-        prior_sums=["views", "purchases", "cart_adds", "cart_adds_wrap", "pages"],
-        prior_last=["last_buy_t", "buy_session", "last_buy_event_seq"],
-        later_first=["first_buy_t"],
+        visits, order=["_chunk", "session_seq"], lags=lags, prior_sums=sums, prior_last=last, later_first=first
     )
     earlier_visits = F.col("session_seq") - 1
     return scanned.select(
         *facts.columns,
-        *[F.col(f"lag_{c}").alias(f"prev_{c}") for c in _PREVIOUS],
-        F.col("before_views").alias("views_before"),
-        F.col("before_purchases").alias("purchases_before"),
-        F.col("before_cart_adds").alias("cart_adds_before"),
-        F.col("before_cart_adds_wrap").alias("cart_adds_wrap_before"),
-        F.when(earlier_visits > 0, F.col("before_pages") / earlier_visits).alias("mean_pages_before"),
-        F.when(earlier_visits > 0, F.col("before_purchases") / earlier_visits).alias("mean_purchases_before"),
-        F.col("last_last_buy_t").alias("last_buy_t_before"),
-        F.col("last_buy_session").alias("last_buy_session_before"),
-        F.col("last_last_buy_event_seq").alias("last_buy_event_seq_before"),
-        F.col("next_first_buy_t").alias("next_buy_t"),
+        *[F.col(f"lag_{c}").alias(f"prev_{c}") for c in lags],
+        *[F.col(f"before_{c}").alias(f"{c}_before") for c in sums if c != "pages"],
+        *[
+            F.when(earlier_visits > 0, F.col(f"before_{c}") / earlier_visits).alias(f"mean_{c}_before")
+            for c in sums
+            if c in ("pages", "purchases")
+        ],
+        *[F.col(f"last_{c}").alias({"buy_session": "last_buy_session_before"}.get(c, f"{c}_before")) for c in last],
+        *[F.col("next_first_buy_t").alias("next_buy_t") for _ in first],
     )
 
 

@@ -15,7 +15,7 @@ joined back on the event table's own partitioning key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.operators.scan import chunk_of, chunk_of_id, scan_visits
@@ -40,19 +40,16 @@ def visit_order(sessionized: DataFrame, session_order: str = "start") -> DataFra
     Numbering is a scan over each user's visits split into chunks
     (``scan.scan_visits``), so a heavy user is numbered by many tasks.
     """
-    order = SESSION_ORDERS[session_order]
-    by_time = session_order == "start"
-    visits = (
-        sessionized.groupBy(*SESSION_KEYS)
-        .agg(F.min("t").alias("start_t"), F.count(F.lit(1)).alias("pages"))
-        .withColumn("_chunk", chunk_of(F.col("start_t")) if by_time else chunk_of_id(sessionized, "sessionid"))
-        .withColumn("_one", F.lit(1).cast("long"))
-    )
-    scanned = scan_visits(visits, order=["_chunk", *order], prior_sums=["_one", "pages"])
-    return scanned.select(
-        *SESSION_KEYS,
-        "start_t",
-        "pages",
+    visits = sessionized.groupBy(*SESSION_KEYS).agg(F.min("t").alias("start_t"), F.count(F.lit(1)).alias("pages"))
+    chunk = chunk_of(F.col("start_t")) if session_order == "start" else chunk_of_id(sessionized, "sessionid")
+    return number_visits(visits, chunk, SESSION_ORDERS[session_order])
+
+
+def number_visits(visits: DataFrame, chunk: Column, order: list[str]) -> DataFrame:
+    """Visits with ``session_seq`` and ``pages_before``, by ``order``, which must not contradict ``chunk``."""
+    numbered = visits.withColumn("_chunk", chunk).withColumn("_one", F.lit(1).cast("long"))
+    return scan_visits(numbered, order=["_chunk", *order], prior_sums=["_one", "pages"]).select(
+        *visits.columns,
         (F.col("before__one") + 1).cast("long").alias("session_seq"),
         F.col("before_pages").cast("long").alias("pages_before"),
     )

@@ -15,12 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfeatures.functions.columns import output_name
+from clickfeatures.functions.columns import is_purchase, output_name
 from clickfeatures.operators import cart, history, products, purchases, session
 from clickfeatures.operators.attach import carry_marks
-from clickfeatures.operators.ordering import order_events
+from clickfeatures.operators.ordering import SESSION_ORDERS, number_visits, order_events, visit_events
+from clickfeatures.operators.scan import chunk_of
 from clickfeatures.operators.windows import SESSION_KEYS
-from clickfeatures.sources.storage import checkpoint_root
+from clickfeatures.sources.storage import checkpoint_root, new_output_dir
 
 FEATURE_COLUMNS = [
     ("event_id", "long"),
@@ -190,6 +191,36 @@ def prepare(events: DataFrame, dedupe: bool = False, materialize: bool = True,
     return Prepared(history.with_visit_history(ordered, visits), visits, ordered, partitions, session_order)
 
 
+def history_features(events: DataFrame, columns: list, facts: list[str] = (), dedupe: bool = False,
+                     trailing: bool = False) -> DataFrame:
+    """event_id and ``columns``, for features of earlier and later visits that need no side table.
+
+    The log is read twice, each time only the columns in use: once to reduce
+    it to one row per visit with ``facts``, which is stored, and once to join
+    the visits' history back. No copy of the events is written.
+    """
+    spark = events.sparkSession
+    own = session.with_amount_change(visit_events(events, dedupe=dedupe))
+    path = new_output_dir(spark, "visits")
+    # Numbers are not known yet: a place in the user's history is kept as the place in the visit.
+    unnumbered = own.withColumn("session_seq", F.lit(0)).withColumn("event_seq", F.col("pos"))
+    history.visit_facts(unnumbered, list(facts)).drop("session_seq").write.parquet(path)
+    visits = number_visits(spark.read.parquet(path), chunk_of(F.col("start_t")), SESSION_ORDERS["start"])
+    if "last_buy_event_seq" in facts:
+        visits = visits.withColumn("last_buy_event_seq", F.col("last_buy_event_seq") + F.col("pages_before"))
+    scanned = history.visit_history(visits)
+    if trailing:
+        path = new_output_dir(spark, "numbered-visits")
+        scanned.write.parquet(path)
+        scanned = spark.read.parquet(path)
+        buys = events.where(is_purchase())
+        buys = buys.dropDuplicates(["event_id"]) if dedupe else buys
+        buys = buys.withColumn("t", F.unix_micros("date")).join(scanned.select(*SESSION_KEYS, "session_seq"), SESSION_KEYS)
+        scanned = scanned.join(history.trailing_purchases(buys, scanned), SESSION_KEYS)
+    joined = history.join_to_events(own.drop("start_t"), scanned)
+    return joined.withColumn("event_seq", F.col("pages_before") + F.col("pos")).select("event_id", *columns)
+
+
 def purchase_tables(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """(marks, entering) for the purchase statistics."""
     stats = purchases.purchase_stats(purchases.purchases(prep.ordered))

@@ -17,8 +17,10 @@ def _formatted_plan(df) -> str:
     return buf.getvalue()
 
 
-def test_feature_plan_stays_in_the_jvm_and_never_pairs_rows(spark, sf001):
+def test_feature_plan_never_pairs_rows_and_leaves_the_jvm_for_purchases_only(spark, sf001):
     plan = _formatted_plan(jobs.clickstream_feature_table(spark, sf001))
+    passed = re.findall(r"\(\d+\) MapInArrow\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert passed and all("purchase_seq" in columns for columns in passed)
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, bad
 
@@ -57,3 +59,14 @@ def test_a_single_visit_feature_reads_its_columns_and_shuffles_once(spark, sf000
     assert read == {"date", "page_type", "userid", "sessionid", "event_id"}
     assert "ExistingRDD" not in plan
     assert len(re.findall(r"^\(\d+\) Exchange$", final, flags=re.M)) == 1
+
+
+def test_a_history_feature_reads_its_columns_and_copies_no_events(spark, sf0001):
+    plan = _formatted_plan(jobs.user_session_history(spark, sf0001))
+    read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    log = [columns for columns in read if "event_id" in columns]
+    assert log and all(columns <= {"date", "userid", "sessionid", "event_id"} for columns in log)
+    # What is stored has one row a visit and only the facts in use.
+    stored = [columns for columns in read if "event_id" not in columns]
+    assert stored and all(columns <= {"userid", "sessionid", "start_t", "pages", "purchases"} for columns in stored)
+    assert "ExistingRDD" not in plan
