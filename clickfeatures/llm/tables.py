@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeatures.sources.storage import new_output_dir
 
 
+#: Folders that `stored` has made inside the current `passing_tables`, if any.
+_made: list[str] | None = None
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run made, in any store that Spark writes to."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes, at its end, all tables that were `stored` within; nothing may read them later."""
+    global _made
+    before, _made = _made, []
+    try:
+        yield
+    finally:
+        made, _made = _made, before
+        for path in made:
+            delete_folder(spark, path)
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """`df` written once as Parquet below the shared checkpoint folder and read back.
 
@@ -15,6 +41,8 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     an executor never repeats the work behind them.
     """
     path = new_output_dir(df.sparkSession, name)
+    if _made is not None:
+        _made.append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeatures.llm import bpe, decontamination, exact_dedup, jobs, quality, simhash
-from clickfeatures.llm.tables import stored
+from clickfeatures.llm.tables import delete_folder, passing_tables
+from clickfeatures.sources.storage import new_output_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of `data_dir`; each result is stored and read again."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    """All stages over the documents of `data_dir`; each result is stored and read again.
+
+    What a stage wrote on the way, and the result that it started from, is
+    deleted once its own result is stored.
+    """
+    docs, last = spark.read.parquet(f"{data_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = new_output_dir(spark, name.replace(" ", "-"))
+        with passing_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        if last:
+            delete_folder(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
