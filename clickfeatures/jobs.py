@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import output_name
-from clickfeatures.operators import cart, history, ordering, products, purchases, session
+from clickfeatures.operators import cart, history, ordering, products, purchases, repair, session
 from clickfeatures.plans import (
     attribution,
     baskets,
+    customers,
     drift,
     estimates,
     features,
@@ -25,8 +26,9 @@ from clickfeatures.plans import (
     recommendations,
     refresh,
     reports,
+    searches,
 )
-from clickfeatures.schema import COUNTED_PAGE_TYPES
+from clickfeatures.schema import COUNTED_PAGE_TYPES, EVENT_COLUMNS
 from clickfeatures.sources import backfill, clickstream, legacy, merge
 from clickfeatures.sources import files as files_layout
 from clickfeatures.sources.storage import new_output_dir
@@ -404,6 +406,44 @@ def product_recommendations(spark, data_dir):
     return recommendations.product_recommendations(events(spark, data_dir))
 
 
+def discount_effect(spark, data_dir):
+    return baskets.discount_effect(events(spark, data_dir))
+
+
+def missing_session_repair(spark, data_dir):
+    """Stores the events with repaired session ids; returns each event's id after repair."""
+    out = work_dir(spark, "events-repaired")
+    repair.repair_sessions(events(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out).select("event_id", "userid", "sessionid", "repaired")
+
+
+def purchase_training_sets(spark, data_dir):
+    """Stores the feature table's training, validation and test rows; returns each row's set and label."""
+    out = work_dir(spark, "training-sets")
+    models.training_sets(clickstream_feature_table(spark, data_dir)).write.partitionBy("dataset").parquet(out)
+    return spark.read.parquet(out).select("event_id", "dataset", "label_success_7_day")
+
+
+def automated_traffic_filter(spark, data_dir):
+    """Stores the events of people and of automated users apart; returns each user's page rhythm."""
+    out = work_dir(spark, "traffic")
+    table, found = events(spark, data_dir), os.path.join(out, "users")
+    customers.page_rhythm(table).write.parquet(found)
+    users = spark.read.parquet(found)
+    robots = users.where("automated").select("userid")
+    table.join(robots, "userid", "left_anti").select(*EVENT_COLUMNS).write.parquet(os.path.join(out, "events"))
+    table.join(robots, "userid", "left_semi").select(*EVENT_COLUMNS).write.parquet(os.path.join(out, "automated"))
+    return users
+
+
+def customer_lapse_classes(spark, data_dir):
+    return customers.customer_lapse_classes(events(spark, data_dir), _purchase_table(spark, data_dir))
+
+
+def search_outcomes(spark, data_dir):
+    return searches.search_outcomes(events(spark, data_dir))
+
+
 def feature_drift_report(spark, data_dir):
     """The drift of every model feature; the table is stored once, since its columns are read in several passes."""
     out = work_dir(spark, "features-for-drift")

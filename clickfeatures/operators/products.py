@@ -10,12 +10,13 @@ event: first appearances are distinct by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import is_cart, is_view
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
-from clickfeatures.operators.windows import SESSION_KEYS, prior, user_visits
+from clickfeatures.operators.scan import chunk_of_visit
+from clickfeatures.operators.windows import SESSION_KEYS, prior
 
 
 def _first_appearances(ordered: DataFrame, cond, kind: str) -> DataFrame:
@@ -38,13 +39,21 @@ def _first_appearances(ordered: DataFrame, cond, kind: str) -> DataFrame:
 
 
 def _entering_sets(firsts: DataFrame, visits: DataFrame, name: str) -> DataFrame:
+    """Sets grow inside chunks of a user's visits, after what earlier chunks added as a whole."""
     new_per_visit = firsts.groupBy(*SESSION_KEYS).agg(F.collect_list("pid").alias("_new"))
-    return (
-        visits.select(*SESSION_KEYS, "session_seq")
+    rows = (
+        visits.select(*SESSION_KEYS, "session_seq", chunk_of_visit().alias("_chunk"))
         .join(new_per_visit, SESSION_KEYS, "left")
         .withColumn("_new", F.coalesce("_new", F.array().cast("array<string>")))
-        .withColumn(name, F.array_sort(F.flatten(F.collect_list("_new").over(prior(user_visits())))))
-        .select(*SESSION_KEYS, name)
+    )
+    per_chunk = rows.groupBy("userid", "_chunk").agg(F.flatten(F.collect_list("_new")).alias("_added"))
+    earlier = F.collect_list("_added").over(prior(Window.partitionBy("userid").orderBy("_chunk")))
+    before = per_chunk.select("userid", "_chunk", F.flatten(earlier).alias("_before"))
+    here = F.collect_list("_new").over(prior(Window.partitionBy("userid", "_chunk").orderBy("session_seq")))
+    return (
+        rows.withColumn("_here", F.flatten(here))
+        .join(before, ["userid", "_chunk"])
+        .select(*SESSION_KEYS, F.array_sort(F.concat("_before", "_here")).alias(name))
     )
 
 

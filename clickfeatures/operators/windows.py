@@ -17,7 +17,6 @@ tasks as it has visits, instead of landing in one.
 from __future__ import annotations
 
 from pyspark.sql import Window, WindowSpec
-from pyspark.sql import functions as F
 
 SESSION_KEYS = ["userid", "sessionid"]
 
@@ -39,13 +38,3 @@ def running(w: WindowSpec) -> WindowSpec:
 def prior(w: WindowSpec) -> WindowSpec:
     """Rows strictly before the current one."""
     return w.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def user_visits() -> WindowSpec:
-    """A user's visits in history order (session grain)."""
-    return Window.partitionBy("userid").orderBy("session_seq")
-
-
-def user_visits_reversed() -> WindowSpec:
-    """A user's visits, latest first; forward-looking values become running ones."""
-    return Window.partitionBy("userid").orderBy(F.col("session_seq").desc())

@@ -115,10 +115,6 @@ def dedup_pageviews(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["event_id"]).select(*raw.columns)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 # Reference SQL (DuckDB) for the event table, used by the tests: the same
 # parsing rules written independently. Time offsets are applied as
 # intervals, so the result does not depend on the database's time zone.
