@@ -309,9 +309,9 @@ def late_delivery_feature_refresh(spark, data_dir):
 
 
 def feature_table_csv_round_trip(spark, data_dir):
-    """Writes the feature table as one CSV file with a header and returns it as read back."""
+    """Writes the feature table as CSV files with headers, one a task, and returns it as read back."""
     table, out = clickstream_feature_table(spark, data_dir), new_output_dir(spark, "feature-csv")
-    files_layout.write_feature_csv(table, out, files=1)
+    files_layout.write_feature_csv(table, out, files=None)
     return files_layout.read_feature_csv(spark, out, table.schema)
 
 

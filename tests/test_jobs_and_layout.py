@@ -64,6 +64,10 @@ def test_feature_csv_round_trip(spark, sf0001, tmp_path):
     out = str(tmp_path / "csv")
     files.write_feature_csv(table, out)
     assert len(glob.glob(os.path.join(out, "*.csv"))) == 1
+    parts = str(tmp_path / "parts")
+    files.write_feature_csv(table.repartition(3), parts, files=None)
+    assert len(glob.glob(os.path.join(parts, "*.csv"))) == 3
+    assert files.read_feature_csv(spark, parts, schema=_csv_schema(table)).exceptAll(table).isEmpty()
     back = files.read_feature_csv(spark, out, schema=_csv_schema(table))
     assert back.count() == table.count()
     a = table.orderBy("event_id").collect()
