@@ -37,7 +37,7 @@ SCALE, LOWEST = 20, 1 << 31
 BLOCKS_A_TASK = 64
 END_ID = 1
 #: Encoded words that a worker remembers at most.
-REMEMBERED = 250_000
+REMEMBERED = 700_000
 
 _HEAD = struct.Struct("<4sIIQI")
 _MAGIC = b"RTK1"
@@ -148,8 +148,8 @@ class Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        # A letter may become several characters, the last of which the library joins to what follows.
-        if text[-1] in ",." and text[:-1].isalpha() and normalize("NFC", text[:-1]).lower().isalpha():
+        # This one letter lowers to a letter and a mark, which the library joins to what follows.
+        if text[-1] in ",." and text[:-1].isalpha() and "İ" not in text:
             return self[word[:-1]] + self[word[-1:]]
         lowered = normalize("NFC", text).lower()
         if text.isalpha() and lowered.isalpha() and "Σ" not in text:  # the library lowers this letter alike everywhere
