@@ -3,6 +3,7 @@ running ones for a single pass over ordered rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from heapq import heappush, heappushpop
 
 from pyspark.sql import Column
@@ -52,33 +53,42 @@ def weighted_std(values: Column) -> Column:
 
 
 class RunningMedian:
-    """Exact median of the values so far; each new value costs the logarithm of their number."""
+    """Exact median of the values so far; each new value costs the logarithm of their number.
 
-    def __init__(self):
-        self.lower: list[float] = []  # negated, so that the largest comes first
-        self.upper: list[float] = []
+    It can take up after ``count`` earlier values, given the ``middle`` of them in
+    ascending order and how many lie ``below`` that: n more values move the median
+    by at most n / 2 places.
+    """
+
+    def __init__(self, middle: Sequence[float] = (), below: int = 0, count: int = 0):
+        half = (count + 1) // 2 - below
+        self.lower = [-value for value in reversed(middle[:half])]  # negated, so that the largest comes first
+        self.upper = list(middle[half:])
+        self.count = count
 
     def add(self, value: float | None) -> float | None:
         """Takes in one value, unless it is null, and returns the median; null before any value."""
         if value is not None:
-            if len(self.lower) == len(self.upper):
+            if self.count % 2 == 0:
                 heappush(self.lower, -heappushpop(self.upper, value))
             else:
                 heappush(self.upper, -heappushpop(self.lower, -value))
-        if not self.lower:
+            self.count += 1
+        if not self.count:
             return None
-        return (-self.lower[0] + (self.upper[0] if len(self.lower) == len(self.upper) else -self.lower[0])) / 2
+        return (-self.lower[0] + (self.upper[0] if self.count % 2 == 0 else -self.lower[0])) / 2
 
 
 class RunningWeighted:
     """Mean and population deviation of the values so far, the i-th weighted by i squared; both 0 before any value.
 
     The mean moves towards each value and squares are taken around it, so
-    equal values have a deviation of exactly 0.
+    equal values have a deviation of exactly 0. It can take up after ``n``
+    earlier values, given their summed weights, mean and weighted squares.
     """
 
-    def __init__(self):
-        self.n, self.weight, self.mean, self.squares = 0, 0.0, 0.0, 0.0
+    def __init__(self, n: int = 0, weight: float = 0.0, mean: float = 0.0, squares: float = 0.0):
+        self.n, self.weight, self.mean, self.squares = n, weight, mean, squares
 
     def add(self, value: float | None) -> tuple[float, float]:
         if value is not None:

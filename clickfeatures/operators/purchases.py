@@ -20,9 +20,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickfeatures.functions.columns import amount, is_purchase, seconds_between
 from clickfeatures.functions.stats import RunningMedian, RunningWeighted
+from clickfeatures.operators.medians import middle_values, trimmed_middle
 from clickfeatures.operators.ordering import ORDERED_EVENTS_SQL
 from clickfeatures.operators.scan import chunk_of_visit, scan_visits
-from clickfeatures.operators.windows import SESSION_KEYS, running
+from clickfeatures.operators.windows import SESSION_KEYS
 
 STAT_COLUMNS = [
     "mean_time_between_purchases",
@@ -56,31 +57,39 @@ MEDIANS = {
 IN_PASS = ["mean_time_between_purchases", "std_time_between_purchases", *MEDIANS]
 
 
-def user_purchases() -> Window:
-    return Window.partitionBy("userid").orderBy("event_seq")
+#: Purchases of a user that one task takes; a user with more is spread over several.
+BLOCK_PURCHASES = 1 << 16
+#: Events of a user's history whose purchases are numbered in one task.
+CHUNK_EVENTS = 1 << 17
 
 
 def purchases(ordered: DataFrame) -> DataFrame:
     """One row per purchase with purchase_seq, value, gap, duration and effort."""
-    w = user_purchases()
     p = ordered.filter(is_purchase()).select(
         *SESSION_KEYS, "event_id", "date", "t", "pos", "session_seq", "event_seq", "start_t",
-        amount().alias("value"),
+        amount().alias("value"), F.floor(F.col("event_seq") / F.lit(CHUNK_EVENTS)).alias("_chunk"),
+        F.lit(1).cast("long").alias("_one"),
     )
-    return (
-        p.withColumn("purchase_seq", F.row_number().over(w).cast("long"))
-        .withColumn("gap_seconds", seconds_between(F.col("t"), F.lag("t").over(w)))
-        .withColumn("duration_seconds", seconds_between(F.col("t"), F.col("start_t")))
-        .withColumn(
-            "sessions_since", (F.col("session_seq") - F.coalesce(F.lag("session_seq").over(w), F.lit(0))).cast("long")
-        )
-        .withColumn(
-            "pages_since", (F.col("event_seq") - F.coalesce(F.lag("event_seq").over(w), F.lit(0))).cast("long")
-        )
+    scanned = scan_visits(
+        p, order=["_chunk", "event_seq"], lags=["t", "session_seq", "event_seq"], prior_sums=["_one"]
     )
+    return scanned.select(
+        *[c for c in p.columns if c not in ("_chunk", "_one")],
+        (F.col("before__one") + 1).cast("long").alias("purchase_seq"),
+        seconds_between(F.col("t"), F.col("lag_t")).alias("gap_seconds"),
+        seconds_between(F.col("t"), F.col("start_t")).alias("duration_seconds"),
+        (F.col("session_seq") - F.coalesce("lag_session_seq", F.lit(0))).cast("long").alias("sessions_since"),
+        (F.col("event_seq") - F.coalesce("lag_event_seq", F.lit(0))).cast("long").alias("pages_since"),
+    )
+
 
+def _with_running(rows: pa.RecordBatch | pa.Table, statistics: Iterator[tuple]) -> list[pa.Array]:
+    """The rows' columns and those of IN_PASS."""
+    added = [pa.array(column, pa.float64()) for column in zip(*statistics)] or [pa.array([], pa.float64())] * len(IN_PASS)
+    return [*rows.columns, *added]
 
-def _ordered_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds MEDIANS and the weighted gap statistics to purchases that come user by user, in history order."""
     user, started = None, False
     for batch in batches:
@@ -91,39 +100,106 @@ def _ordered_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 user, started = name, True
                 gaps, medians = RunningWeighted(), [RunningMedian() for _ in MEDIANS]
             rows.append((*gaps.add(gap), *(median.add(value) for median, value in zip(medians, values))))
-        added = [pa.array(column, pa.float64()) for column in zip(*rows)] or [pa.array([], pa.float64())] * len(IN_PASS)
-        yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *IN_PASS])
+        yield pa.RecordBatch.from_arrays(_with_running(batch, rows), [*batch.schema.names, *IN_PASS])
+
+
+def _later_block(rows: pa.Table, middle: pa.Table) -> pa.Table:
+    """The same for a later block of one user, from the middle values and gap sums of the earlier blocks."""
+    rows = rows.sort_by("event_seq")
+    before = rows.column("_earlier_gaps")[0].as_py()
+    rows = rows.drop_columns(["block", "_earlier_gaps"])
+    found = middle.to_pylist()
+    medians = []
+    for which in range(len(MEDIANS)):
+        own = [r for r in found if r["which"] == which]
+        below, count = min(r["below"] for r in own), own[0]["count"]
+        values, below = trimmed_middle([(r["value"], r["n"]) for r in own], below, count, rows.num_rows)
+        medians.append(RunningMedian(values, below, count))
+    gaps = RunningWeighted(**before)
+    inputs = zip(*[rows.column(name).to_pylist() for name in ("gap_seconds", *MEDIANS.values())])
+    added = [(*gaps.add(gap), *(m.add(v) for m, v in zip(medians, values))) for gap, *values in inputs]
+    return pa.Table.from_arrays(_with_running(rows, added), [*rows.schema.names, *IN_PASS])
+
+
+def _earlier_gaps(p: DataFrame) -> DataFrame:
+    """Per user and block, what RunningWeighted needs to take up after the user's gaps in earlier blocks."""
+    block = Window.partitionBy("userid", "block")
+    gaps = _gap_weights(p.where(F.col("gap_seconds").isNotNull()))
+    gaps = gaps.withColumn("_mean", F.sum(F.col("_w") * F.col("gap_seconds")).over(block) / F.sum("_w").over(block))
+    own = gaps.groupBy("userid", "block").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("_w").alias("w"),
+        F.first("_mean").alias("mean"),
+        F.sum(F.col("_w") * (F.col("gap_seconds") - F.col("_mean")) ** 2).alias("squares"),
+    )
+    earlier = Window.partitionBy("userid").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.sum("w").over(earlier)
+    own = own.select("*", weight.alias("w0"), (F.sum(F.col("w") * F.col("mean")).over(earlier) / weight).alias("mean0"))
+    # Joining two groups adds the squares between their means.
+    between = F.col("w") * F.col("w0") / (F.col("w") + F.col("w0")) * (F.col("mean") - F.col("mean0")) ** 2
+    own = own.withColumn("squares", F.col("squares") + F.coalesce(between, F.lit(0.0)))
+    return own.select(
+        "userid",
+        "block",
+        F.struct(
+            F.sum("n").over(earlier).alias("n"),
+            F.col("w0").alias("weight"),
+            F.col("mean0").alias("mean"),
+            F.sum("squares").over(earlier).alias("squares"),
+        ).alias("_earlier_gaps"),
+    )
 
 
-def purchase_stats(p: DataFrame) -> DataFrame:
+def purchase_stats(p: DataFrame, block_purchases: int = BLOCK_PURCHASES) -> DataFrame:
     """Running statistics over each user's purchases so far, one row per purchase.
 
-    Maxima and plain means are running windows. Exact medians and the weighted
-    deviation come from one pass over the ordered purchases, which keeps a
-    user's values once, not a list of them per purchase.
+    A user's purchases are cut into blocks. Maxima and plain means are scans
+    over them. Exact medians and the weighted deviation come from one pass over
+    a block's ordered purchases; a block after the first starts from the middle
+    values and sums of those before, so it needs none of their tasks' results.
     """
-    w = running(user_purchases())
-    s = p.select(
+    p = p.withColumn("block", F.floor((F.col("purchase_seq") - 1) / F.lit(block_purchases)).cast("long"))
+    scanned = scan_visits(
+        p,
+        order=["block", "event_seq"],
+        lags=["value"],
+        prior_sums=["value", "duration_seconds"],
+        prior_max=["gap_seconds", "value", "duration_seconds"],
+        chunk="block",
+    )
+    s = scanned.select(
         *SESSION_KEYS,
         "pos",
         "t",
         "event_seq",
         "purchase_seq",
         "gap_seconds",
+        "block",
         # With one purchase there is no gap yet, which reads as 0.
-        F.coalesce(F.max("gap_seconds").over(w), F.lit(0.0)).alias("max_time_between_purchases"),
-        F.avg("value").over(w).alias("mean_value_purchases"),
-        F.max("value").over(w).alias("max_value_purchases"),
+        F.coalesce(F.greatest("max_gap_seconds", "gap_seconds"), F.lit(0.0)).alias("max_time_between_purchases"),
+        ((F.col("before_value") + F.col("value")) / F.col("purchase_seq")).alias("mean_value_purchases"),
+        F.greatest("max_value", "value").alias("max_value_purchases"),
         F.col("value").alias("last_purchase_value"),
-        F.coalesce(F.lag("value").over(user_purchases()), F.lit(-1.0)).alias("last2_purchase_value"),
-        F.avg("duration_seconds").over(w).alias("mean_duration_bf_buy"),
-        F.max("duration_seconds").over(w).alias("mex_duration_bf_buy"),
+        F.coalesce(F.col("lag_value"), F.lit(-1.0)).alias("last2_purchase_value"),
+        ((F.col("before_duration_seconds") + F.col("duration_seconds")) / F.col("purchase_seq")).alias("mean_duration_bf_buy"),
+        F.greatest("max_duration_seconds", "duration_seconds").alias("mex_duration_bf_buy"),
         F.col("duration_seconds").alias("last_duration_bf_buy"),
         F.col("sessions_since").alias("last_num_sessions_bf_buy"),
         F.col("pages_since").alias("last_num_pageview_bf_buy"),
     )
-    schema = StructType([*s.schema.fields, *(StructField(name, DoubleType()) for name in IN_PASS)])
-    passed = s.repartition("userid").sortWithinPartitions("userid", "event_seq").mapInArrow(_ordered_pass, schema)
+    first = s.where(F.col("block") == 0).drop("block")
+    schema = StructType([*first.schema.fields, *(StructField(name, DoubleType()) for name in IN_PASS)])
+    passed = first.repartition("userid").sortWithinPartitions("userid", "event_seq").mapInArrow(_first_blocks, schema)
+    busy = p.where(F.col("block") > 0).select("userid").distinct()
+    if not busy.isEmpty():
+        theirs = s.join(busy, "userid", "left_semi")
+        middle = middle_values(theirs, list(MEDIANS.values()), block_purchases)
+        later = theirs.where(F.col("block") > 0).join(_earlier_gaps(theirs), ["userid", "block"])
+        passed = passed.union(
+            later.groupBy("userid", "block")
+            .cogroup(middle.groupBy("userid", "block"))
+            .applyInArrow(_later_block, schema)
+        )
     return passed.select(
         *SESSION_KEYS,
         "pos",

@@ -50,6 +50,7 @@ def scan_visits(
     order: list[str],
     lags: list[str] = (),
     prior_sums: list[str] = (),
+    prior_max: list[str] = (),
     prior_last: list[str] = (),
     later_first: list[str] = (),
     chunk: str = "_chunk",
@@ -57,9 +58,9 @@ def scan_visits(
     """Add scans over each user's visits in ``order`` (which must sort by ``chunk`` first).
 
     For a column x: ``lag_x`` is x of the previous visit; ``before_x`` the
-    sum of x over earlier visits (0 with none); ``last_x`` the latest
-    non-null x of an earlier visit; ``next_x`` the earliest non-null x of a
-    later visit.
+    sum of x over earlier visits (0 with none); ``max_x`` its maximum over
+    them; ``last_x`` the latest non-null x of an earlier visit; ``next_x`` the
+    earliest non-null x of a later visit. Rows of any other grain scan alike.
     """
     asc = Window.partitionBy("userid", chunk).orderBy(*order)
     desc = Window.partitionBy("userid", chunk).orderBy(*[F.col(c).desc() for c in order])
@@ -72,12 +73,14 @@ def scan_visits(
         (F.row_number().over(asc) == 1).alias("_first_in_chunk"),
         *[F.lag(c).over(asc).alias(f"_lag_{c}") for c in lags],
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_sum_{c}") for c in prior_sums],
+        *[F.max(c).over(earlier).alias(f"_max_{c}") for c in prior_max],
         *[F.last(c, ignorenulls=True).over(earlier).alias(f"_last_{c}") for c in prior_last],
         *[F.last(c, ignorenulls=True).over(later).alias(f"_next_{c}") for c in later_first],
     )
     per_chunk = visits.groupBy("userid", chunk).agg(
         *[F.max_by(c, key).alias(f"_cl_{c}") for c in lags],
         *[F.sum(c).alias(f"_ct_{c}") for c in prior_sums],
+        *[F.max(c).alias(f"_cm_{c}") for c in prior_max],
         *[F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_cn_{c}") for c in prior_last],
         *[F.min_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_cf_{c}") for c in later_first],
     )
@@ -91,6 +94,7 @@ def scan_visits(
         chunk,
         *[F.lag(f"_cl_{c}").over(by_chunk).alias(f"_pl_{c}") for c in lags],
         *[F.coalesce(F.sum(f"_ct_{c}").over(chunk_earlier), F.lit(0)).alias(f"_ps_{c}") for c in prior_sums],
+        *[F.max(f"_cm_{c}").over(chunk_earlier).alias(f"_pm_{c}") for c in prior_max],
         *[F.last(f"_cn_{c}", ignorenulls=True).over(chunk_earlier).alias(f"_pn_{c}") for c in prior_last],
         *[F.last(f"_cf_{c}", ignorenulls=True).over(chunk_later).alias(f"_pf_{c}") for c in later_first],
     )
@@ -99,6 +103,7 @@ def scan_visits(
     cols += [F.when(F.col("_first_in_chunk"), F.col(f"_pl_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"lag_{c}")
              for c in lags]
     cols += [(F.col(f"_ps_{c}") + F.col(f"_sum_{c}")).alias(f"before_{c}") for c in prior_sums]
+    cols += [F.greatest(F.col(f"_pm_{c}"), F.col(f"_max_{c}")).alias(f"max_{c}") for c in prior_max]
     cols += [F.coalesce(F.col(f"_last_{c}"), F.col(f"_pn_{c}")).alias(f"last_{c}") for c in prior_last]
     cols += [F.coalesce(F.col(f"_next_{c}"), F.col(f"_pf_{c}")).alias(f"next_{c}") for c in later_first]
     return out.select(*cols)

@@ -33,6 +33,44 @@ def test_equal_values_do_not_deviate():
     assert {moments.add(0.1) for _ in range(1000)} == {(0.1, 0.0)}
 
 
+def made_purchases(spark, users: dict[str, list[float]]):
+    """Purchases made up for the test: each user's values, from which gaps and durations follow."""
+    rows = [
+        (user, f"s{i % 3}", i, i, i, i, float(values[i - 1] % 7) if i > 1 else None, values[i - 1], float(i % 5), i % 4, i % 11)
+        for user, values in users.items()
+        for i in range(1, len(values) + 1)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "userid string, sessionid string, pos long, t long, event_seq long, purchase_seq long, gap_seconds double,"
+        " value double, duration_seconds double, sessions_since long, pages_since long",
+    )
+
+
+def test_blocks_of_a_user_give_the_values_of_one_pass(spark):
+    rng = random.Random(11)
+    users = {
+        "rising": [float(i) for i in range(300)],
+        "falling": [float(-i) for i in range(300)],
+        "equal": [4.5] * 300,
+        "ties": [float(rng.choice([1, 2, 2, 2, 9])) for _ in range(257)],
+        "any": [rng.uniform(-1e3, 1e6) for _ in range(301)],
+        "": [1.0, 3.0],
+    }
+    p = made_purchases(spark, users)
+    whole, cut = (
+        {(r.userid, r.purchase_seq): r.asDict() for r in purchase_stats(p, block).collect()} for block in (1000, 16)
+    )
+    assert whole.keys() == cut.keys() and len(cut) == sum(map(len, users.values()))
+    for key, row in whole.items():
+        assert row.pop("sessionid") == cut[key].pop("sessionid") and row.pop("userid") == cut[key].pop("userid")
+        assert cut[key] == pytest.approx(row, rel=1e-9, abs=1e-6), key
+    for user, values in users.items():
+        for n in range(1, len(values) + 1):
+            assert cut[user, n]["median_value_purchases"] == pytest.approx(median(values[:n]))
+            assert cut[user, n]["max_value_purchases"] == max(values[:n])
+
+
 def test_a_user_with_very_many_purchases(spark):
     n = 100_000
     purchases = spark.range(1, n + 1).select(
