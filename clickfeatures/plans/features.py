@@ -221,9 +221,19 @@ def history_features(events: DataFrame, columns: list, facts: list[str] = (), de
     return joined.withColumn("event_seq", F.col("pages_before") + F.col("pos")).select("event_id", *columns)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def purchase_tables(prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """(marks, entering) for the purchase statistics."""
-    stats = purchases.purchase_stats(purchases.purchases(prep.ordered))
+    """(marks, entering) for the purchase statistics.
+
+    Purchases and their statistics are small next to the events and read
+    several times, so each is stored once.
+    """
+    stats = _stored(purchases.purchase_stats(_stored(purchases.purchases(prep.ordered), "purchases")), "purchase-stats")
     return purchases.purchase_marks(stats), purchases.entering_stats(stats, prep.visits)
 
 

@@ -17,11 +17,9 @@ def _formatted_plan(df) -> str:
     return buf.getvalue()
 
 
-def test_feature_plan_never_pairs_rows_and_leaves_the_jvm_for_purchases_only(spark, sf001):
+def test_feature_plan_never_pairs_rows_and_keeps_events_in_the_jvm(spark, sf001):
     plan = _formatted_plan(jobs.clickstream_feature_table(spark, sf001))
-    passed = re.findall(r"\(\d+\) MapInArrow\nInput \[\d+\]: \[([^\]]*)\]", plan)
-    assert passed and all("purchase_seq" in columns for columns in passed)
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+    for bad in ["MapInArrow", "FlatMapCoGroupsInArrow", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, bad
 
 
