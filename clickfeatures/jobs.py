@@ -22,6 +22,7 @@ from clickfeatures.plans import (
     drift,
     estimates,
     features,
+    forecast,
     models,
     recommendations,
     refresh,
@@ -490,6 +491,14 @@ def partition_balance_report(spark, data_dir):
     return files_layout.partition_balance_report(spark, read_pageviews(spark, data_dir))
 
 
+def whole_user_log_split(spark, data_dir, parts: int = 13):
+    """Store the main log in parts of whole users, for feature jobs that run part by part; return each user's part."""
+    out = work_dir(spark, "pageviews-by-user")
+    files_layout.split_by_user(read_pageviews(spark, data_dir), out, parts)
+    users = spark.read.parquet(out).groupBy(F.coalesce("userid", F.lit("")).alias("userid"), F.col("part").cast("long"))
+    return users.agg(F.count(F.lit(1)).alias("rows")).select("userid", "part", "rows")
+
+
 def read_legacy_export(spark, data_dir):
     return clickstream.read_table(spark, table_path(data_dir, "legacy_export"))
 
@@ -531,6 +540,10 @@ def session_purchase_model(spark, data_dir):
     return models.session_purchase_model(*_model_tables(spark, data_dir))
 
 
+def customer_spend_forecast(spark, data_dir):
+    return forecast.customer_spend_forecast(events(spark, data_dir))
+
+
 def user_segments(spark, data_dir):
     ev = events(spark, data_dir)
     entries = ev.filter(F.col("page_type").isin("productDetail", "cart"))
