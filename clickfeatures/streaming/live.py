@@ -1,6 +1,9 @@
 """The streaming jobs. Each runs over everything available, can be stopped
 and run again with the same ``out`` folder (it resumes from its checkpoints),
-and returns the current result read back from its sink."""
+and returns the current result read back from its sink.
+
+A micro-batch takes ``files_per_batch`` files, or with None as many as make up
+``source.BATCH_BYTES``, which suits a backlog of many small files."""
 
 from __future__ import annotations
 
@@ -23,7 +26,7 @@ def _store_events(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(rows)
 
 
-def ingest_stream(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Events to ``out/events`` and quarantined rows to ``out/rejects``, each event_id once."""
     raw = source.read_stream(spark, path, files_per_batch)
     events = _store_events(spark, raw, out)
@@ -32,7 +35,7 @@ def ingest_stream(spark: SparkSession, path: str, out: str, files_per_batch: int
     return events
 
 
-def hourly_page_counts(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def hourly_page_counts(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Events per (UTC hour of event time, page type), updated as late events arrive."""
     events = source.stream_events(source.read_stream(spark, path, files_per_batch))
     counts = events.groupBy(F.window("date", "1 hour").alias("w"), "page_type").agg(
@@ -43,7 +46,7 @@ def hourly_page_counts(spark: SparkSession, path: str, out: str, files_per_batch
     return sinks.latest_rows(spark, log, ["window_start", "page_type"])
 
 
-def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Per user events, purchases, revenue and last seen time, updated per micro-batch."""
     events = source.stream_events(source.read_stream(spark, path, files_per_batch))
     totals = events.groupBy("userid").agg(
@@ -57,7 +60,7 @@ def running_user_totals(spark: SparkSession, path: str, out: str, files_per_batc
     return sinks.latest_rows(spark, log, ["userid"])
 
 
-def session_features(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def session_features(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Each visit's in-visit features at its last event; ``out/changes`` gets the visits that a micro-batch touches."""
     events = source.readable_events(source.read_stream(spark, path, files_per_batch))
     log, checkpoint = os.path.join(out, "changes"), os.path.join(out, "_checkpoints", "visits")
@@ -66,7 +69,7 @@ def session_features(spark: SparkSession, path: str, out: str, files_per_batch:
     return sinks.latest_rows(spark, log, SESSION_KEYS)
 
 
-def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Store events in ``out/events``, report closed windows to ``out/closed``; return the windows of all events so far."""
     events = _store_events(spark, source.read_stream(spark, path, files_per_batch), out)
     arriving = spark.readStream.schema(events.schema).parquet(os.path.join(out, "events"))
@@ -75,11 +78,11 @@ def activity_windows(spark: SparkSession, path: str, out: str, files_per_batch:
     return windows.activity_windows(events)
 
 
-def session_windows(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def session_windows(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     return windows.as_session_windows(activity_windows(spark, path, out, files_per_batch))
 
 
-def cart_abandonment(spark: SparkSession, path: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def cart_abandonment(spark: SparkSession, path: str, out: str, files_per_batch: int | None = 1) -> DataFrame:
     """Windows that reached the cart without a purchase: those still open at the end included."""
     return windows.as_cart_abandonment(activity_windows(spark, path, out, files_per_batch))
 

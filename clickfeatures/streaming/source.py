@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from clickfeatures.functions.timeparse import parse_event_time, time_reject_reason
 from clickfeatures.schema import EVENT_COLUMNS, INGEST_COLUMNS, SOURCE_COLUMNS
 
+#: Size of a micro-batch that isn't counted in files. Each batch opens and saves all state, whatever it brings.
+BATCH_BYTES = 256 * 1024 * 1024
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder, or one file) in the order they were written."""
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder, or one file) in the order they were written.
+
+    A micro-batch takes ``files_per_batch`` files, or with None about ``BATCH_BYTES`` of files.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         # The file source watches folders; a single file is watched through its folder.

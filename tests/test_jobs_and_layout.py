@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -231,6 +232,18 @@ def test_streams_keep_events_after_a_future_date(spark, tmp_path):
     assert {(r.userid, r.events, r.purchases) for r in totals.collect()} == {("u", 4, 1), ("v", 2, 0)}
 
 
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    _log_with_a_future_date(spark, str(tmp_path / "pageviews.parquet"))
+    runs = {}
+    for name, run in (("counted", live.running_user_totals), ("by size", partial(live.running_user_totals, files_per_batch=None))):
+        out = str(tmp_path / name)
+        found = run(spark, str(tmp_path / "pageviews.parquet"), out)
+        rows = sorted((r.userid, r.events, r.purchases, r.revenue, r.last_seen) for r in found.collect())
+        runs[name] = rows, len([b for b in os.listdir(os.path.join(out, "changes")) if b.startswith("batch_id=")])
+    assert runs["counted"][0] == runs["by size"][0]
+    assert (runs["counted"][1], runs["by size"][1]) == (3, 1)
+
+
 def test_windows_keep_late_events_and_report_closed_ones_once(spark, tmp_path):
     log, out = str(tmp_path / "log"), str(tmp_path / "windows")
     _log_with_a_future_date(spark, log)
