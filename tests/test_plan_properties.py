@@ -30,6 +30,13 @@ def test_every_feature_window_is_partitioned(spark, sf001):
         assert "], [userid" in arguments or ", [userid" in arguments, arguments[:200]
 
 
+def test_no_window_holds_the_products_of_a_user(spark, sf001):
+    plan = _formatted_plan(jobs.clickstream_feature_table(spark, sf001))
+    held = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert held
+    assert not [columns for columns in held if re.search(r"_(enter|here|list)_[vc]#", columns)]
+
+
 def test_event_rows_are_not_shuffled_or_broadcast_after_ordering(spark, sf001):
     plan = _formatted_plan(jobs.clickstream_feature_table(spark, sf001))
     moved = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\]]*)\]", plan)
