@@ -258,3 +258,10 @@ def test_windows_keep_late_events_and_report_closed_ones_once(spark, tmp_path):
         ]
         closed = spark.read.parquet(os.path.join(out, "closed")).collect()
         assert [(r.userid, str(r.window_start)) for r in closed] == [("u", "2024-02-01 09:00:00")]
+
+
+def test_segments_read_the_log_once(spark, sf0001):
+    segments = jobs.user_segments(spark, sf0001)
+    assert segments.count() == jobs.events(spark, sf0001).select("userid").distinct().count()
+    # The users are stored: clustering and its result don't go back to the log.
+    assert segments.inputFiles() and not [f for f in segments.inputFiles() if "pageviews" in f or "/events-" in f]
