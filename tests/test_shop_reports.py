@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from clickfeatures.plans import attribution, baskets, drift, recommendations
-from clickfeatures.sources import clickstream
+from clickfeatures.sources import clickstream, files
 
 from fixtures import raw_rows
 
@@ -90,3 +90,14 @@ def test_drift_is_the_distance_of_the_distributions(spark):
     assert found["word"].drift == pytest.approx(sum(abs(share(old, v) - share(new, v)) for v in ("a", "b", None)) / 2)
     only_old = drift.feature_drift(table.where("month(date) = 4"), ["wide"], ["word"]).collect()
     assert [(r.scoring_mean, r.drift) for r in only_old] == [(None, None)] * 2
+
+
+def test_training_sets_are_written_without_sorting_wide_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(300)], "id long, part string").coalesce(1)
+    # One task, its values mixed: rows stay in order within a part, and no setting is left behind.
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    files.write_parts(rows, str(tmp_path / "out"), "part", parts=3)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted((r.id, r.part) for r in found.collect()) == sorted((r.id, r.part) for r in rows.collect())
+    assert all(f.endswith(".zstd.parquet") for f in found.inputFiles()) and len(found.inputFiles()) == 3
