@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -101,3 +102,11 @@ def test_cart_add_wraparound_parity(spark):
     assert math.isclose(table[13]["cartadd_to_detail_rate"], 2 / 3, rel_tol=1e-5)
     assert math.isclose(table[14]["cartadd_to_detail_rate"], 2 / 3, rel_tol=1e-5)
     assert math.isclose(table[6]["cartadd_to_detail_rate"], 1.0, rel_tol=1e-5)
+
+
+def test_set_sizes_count_the_products_of_the_lists(spark):
+    events = clickstream.ingest(raw_rows(spark, GOLDEN)).events
+    lists = {r.event_id: (len(json.loads(r.viewed_products)), len(json.loads(r.cart_products)))
+             for r in features.feature_table(events).collect()}
+    sizes = features.feature_table(events, product_sets="sizes")
+    assert {r.event_id: (r.viewed_products, r.cart_products) for r in sizes.collect()} == lists
