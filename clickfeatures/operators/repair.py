@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.columns import MICROS_PER_SECOND
+from clickfeatures.operators.scan import chunk_of, scan_visits
 from clickfeatures.sources.clickstream import EVENTS_SQL
+from clickfeatures.sources.storage import new_output_dir
 
 #: A user without a page for this long has left.
 INACTIVE_SECONDS = 30 * 60
 
 
 def repair_sessions(events: DataFrame) -> DataFrame:
-    """Events with missing session ids filled in, and ``repaired`` where that changed one.
+    """De-duplicated events with missing session ids filled in, and ``repaired`` where that changed one.
 
     A user's events are cut into activity windows by half an hour of
     inactivity. An event without a session id takes that of the nearest earlier
@@ -21,27 +23,39 @@ def repair_sessions(events: DataFrame) -> DataFrame:
     without any gets a new id after its first event. Events without a user id
     come from many people and stay as they are.
     """
-    lost = F.col("sessionid") == ""
-    known = events.where("userid != ''")
-    # Only users who lost an id are put in order; all others pass by.
-    touched = known.where(lost).select("userid").distinct()
-    by_time = Window.partitionBy("userid").orderBy("t", "event_id")
-    t = F.unix_micros("date")
-    begins = F.coalesce(F.col("t") - F.lag("t").over(by_time) >= INACTIVE_SECONDS * MICROS_PER_SECOND, F.lit(True))
-    ordered = known.join(touched, "userid", "left_semi").withColumn("t", t).withColumn("_begins", begins)
-    ordered = ordered.withColumn("_window", F.sum(F.col("_begins").cast("long")).over(by_time))
-    inside = Window.partitionBy("userid", "_window").orderBy("t", "event_id")
-    own = F.when(~lost, F.col("sessionid"))
-    found = F.coalesce(
-        F.last(own, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
-        F.first(own, ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)),
-        F.concat(F.lit("visit-"), F.first("event_id").over(inside).cast("string")),
-    )
-    repaired = ordered.withColumn("_found", found).select(
-        *[F.col("_found").alias(c) if c == "sessionid" else F.col(c) for c in events.columns], lost.alias("repaired")
+    found = _found_ids(events)
+    repaired = events.join(found, "event_id", "left").withColumn("repaired", F.col("_found").isNotNull())
+    return repaired.withColumn("sessionid", F.coalesce("_found", "sessionid")).select(*events.columns, "repaired")
+
+
+def _found_ids(events: DataFrame) -> DataFrame:
+    """The new session id (``_found``) of each event that lost its own, by event_id.
+
+    Only users who lost an id are put in order, and only by the columns that
+    tell windows apart, which are stored once. The scans run by day, so that a
+    user who never pauses spreads over many tasks.
+    """
+    lost, order = F.col("sessionid") == "", ["_chunk", "t", "event_id"]
+    path = new_output_dir(events.sparkSession, "event-times")
+    events.where("userid != ''").select("userid", "sessionid", "event_id", F.unix_micros("date").alias("t")).write.parquet(path)
+    known = events.sparkSession.read.parquet(path).withColumn("_chunk", chunk_of(F.col("t")))
+    timed = scan_visits(known.join(known.where(lost).select("userid").distinct(), "userid", "left_semi"), order, lags=["t"])
+
+    place = F.struct("t", "event_id")
+    begins = F.coalesce(F.col("t") - F.col("lag_t") >= INACTIVE_SECONDS * MICROS_PER_SECOND, F.lit(True))
+    marked = timed.select(
+        "userid", "sessionid", *order,
+        F.when(begins, place).alias("begin"),
+        F.when(~lost, F.struct(place.alias("place"), "sessionid")).alias("own"),
     )
-    others = events.join(touched, "userid", "left_anti").withColumn("repaired", F.lit(False))
-    return repaired.unionByName(others)
+    near = scan_visits(marked, order, prior_last=["begin", "own"], later_first=["begin", "own"]).where(lost)
+    begin = F.coalesce("begin", "last_begin")
+    same_window_later = F.col("next_begin").isNull() | (F.col("next_own.place") < F.col("next_begin"))
+    return near.select("event_id", F.coalesce(
+        F.when(F.col("last_own.place") >= begin, F.col("last_own.sessionid")),
+        F.when(same_window_later, F.col("next_own.sessionid")),
+        F.concat(F.lit("visit-"), begin["event_id"].cast("string")),
+    ).alias("_found"))
 
 
 # Reference SQL (DuckDB).

@@ -7,6 +7,7 @@ import re
 from contextlib import redirect_stdout
 
 from clickfeatures import jobs
+from clickfeatures.operators import repair
 
 
 def _formatted_plan(df) -> str:
@@ -75,3 +76,11 @@ def test_a_history_feature_reads_its_columns_and_copies_no_events(spark, sf0001)
     stored = [columns for columns in read if "event_id" not in columns]
     assert stored and all(columns <= {"userid", "sessionid", "start_t", "pages", "purchases"} for columns in stored)
     assert "ExistingRDD" not in plan
+
+
+def test_session_repair_never_reads_a_users_whole_history_in_one_window(spark, sf0001):
+    plan = _formatted_plan(repair.repair_sessions(jobs.events(spark, sf0001)))
+    windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[([^\]]*)\]\nArguments: (.*)", plan)
+    by_event = [arguments for columns, arguments in windows if "event_id#" in columns]
+    assert by_event and "unboundedfollowing" not in plan
+    assert all(re.search(r"\], \[userid#\d+, _chunk#\d+L?\]", arguments) for arguments in by_event), by_event

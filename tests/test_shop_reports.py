@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from clickfeatures.operators import repair
 from clickfeatures.plans import attribution, baskets, drift, recommendations
 from clickfeatures.sources import clickstream, files
 
@@ -50,6 +51,15 @@ def test_purchases_are_credited_to_the_last_source(spark):
     assert found == {None: (3, 1, 10.0), "news.example": (1, 3, 30.0), "mail.example": (1, 1, 10.0)}
 
 
+def test_lost_session_ids_are_found_across_days(spark):
+    start, rows = dt.datetime(2026, 4, 1, 23, 0), []
+    for minutes, visit in ((0, None), (20, "a"), (45, None), (70, None), (99, None), (128, "b"), (158, None), (187, None), (216, "c"), (300, None), (329, None)):
+        rows.append((len(rows), "u", visit, str(start + dt.timedelta(minutes=minutes)), "main", "/", None, None, None, None, None))
+    found = repair.repair_sessions(clickstream.ingest(raw_rows(spark, rows)).events).orderBy("event_id").collect()
+    assert [r.sessionid for r in found] == ["a", "a", "a", "a", "a", "b", "c", "c", "c", "visit-9", "visit-9"]
+    assert [r.event_id for r in found if not r.repaired] == [1, 5, 8]
+
+
 def test_recommendations_follow_the_users_own_views(spark):
     rows = []
     for i in range(6):  # two circles of products, the second less common
