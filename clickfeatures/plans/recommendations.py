@@ -35,6 +35,16 @@ def neighbours(views: DataFrame) -> DataFrame:
     return _best(shares, "product_id", NEIGHBOURS, F.desc("share"), "other").drop("rank")
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The values of text column ``name``, each with a ``number``; numbers ascend as the values do.
+
+    The table is stored, so that every reader sees the same numbers.
+    """
+    path = new_output_dir(rows.sparkSession, f"{name}-numbers")
+    rows.select(name).distinct().orderBy(name).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def product_recommendations(events: DataFrame, before: str = "2026-05-01 00:00:00", count: int = 10) -> DataFrame:
     """The ``count`` best products that each user has not viewed: userid, rank, product_id, score.
 
@@ -42,6 +52,9 @@ def product_recommendations(events: DataFrame, before: str = "2026-05-01 00:00:0
     the viewers of each of the user's products saw it too; these scores are
     above 1. Users with too few such products get the most viewed of the
     others, which score below 1 by their share of all users.
+
+    Each view leads to up to ``NEIGHBOURS`` pairs of a user and a product, so
+    users and products stand as numbers until the end, which keeps pairs short.
     """
     spark = events.sparkSession
     in_time = F.unix_micros("date") < F.unix_micros(parse_event_time(F.lit(before)))
@@ -50,10 +63,18 @@ def product_recommendations(events: DataFrame, before: str = "2026-05-01 00:00:0
         *SESSION_KEYS, "date", "event_id", F.col("product_id")[0].alias("product_id")
     ).where("product_id is not null").write.parquet(path)
     views = spark.read.parquet(path)
+    names = {name: _numbered(views, name) for name in ("userid", "product_id")}
+    path = new_output_dir(spark, "numbered-views")
+    for name, numbers in names.items():
+        views = views.join(numbers, name).drop(name).withColumnRenamed("number", name)
+    views.write.parquet(path)
+    views = spark.read.parquet(path)
     own = views.select("userid", "product_id").distinct()
 
+    # The join makes many rows of few, so its number of tasks must not follow from the size of its input.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     liked = (
-        own.join(neighbours(views), "product_id")
+        own.repartition(tasks, "product_id").join(neighbours(views), "product_id")
         .groupBy("userid", F.col("other").alias("product_id"))
         .agg((F.sum("share") + 1).alias("score"))
         .join(own, ["userid", "product_id"], "left_anti")
@@ -78,4 +99,7 @@ def product_recommendations(events: DataFrame, before: str = "2026-05-01 00:00:0
         .join(best, ["userid", "product_id"], "left_anti")
     )
     every = best.select("userid", "product_id", "score").unionByName(fill)
-    return _best(every, "userid", count, F.desc("score"), "product_id").select("userid", "rank", "product_id", "score")
+    chosen = _best(every, "userid", count, F.desc("score"), "product_id")
+    for name, numbers in names.items():
+        chosen = chosen.withColumnRenamed(name, "number").join(numbers, "number").drop("number")
+    return chosen.select("userid", "rank", "product_id", "score")

@@ -80,6 +80,15 @@ def test_recommendations_follow_the_users_own_views(spark):
     assert recommendations.product_recommendations(_log(spark, rows), before="2026-01-01 00:00:00").count() == 0
 
 
+def test_pairs_of_users_and_products_hold_no_text(spark, monkeypatch):
+    seen, find = [], recommendations.neighbours
+    monkeypatch.setattr(recommendations, "neighbours", lambda views: seen.append(dict(views.dtypes)) or find(views))
+    log = _log(spark, [(user, "1", "productDetail", [p]) for user in ("u", "v") for p in ("b", "a", "c")[: 2 + (user == "v")]])
+    found = recommendations.product_recommendations(log).collect()
+    assert [(r.userid, r.rank, r.product_id) for r in found] == [("u", 1, "c")]
+    assert (seen[0]["userid"], seen[0]["product_id"]) == ("bigint", "bigint")
+
+
 def test_drift_is_the_distance_of_the_distributions(spark):
     draw = np.random.default_rng(6)
     rows = []
