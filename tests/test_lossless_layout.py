@@ -1,6 +1,7 @@
 """No row is lost or mixed up by compaction, ids of export rows, CSV and long purchase lists (rows made up for the tests)."""
 
 import glob
+import json
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from clickfeatures.functions import stats
 from clickfeatures.plans import features
 from clickfeatures.schema import SOURCE_COLUMNS
-from clickfeatures.sources import backfill, clickstream, files
+from clickfeatures.sources import backfill, clickstream, files, storage
 
 from fixtures import raw_rows
 
@@ -60,3 +61,19 @@ def test_rows_with_the_longest_product_lists_come_first(spark):
         parts.setdefault(r.part, []).append(r.n)
     assert sorted(n for part in parts.values() for n in part) == list(range(1, 41))
     assert max(map(len, parts.values())) > 2 and all(part == sorted(part, reverse=True) for part in parts.values())
+
+
+def test_compressed_exports_share_what_rows_repeat_and_lose_nothing(spark, tmp_path):
+    # Made up: long lists that differ in one item from row to row, as a user's products do.
+    items = F.transform(F.sequence(F.lit(0), F.lit(2000) + F.col("id")), lambda i: F.sha1(i.cast("string")))
+    table = spark.range(0, 50, 1, 1).select("id", F.to_json(items).alias("text"), F.lit("").alias("empty"))
+    csv, lines = str(tmp_path / "csv"), str(tmp_path / "json")
+    files.write_feature_csv(table, csv, files=None, compressed=True)
+    files.write_feature_json(table, lines, compressed=True)
+    reader = storage.large_row_reader(spark)
+    assert files.read_feature_csv(reader, csv, table.schema).collect() == table.collect()
+    assert [r.value for r in reader.read.options(**files.READ_ZSTD).text(lines).collect()] == [
+        json.dumps(r.asDict(), separators=(",", ":")) for r in table.collect()
+    ]
+    for out in (csv, lines):  # 4 MB of text
+        assert 0 < sum(os.path.getsize(p) for p in glob.glob(f"{out}/part-*")) < 400_000
