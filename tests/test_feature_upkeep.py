@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import hashlib
 import os
 
 import pytest
@@ -96,6 +98,17 @@ def test_refresh_computes_touched_users_only(spark, tmp_path):
     assert refresh.read_features(spark, path).count() == len(GOLDEN) + 2
 
 
+def test_stored_features_share_what_product_lists_repeat(spark, tmp_path):
+    # Made up: a user who views 400 products, each page one more.
+    rows = [(i, "u", f"s{i % 4}", f"2024-01-01 {i // 60:02}:{i % 60:02}:00", "productDetail", "/",
+             [hashlib.sha1(str(i).encode()).hexdigest()], 1.0, None, None, None) for i in range(400)]
+    path = str(tmp_path / "features")
+    found = refresh.refresh_features(spark, _events(spark, rows), path)
+    text = found.agg(F.sum(F.length("viewed_products"))).first()[0]
+    stored = sum(os.path.getsize(p) for p in glob.glob(f"{path}/rows/run=*/part-*"))
+    assert text > 3_000_000 and stored < text / 5
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_live_visits_end_as_batch_features(spark, sf0001, tmp_path, files):
     raw = spark.read.parquet(os.path.join(sf0001, "pageviews.parquet"))
