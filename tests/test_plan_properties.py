@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 from clickfeatures import jobs
 from clickfeatures.operators import repair
+from clickfeatures.plans import features
 
 
 def _formatted_plan(df) -> str:
@@ -84,3 +85,8 @@ def test_session_repair_never_reads_a_users_whole_history_in_one_window(spark, s
     by_event = [arguments for columns, arguments in windows if "event_id#" in columns]
     assert by_event and "unboundedfollowing" not in plan
     assert all(re.search(r"\], \[userid#\d+, _chunk#\d+L?\]", arguments) for arguments in by_event), by_event
+
+
+def test_stored_events_leave_out_what_no_feature_reads(spark, sf0001):
+    stored = features.prepare(jobs.raw_events(spark, sf0001), dedupe=True, materialize=False).ordered
+    assert not {"referrer_url", "current_url", "product_category", "page_category", "received_at"} & set(stored.columns)
