@@ -109,6 +109,14 @@ def test_stored_features_share_what_product_lists_repeat(spark, tmp_path):
     assert text > 3_000_000 and stored < text / 5
 
 
+@pytest.mark.parametrize("job", [jobs.feature_table_with_previous_cart])
+def test_results_with_product_lists_are_stored_compactly(spark, sf0001, tmp_path, job):
+    out = str(tmp_path / "rows")
+    job(spark, sf0001).write.parquet(out)
+    stored = glob.glob(f"{out}/part-*")
+    assert stored and all(p.endswith(".zstd.parquet") for p in stored)
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_live_visits_end_as_batch_features(spark, sf0001, tmp_path, files):
     raw = spark.read.parquet(os.path.join(sf0001, "pageviews.parquet"))
