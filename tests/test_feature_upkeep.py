@@ -109,7 +109,10 @@ def test_stored_features_share_what_product_lists_repeat(spark, tmp_path):
     assert text > 3_000_000 and stored < text / 5
 
 
-@pytest.mark.parametrize("job", [jobs.feature_table_with_previous_cart])
+@pytest.mark.parametrize("job", [
+    jobs.feature_table_with_previous_cart,
+    jobs.feature_table_by_session_id,
+])
 def test_results_with_product_lists_are_stored_compactly(spark, sf0001, tmp_path, job):
     out = str(tmp_path / "rows")
     job(spark, sf0001).write.parquet(out)
