@@ -113,6 +113,7 @@ def test_stored_features_share_what_product_lists_repeat(spark, tmp_path):
     jobs.feature_table_with_previous_cart,
     jobs.feature_table_by_session_id,
     jobs.backfilled_feature_table,
+    jobs.feature_table_json_export,
 ])
 def test_results_with_product_lists_are_stored_compactly(spark, sf0001, tmp_path, job):
     out = str(tmp_path / "rows")
