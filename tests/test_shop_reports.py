@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickfeatures.operators import repair
 from clickfeatures.plans import attribution, baskets, drift, recommendations
@@ -111,6 +112,19 @@ def test_drift_is_the_distance_of_the_distributions(spark):
     assert [(r.scoring_mean, r.drift) for r in only_old] == [(None, None)] * 2
 
 
+def test_drift_reads_all_numbers_in_one_pass(spark):
+    jobs_of = []
+    table = spark.range(10).select(F.timestamp_seconds(F.lit(1775000000) + F.col("id") * 864000).alias("date"), *[F.col("id").alias(f"n{i}") for i in range(30)])
+    for numbers in (["n0"], table.columns[1:]):
+        group = f"drift of {len(numbers)}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = drift.feature_drift(table, numbers, [])
+        jobs_of.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert found.count() == len(numbers)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_of[0] == jobs_of[1] > 0
+
+
 def test_training_sets_are_written_without_sorting_wide_rows(spark, tmp_path):
     rows = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(300)], "id long, part string").coalesce(1)
     # One task, its values mixed: rows stay in order within a part, and no setting is left behind.
